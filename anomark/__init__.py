@@ -11,3 +11,14 @@ The library is a set of ``DataFrame -> DataFrame`` functions:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+except ImportError:
+    _cloudpickle = None
+
+# Ship this package's code with every Python UDF, so executors need no install.
+if _cloudpickle is not None:
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])

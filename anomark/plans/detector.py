@@ -16,17 +16,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anomark.operators import detect, markov, symbolic
+from anomark.session import cut_lineage
 
 DEFAULT_THRESHOLD = 0.10
 
 
 def encode(series: DataFrame, series_cols: Sequence[str], value_col: str,
            ws: Sequence[int] = (4,), alphabets: Sequence[int] = (3,),
-           pos_col: str = "pos", label_col: str | None = None) -> DataFrame:
+           pos_col: str = "pos", label_col: str | None = None,
+           materialize: bool = True) -> DataFrame:
     """PAA (k = floor(N / w)) -> letters -> words of w letters, per series, w and a.
 
     Returns (series..., w, a, step, pattern, first_pos, last_pos[, label]).
-    Series shorter than w*w rows give no words.
+    Series shorter than w*w rows give no words. The word table (about N / w rows
+    per configuration) feeds both fitting and scoring, so by default it is
+    checkpointed once instead of being recomputed by each branch.
     """
     series_cols = list(series_cols)
     ws, alphabets = list(ws), list(alphabets)
@@ -36,7 +40,8 @@ def encode(series: DataFrame, series_cols: Sequence[str], value_col: str,
     segs = segs.withColumn("a", F.explode(F.array(*[F.lit(a) for a in alphabets]))
                            if len(alphabets) > 1 else F.lit(alphabets[0]))
     syms = symbolic.sax(segs, "a", alphabets)
-    return symbolic.sliding_patterns(syms, series_cols, max(ws), with_label=label_col is not None)
+    words = symbolic.sliding_patterns(syms, series_cols, max(ws), with_label=label_col is not None)
+    return cut_lineage(words) if materialize else words
 
 
 @dataclass
@@ -51,11 +56,15 @@ class Model:
 
 def fit(train_words: DataFrame, series_cols: Sequence[str], model_cols: Sequence[str],
         ws: Sequence[int], alphabets: Sequence[int], models: int = 1) -> Model:
-    """States and transition probabilities of the training words (labels ignored)."""
+    """States and transition probabilities of the training words (labels ignored).
+
+    Both tables are small (bounded by the parameters) and are read by every
+    scoring step, so they are checkpointed once.
+    """
     model_cols = list(model_cols)
-    states = markov.state_vocabulary(train_words, model_cols)
+    states = cut_lineage(markov.state_vocabulary(train_words, model_cols))
     counts = markov.transition_counts(train_words, series_cols, model_cols)
-    edges = markov.transition_probabilities(counts, model_cols)
+    edges = cut_lineage(markov.transition_probabilities(counts, model_cols))
     return Model(states, edges, model_cols, detect.model_edge_bound(ws, alphabets, models))
 
 
@@ -63,7 +72,7 @@ def map_to_model(words: DataFrame, model: Model, lengths: Sequence[int]) -> Data
     """Mark unseen words and map them to their nearest state."""
     unseen = (detect.unseen_words(words, model.states, model.model_cols)
               .select(*model.model_cols, F.col("pattern").alias("unseen_pattern")))
-    nearest = detect.nearest_states(unseen, model.states, model.model_cols, lengths)
+    nearest = cut_lineage(detect.nearest_states(unseen, model.states, model.model_cols, lengths))
     return detect.map_words(words, model.states, nearest, model.model_cols)
 
 

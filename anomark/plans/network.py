@@ -21,6 +21,41 @@ from anomark.sources.tables import NETWORK_FEATURES, attack_label, table, typed_
 W, A = 4, 3
 GRID = (3, 4, 5, 6)
 
+# Reference SQL (DuckDB) for the preparation jobs, used by the tests.
+LABEL_RECODE_SQL = """
+SELECT row_id, CAST(CASE WHEN att_flag = -999 THEN 0 ELSE att_flag END AS INTEGER) AS anomaly
+FROM network_readings
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH p AS (
+  SELECT row_id, district,
+         row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY district) AS n
+  FROM network_readings)
+SELECT row_id, district, pos,
+       CASE WHEN pos < floor(0.6::DOUBLE * n) THEN 'train'
+            WHEN pos < floor(0.8::DOUBLE * n) THEN 'val' ELSE 'test' END AS split
+FROM p
+"""
+
+SPLIT_SUMMARY_SQL = """
+WITH p AS (
+  SELECT *, row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY district) AS n
+  FROM network_readings),
+s AS (
+  SELECT *, CASE WHEN pos < floor(0.6::DOUBLE * n) THEN 'train'
+                 WHEN pos < floor(0.8::DOUBLE * n) THEN 'val' ELSE 'test' END AS split,
+         CASE WHEN att_flag = -999 THEN 0 ELSE att_flag END AS anomaly
+  FROM p)
+SELECT split, count(*) AS rows, count(DISTINCT district) AS districts,
+       count(*) FILTER (WHERE anomaly = 1) AS positives,
+       count(*) FILTER (WHERE anomaly = 0) AS negatives,
+       arg_min(datetime, row_id) AS first_datetime, arg_max(datetime, row_id) AS last_datetime
+FROM s GROUP BY split
+"""
+
 
 def network(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "network_readings")

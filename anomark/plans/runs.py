@@ -17,6 +17,112 @@ from anomark.sources.tables import table
 
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc", "pr_auc"]
 
+# Reference SQL (DuckDB) stating what several jobs return, used by the tests.
+CONFUSION_MATRIX_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM run_predictions),
+cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(y_true, y_pred))
+SELECT r.run_id, c.y_true, c.y_pred, count(p.run_id) AS rows
+FROM runs r CROSS JOIN cells c
+LEFT JOIN run_predictions p
+  ON p.run_id = r.run_id AND p.y_true = c.y_true AND p.y_pred = c.y_pred
+GROUP BY r.run_id, c.y_true, c.y_pred
+"""
+
+CLASSIFICATION_METRICS_SQL = """
+WITH c AS (
+  SELECT run_id, count(*) AS rows,
+         count(*) FILTER (WHERE y_true = 1 AND y_pred = 1) AS tp,
+         count(*) FILTER (WHERE y_true = 0 AND y_pred = 1) AS fp,
+         count(*) FILTER (WHERE y_true = 0 AND y_pred = 0) AS tn,
+         count(*) FILTER (WHERE y_true = 1 AND y_pred = 0) AS fn
+  FROM run_predictions GROUP BY run_id)
+SELECT run_id, rows,
+       (tp + tn)::DOUBLE / rows AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1
+FROM c
+"""
+
+WEIGHTED_BCE_SQL = """
+SELECT p.run_id, count(*) AS rows,
+       avg(-(coalesce(m.pos_weight, 1.0) * p.y_true * ln(least(greatest(p.y_prob, 1e-7), 1 - 1e-7))
+             + (1 - p.y_true) * ln(1 - least(greatest(p.y_prob, 1e-7), 1 - 1e-7)))) AS loss,
+       avg(CASE WHEN p.y_pred = p.y_true THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM run_predictions p LEFT JOIN run_metrics m ON m.run_id = p.run_id
+GROUP BY p.run_id
+"""
+
+ROC_AUC_SQL = """
+WITH pos AS (SELECT run_id, y_prob FROM run_predictions WHERE y_true = 1),
+neg AS (SELECT run_id, y_prob FROM run_predictions WHERE y_true = 0),
+cnt AS (SELECT run_id, count(*) FILTER (WHERE y_true = 1) AS np,
+               count(*) FILTER (WHERE y_true = 0) AS nn FROM run_predictions GROUP BY run_id),
+wins AS (
+  SELECT p.run_id, sum(CASE WHEN p.y_prob > n.y_prob THEN 1.0
+                            WHEN p.y_prob = n.y_prob THEN 0.5 ELSE 0.0 END) AS w
+  FROM pos p JOIN neg n ON p.run_id = n.run_id GROUP BY p.run_id)
+SELECT c.run_id, CASE WHEN c.np > 0 AND c.nn > 0 THEN w.w / (c.np * c.nn) END AS roc_auc
+FROM cnt c LEFT JOIN wins w ON w.run_id = c.run_id
+"""
+
+TRAINING_CURVE_SUMMARY_SQL = """
+SELECT run_id, count(*) AS epochs,
+       arg_max(train_loss, epoch) AS final_train_loss,
+       arg_max(val_loss, epoch) AS final_val_loss,
+       min(val_loss) AS best_val_loss,
+       CAST(arg_min(epoch, (val_loss, epoch)) AS INTEGER) AS best_val_epoch,
+       max(val_acc) AS best_val_acc,
+       arg_max(val_loss, epoch) - arg_max(train_loss, epoch) AS gap
+FROM run_history GROUP BY run_id
+"""
+
+RUN_ID_COLUMNS_SQL = r"""
+WITH p AS (
+  SELECT run_id,
+         regexp_matches(run_id, '^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$') AS ok,
+         regexp_extract(run_id, '^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$',
+                        ['d', 'm', 's', 'seed', 'fold', 'w']) AS x
+  FROM run_metrics)
+SELECT run_id, coalesce(ok, false) AS valid,
+       CASE WHEN ok THEN x.d END AS dataset, CASE WHEN ok THEN x.m END AS model,
+       CASE WHEN ok THEN x.s END AS scenario, CASE WHEN ok THEN TRY_CAST(x.seed AS INTEGER) END AS seed,
+       CASE WHEN ok AND x.fold <> 'NA' THEN TRY_CAST(x.fold AS INTEGER) END AS fold,
+       CASE WHEN ok THEN x.w = '_wbce' END AS weighted,
+       CASE WHEN ok THEN run_id END AS rebuilt
+FROM p
+"""
+
+METRIC_MEAN_STD_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_extract(run_id, '^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$',
+                           ['d', 'm', 's', 'seed', 'fold', 'w']) AS x
+  FROM run_metrics
+  WHERE regexp_matches(run_id, '^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$'))
+SELECT x.d AS dataset, x.m AS model, x.s AS scenario,
+       CASE WHEN x.w = '_wbce' THEN 'weighted' ELSE 'plain' END AS loss, count(*) AS runs,
+       avg(accuracy) AS accuracy_mean, stddev_samp(accuracy) AS accuracy_std,
+       avg(precision) AS precision_mean, stddev_samp(precision) AS precision_std,
+       avg(recall) AS recall_mean, stddev_samp(recall) AS recall_std,
+       avg(f1) AS f1_mean, stddev_samp(f1) AS f1_std,
+       avg(roc_auc) AS roc_auc_mean, stddev_samp(roc_auc) AS roc_auc_std,
+       avg(pr_auc) AS pr_auc_mean, stddev_samp(pr_auc) AS pr_auc_std
+FROM p GROUP BY ALL
+"""
+
+COLLAPSE_RATE_SQL = r"""
+WITH p AS (
+  SELECT *, regexp_extract(run_id, '^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$',
+                           ['d', 'm', 's', 'seed', 'fold', 'w']) AS x
+  FROM run_metrics
+  WHERE regexp_matches(run_id, '^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$')
+    AND recall IS NOT NULL AND accuracy IS NOT NULL)
+SELECT x.d AS dataset, CASE WHEN x.w = '_wbce' THEN 'weighted' ELSE 'plain' END AS loss,
+       count(*) AS runs, count(*) FILTER (WHERE recall < 0.05 AND accuracy > 0.85) AS collapsed,
+       (count(*) FILTER (WHERE recall < 0.05 AND accuracy > 0.85))::DOUBLE / count(*) AS collapse_rate
+FROM p GROUP BY ALL
+"""
+
 
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "run_metrics")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anomark.functions.sax import breakpoints
-from anomark.operators import detect, markov, symbolic
+from anomark.operators import detect, markov, perturb, prepare, symbolic
 from anomark.operators.series import chronological_split, series_position, with_series_length
 from anomark.plans import detector
 from anomark.sources import sinks
+from anomark.session import cut_lineage
 from anomark.sources.tables import NETWORK_FEATURES, attack_label, table, typed_network_readings
 
 W, A = 4, 3
@@ -99,6 +100,99 @@ def split_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("datetime", "row_id").alias("last_datetime"))
 
 
+def _split_start(n):
+    """First position of the row's split: 0, floor(0.6 N) or floor(0.8 N)."""
+    return (F.when(F.col("split") == "train", F.lit(0))
+            .when(F.col("split") == "val", F.floor(F.lit(0.6) * n.cast("double")))
+            .otherwise(F.floor(F.lit(0.8) * n.cast("double"))))
+
+
+def prepared_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Split timeline with train-fitted imputation, scaling and first component.
+
+    Imputation means, scaler and component are fitted on the train rows of all
+    districts (three one-row aggregates and an eigenproblem on a 10 x 10
+    matrix) and applied to every row through a broadcast of that single row.
+    Returns the rows (row_id, district, pos, spos, n, split, datetime, scaled
+    features, pc1, anomaly) and the fitted component.
+    """
+    t = split_timeline(spark, folder)
+    feats = NETWORK_FEATURES
+    is_train = F.col("split") == "train"
+    means = prepare.fit_means(t.where(is_train), [], feats)
+    filled = prepare.impute(t, means, [], feats)
+    scaler = prepare.fit_scaler(filled.where(is_train), [], feats)
+    scaled = prepare.scale(filled, scaler, [], feats)
+    comp = cut_lineage(prepare.fit_first_component(scaled.where(is_train), [], feats))
+    rows = prepare.project(scaled, comp, [], feats, "pc1", center=False)
+    rows = rows.withColumn("spos", (F.col("pos") - _split_start(F.col("n"))).cast("long"))
+    return rows, comp
+
+
+def network_split_preparation(spark: SparkSession, folder: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Per-row split and first-component value; with ``out_dir`` also writes the
+    scaled and pc1 tables partitioned by split and a per-split summary."""
+    rows, _ = prepared_timeline(spark, folder)
+    out = rows.select("row_id", "district", "pos", "split", "pc1", "anomaly")
+    if out_dir:
+        rows = cut_lineage(rows)
+        sinks.write_parquet(rows.select("row_id", "district", "pos", "split", *NETWORK_FEATURES,
+                                        "anomaly"), f"{out_dir}/scaled", ["split"])
+        sinks.write_parquet(rows.select("row_id", "district", "pos", "split", "pc1", "anomaly"),
+                            f"{out_dir}/pc1", ["split"])
+        sinks.write_parquet(split_summary(spark, folder), f"{out_dir}/split_summary")
+        out = rows.select("row_id", "district", "pos", "split", "pc1", "anomaly")
+    return out
+
+
+def scaled_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Features scaled by the train mean and population std over non-null
+    train values of all districts (std 0 counts as 1); nulls stay null."""
+    t = split_timeline(spark, folder)
+    scaler = prepare.fit_scaler(t.where(F.col("split") == "train"), [], NETWORK_FEATURES)
+    return prepare.scale(t, scaler, [], NETWORK_FEATURES)
+
+
+def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    return scaled_timeline(spark, folder).select("row_id", *NETWORK_FEATURES)
+
+
+def pca_first_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading component of the unscaled features over rows with no missing value."""
+    t = typed_network_readings(network(spark, folder)).dropna(subset=NETWORK_FEATURES)
+    comp = prepare.fit_first_component(t, [], NETWORK_FEATURES)
+    per = F.array(*[F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("feature"),
+                             F.col(f"m_{c}").alias("mean"), F.col(f"l_{c}").alias("loading"))
+                    for i, c in enumerate(NETWORK_FEATURES)])
+    return comp.select(F.inline(per), "explained_variance_ratio")
+
+
+def scaled_test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the test split (pos >= floor(0.8 N)) with standard-scaled features."""
+    return scaled_timeline(spark, folder).where(F.col("split") == "test")
+
+
+def affine_drift(spark: SparkSession, folder: str) -> DataFrame:
+    t = scaled_test_rows(spark, folder)
+    return perturb.affine_drift(t, NETWORK_FEATURES).select("row_id", *NETWORK_FEATURES)
+
+
+def scenario_expand(spark: SparkSession, folder: str,
+                    scenarios=("original", "noise", "drift"), seeds=perturb.SEEDS) -> DataFrame:
+    t = scaled_test_rows(spark, folder).select("row_id", *NETWORK_FEATURES)
+    out = perturb.scenario_expand(t, NETWORK_FEATURES, ["row_id"], scenarios, seeds)
+    return out.select("scenario", "seed", "row_id", *NETWORK_FEATURES)
+
+
+def gaussian_noise(spark: SparkSession, folder: str, sigma: float = 0.05,
+                   seeds=perturb.SEEDS) -> DataFrame:
+    rows, _ = prepared_timeline(spark, folder)
+    test = rows.where(F.col("split") == "test").select("row_id", "pc1")
+    out = perturb.gaussian_noise(test, "pc1", "noisy_pc1", ["row_id"], sigma, seeds)
+    return out.select("seed", "row_id", "pc1", "noisy_pc1")
+
+
 # ---------------------------------------------------------------- level_t1 series
 
 def level_series(spark: SparkSession, folder: str) -> DataFrame:

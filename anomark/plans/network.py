@@ -220,6 +220,12 @@ def level_split(spark: SparkSession, folder: str) -> DataFrame:
     return detector.scale_with(s, stats, ["district"], "value", "z")
 
 
+def level_train_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population std of each district's train level_t1 readings."""
+    s = level_split(spark, folder)
+    return detector.mean_std(s.where(F.col("split") == "train"), ["district"], "value")
+
+
 def level_words(spark: SparkSession, folder: str, ws=(W,), alphabets=(A,)) -> DataFrame:
     """Words of every (district, split), with span labels."""
     s = level_split(spark, folder)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from anomark.operators import detect, markov, symbolic
+from anomark.operators.series import with_series_length
 from anomark.session import cut_lineage
 
 DEFAULT_THRESHOLD = 0.10
@@ -34,9 +35,11 @@ def encode(series: DataFrame, series_cols: Sequence[str], value_col: str,
     """
     series_cols = list(series_cols)
     ws, alphabets = list(ws), list(alphabets)
-    df = series.withColumn("w", F.explode(F.array(*[F.lit(w) for w in ws])) if len(ws) > 1
-                           else F.lit(ws[0]))
-    segs = symbolic.paa(df, series_cols, value_col, pos_col, "w", label_col)
+    # Series lengths are counted once, before each row is copied per window size.
+    df = with_series_length(series, series_cols, "_n")
+    df = df.withColumn("w", F.explode(F.array(*[F.lit(w) for w in ws])) if len(ws) > 1
+                       else F.lit(ws[0]))
+    segs = symbolic.paa(df, series_cols, value_col, pos_col, "w", label_col, n_col="_n")
     segs = segs.withColumn("a", F.explode(F.array(*[F.lit(a) for a in alphabets]))
                            if len(alphabets) > 1 else F.lit(alphabets[0]))
     syms = symbolic.sax(segs, "a", alphabets)

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 
 def fit_means(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
@@ -117,3 +117,114 @@ def project(df: DataFrame, component: DataFrame, keys: Sequence[str], features:
         total = total + t
     return joined.withColumn(out_col, total).drop(*[f"l_{x}" for x in features],
                                                   *[f"m_{x}" for x in features])
+
+
+# ---------------------------------------------------------------- one-pass fitting
+
+def moment_sums(df: DataFrame, group_cols: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """Per group, the sums that determine mean imputation, scaling and the
+    covariance of any union of groups, in one pass over the rows:
+
+    ``_n`` rows; per feature ``c_i`` non-null count and ``s_i`` sum; per pair
+    i <= j ``p_i_j`` = sum of x_i * x_j over rows with both present; per ordered
+    pair i != j ``q_i_j`` = sum of x_i over rows where x_j is missing, and
+    ``r_i_j`` (i < j) rows with both missing.
+    """
+    f = list(features)
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, a in enumerate(f):
+        aggs += [F.count(a).alias(f"c_{i}"), F.sum(a).alias(f"s_{i}")]
+    for i, j in combinations_with_replacement(range(len(f)), 2):
+        aggs.append(F.sum(F.col(f[i]) * F.col(f[j])).alias(f"p_{i}_{j}"))
+        if i != j:
+            aggs.append(F.count_if(F.col(f[i]).isNull() & F.col(f[j]).isNull()).alias(f"r_{i}_{j}"))
+    for i in range(len(f)):
+        for j in range(len(f)):
+            if i != j:
+                aggs.append(F.sum(F.when(F.col(f[j]).isNull(), F.col(f[i]))).alias(f"q_{i}_{j}"))
+    return df.groupBy(*group_cols).agg(*aggs)
+
+
+def _solve_from_sums(rows: pd.DataFrame, nf: int) -> dict:
+    """Imputation means, stds and the leading component of the scaled,
+    imputed features of the union of the summary ``rows``."""
+    tot = rows.fillna(0.0).sum(numeric_only=True)
+    n = float(tot["_n"])
+    cnt = np.array([tot[f"c_{i}"] for i in range(nf)], dtype=float)
+    s = np.array([tot[f"s_{i}"] for i in range(nf)], dtype=float)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        m = np.where(cnt > 0, s / np.where(cnt > 0, cnt, 1.0), np.nan)
+    mz = np.nan_to_num(m)
+    cov = np.zeros((nf, nf))
+    for i in range(nf):
+        for j in range(i, nf):
+            if i == j:
+                ff = tot[f"p_{i}_{i}"] + (n - cnt[i]) * mz[i] ** 2
+            else:
+                ff = (tot[f"p_{i}_{j}"] + mz[j] * tot[f"q_{i}_{j}"] + mz[i] * tot[f"q_{j}_{i}"]
+                      + mz[i] * mz[j] * tot[f"r_{i}_{j}"])
+            cov[i, j] = cov[j, i] = (ff / n - mz[i] * mz[j]) if n > 0 else 0.0
+    var = np.clip(np.diag(cov), 0.0, None)
+    sd = np.sqrt(var)
+    sd = np.where(sd == 0, 1.0, sd)
+    cs = cov / np.outer(sd, sd)
+    vals, vecs = np.linalg.eigh(cs)
+    v = vecs[:, -1]
+    mag = np.abs(v)
+    k = int(np.argmax(mag >= mag.max() - 1e-12))
+    if v[k] < 0:
+        v = -v
+    tr = float(np.trace(cs))
+    return {"m": m, "s": sd, "l": v, "evr": float(vals[-1] / tr) if tr > 0 else None}
+
+
+def fit_fold_components(sums: DataFrame, group_col: str | None, features: Sequence[str],
+                        folds: Sequence[int] | None = None) -> DataFrame:
+    """Per fold: imputation means ``m_*``, population stds ``s_*`` (0 becomes 1),
+    unit loadings ``l_*`` and the explained-variance ratio, from ``moment_sums``.
+
+    With ``group_col`` and ``folds`` each fold is fitted on every group except
+    its own (grouped cross-validation); otherwise on all summary rows, reported
+    as fold null. The summaries are a handful of rows, solved in one task.
+    """
+    f = list(features)
+    nf = len(f)
+    fields = [StructField("fold", IntegerType())]
+    fields += [StructField(f"{p}_{c}", DoubleType()) for p in ("m", "s", "l") for c in f]
+    fields.append(StructField("explained_variance_ratio", DoubleType()))
+    schema = StructType(fields)
+    fold_list = list(folds) if folds is not None else [None]
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for fold in fold_list:
+            part = pdf if fold is None else pdf[pdf[group_col] != fold]
+            r = _solve_from_sums(part.drop(columns=[c for c in ("_one", group_col) if c and c in part]), nf)
+            row = {"fold": fold}
+            for i, c in enumerate(f):
+                row[f"m_{c}"] = float(r["m"][i]) if not np.isnan(r["m"][i]) else None
+                row[f"s_{c}"] = float(r["s"][i])
+                row[f"l_{c}"] = float(r["l"][i])
+            row["explained_variance_ratio"] = r["evr"]
+            out.append(row)
+        return pd.DataFrame(out, columns=[x.name for x in fields])
+
+    return sums.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(solve, schema)
+
+
+def apply_fold_components(df: DataFrame, params: DataFrame, features: Sequence[str],
+                          keys: Sequence[str], out_col: str = "pc1") -> DataFrame:
+    """Impute, scale and project every row with its key's fitted parameters
+    (a broadcast of a few rows); the scaled features replace the raw ones."""
+    keys = list(keys)
+    p = F.broadcast(params if keys else params.drop("fold"))
+    x = df.join(p, keys) if keys else df.crossJoin(p)
+    scaled = {c: (F.coalesce(F.col(c), F.col(f"m_{c}")) - F.col(f"m_{c}")) / F.col(f"s_{c}")
+              for c in features}
+    x = x.withColumns(scaled)
+    total = None
+    for c in features:
+        t = F.col(c) * F.col(f"l_{c}")
+        total = t if total is None else total + t
+    extra = [f"{pfx}_{c}" for pfx in ("m", "s", "l") for c in features] + ["explained_variance_ratio"]
+    return x.withColumn(out_col, total).drop(*extra)

@@ -111,22 +111,17 @@ def prepared_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     """Split timeline with train-fitted imputation, scaling and first component.
 
     Imputation means, scaler and component are fitted on the train rows of all
-    districts (three one-row aggregates and an eigenproblem on a 10 x 10
-    matrix) and applied to every row through a broadcast of that single row.
+    districts from one pass of moment sums and an eigenproblem on a 10 x 10
+    matrix, and applied to every row through a broadcast of that single row.
     Returns the rows (row_id, district, pos, spos, n, split, datetime, scaled
     features, pc1, anomaly) and the fitted component.
     """
-    t = split_timeline(spark, folder)
-    feats = NETWORK_FEATURES
-    is_train = F.col("split") == "train"
-    means = prepare.fit_means(t.where(is_train), [], feats)
-    filled = prepare.impute(t, means, [], feats)
-    scaler = prepare.fit_scaler(filled.where(is_train), [], feats)
-    scaled = prepare.scale(filled, scaler, [], feats)
-    comp = cut_lineage(prepare.fit_first_component(scaled.where(is_train), [], feats))
-    rows = prepare.project(scaled, comp, [], feats, "pc1", center=False)
+    t = cut_lineage(split_timeline(spark, folder))
+    sums = prepare.moment_sums(t.where(F.col("split") == "train"), [], NETWORK_FEATURES)
+    comp = cut_lineage(prepare.fit_fold_components(sums, None, NETWORK_FEATURES))
+    rows = prepare.apply_fold_components(t, comp, NETWORK_FEATURES, [], "pc1")
     rows = rows.withColumn("spos", (F.col("pos") - _split_start(F.col("n"))).cast("long"))
-    return rows, comp
+    return cut_lineage(rows), comp
 
 
 def network_split_preparation(spark: SparkSession, folder: str,
@@ -216,6 +211,7 @@ def level_split(spark: SparkSession, folder: str) -> DataFrame:
     cut = F.floor(F.lit(0.6) * F.col("n").cast("double"))
     s = (s.withColumn("split", F.when(F.col("pos") < cut, "train").otherwise("test"))
          .withColumn("spos", F.when(F.col("pos") < cut, F.col("pos")).otherwise(F.col("pos") - cut)))
+    s = cut_lineage(s)
     stats = detector.mean_std(s.where(F.col("split") == "train"), ["district"], "value")
     return detector.scale_with(s, stats, ["district"], "value", "z")
 

@@ -146,9 +146,16 @@ def group_kfold(spark: SparkSession, folder: str) -> DataFrame:
     return recording_folds(typed_valve_readings(raw_readings(spark, folder)))
 
 
-def fold_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct reading once per fold, with its split in that fold."""
+def fold_rows(spark: SparkSession, folder: str, materialize: bool = False) -> DataFrame:
+    """Every distinct reading once per fold, with its split in that fold.
+
+    With ``materialize`` the distinct, positioned readings are written once, so
+    the several per-fold fits that follow re-read them instead of repeating
+    the deduplication and numbering.
+    """
     r = readings(spark, folder)
+    if materialize:
+        r = cut_lineage(r)
     return folds.expand_folds(r, recording_folds(r), "source_file", K)
 
 
@@ -188,21 +195,20 @@ def validation_tail_split(spark: SparkSession, folder: str) -> DataFrame:
 def prepared_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Per fold: train-fitted imputation, scaling and first component.
 
-    Returns the rows (fold, split, reading_id, source_file, pos, pc1, anomaly,
-    scaled features) and the per-fold component (loadings and explained
-    variance ratio).
+    One pass over the distinct readings collects moment sums per recording
+    fold; each fold's train statistics combine the sums of the other folds,
+    so fitting never scans the fold-expanded rows. Returns the rows (fold,
+    split, reading_id, source_file, pos, scaled features, pc1, anomaly) and the
+    per-fold parameters (means, stds, loadings, explained-variance ratio).
     """
-    x = fold_rows(spark, folder)
-    feats = VALVE_FEATURES
-    train = x.where(F.col("split") == "train")
-    means = prepare.fit_means(train, ["fold"], feats)
-    filled = prepare.impute(x, means, ["fold"], feats)
-    scaler = prepare.fit_scaler(filled.where(F.col("split") == "train"), ["fold"], feats)
-    scaled = prepare.scale(filled, scaler, ["fold"], feats)
-    comp = cut_lineage(prepare.fit_first_component(scaled.where(F.col("split") == "train"),
-                                                   ["fold"], feats))
-    rows = prepare.project(scaled, comp, ["fold"], feats, "pc1", center=False)
-    return rows, comp
+    r = cut_lineage(readings(spark, folder))
+    fmap = cut_lineage(recording_folds(r))
+    own = r.join(F.broadcast(fmap.select("source_file", F.col("fold").alias("_own"))), "source_file")
+    sums = prepare.moment_sums(own, ["_own"], VALVE_FEATURES)
+    comp = cut_lineage(prepare.fit_fold_components(sums, "_own", VALVE_FEATURES, range(K)))
+    x = folds.expand_folds(r, fmap, "source_file", K)
+    rows = prepare.apply_fold_components(x, comp, VALVE_FEATURES, ["fold"], "pc1")
+    return cut_lineage(rows), comp
 
 
 def valve_fold_preparation(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,43 @@ FROM s GROUP BY split
 """
 
 
+_FEATURE_LIST = ", ".join(NETWORK_FEATURES)
+
+STANDARD_SCALE_SQL = """
+WITH t AS (
+  SELECT row_id, """ + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+                                  for c in NETWORK_FEATURES) + """,
+         row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY district) AS n
+  FROM network_readings),
+s AS (
+  SELECT """ + ", ".join(f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1.0 "
+                         f"ELSE stddev_pop({c}) END AS s_{c}" for c in NETWORK_FEATURES) + """
+  FROM t WHERE pos < floor(0.6::DOUBLE * n))
+SELECT row_id, """ + ", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in NETWORK_FEATURES) + """
+FROM t CROSS JOIN s
+"""
+
+AFFINE_DRIFT_SQL = """
+WITH z AS (""" + STANDARD_SCALE_SQL + """),
+p AS (
+  SELECT row_id, row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY district) AS n
+  FROM network_readings)
+SELECT z.row_id, """ + ", ".join(f"1.15 * z.{c} + 0.3 AS {c}" for c in NETWORK_FEATURES) + """
+FROM z JOIN p ON p.row_id = z.row_id
+WHERE p.pos >= floor(0.8::DOUBLE * p.n)
+"""
+
+NETWORK_TIMELINE_INGEST_SQL = """
+SELECT row_id, district,
+       row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos, datetime,
+       """ + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in NETWORK_FEATURES) + """,
+       CAST(CASE WHEN att_flag = -999 THEN 0 ELSE att_flag END AS INTEGER) AS anomaly
+FROM network_readings
+"""
+
+
 def network(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "network_readings")
 

@@ -35,6 +35,53 @@ SERIES = ["fold", "split", "source_file"]
 EXCLUDED = ["reading_id", "source_group", "file_name", "recorded_at", "anomaly", "changepoint"]
 
 
+_DOUBLE_TYPES = set(VALVE_DOUBLES + ["anomaly", "changepoint"])
+_RAW_COLUMNS = ["reading_id", "source_group", "file_name", "recorded_at", *VALVE_DOUBLES[:6],
+                "voltage", "flow_rate", "anomaly", "changepoint"]
+_PLAIN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in _DOUBLE_TYPES else ''}) AS missing "
+    f"FROM valve_readings" for c in _RAW_COLUMNS)
+
+SERIES_POSITION_SQL = """
+WITH d AS (SELECT DISTINCT reading_id, source_group || '_' || file_name AS source_file, recorded_at
+           FROM valve_readings)
+SELECT reading_id, source_file,
+       row_number() OVER (PARTITION BY source_file ORDER BY recorded_at, reading_id) - 1 AS pos
+FROM d
+"""
+
+NUMERIC_COERCE_SQL = f"""
+WITH d AS (SELECT DISTINCT reading_id, voltage FROM valve_readings),
+t AS (SELECT reading_id, voltage, regexp_replace(voltage, '^\\s+|\\s+$', '', 'g') AS v FROM d)
+SELECT reading_id, voltage AS voltage_raw,
+       CASE WHEN regexp_full_match(v, '{_PLAIN}') THEN CAST(v AS DOUBLE) END AS voltage
+FROM t
+"""
+
+MEAN_IMPUTE_SQL = """
+WITH d AS (SELECT DISTINCT reading_id, """ + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in VALVE_DOUBLES) + """
+           FROM valve_readings),
+m AS (SELECT """ + ", ".join(f"avg({c}) AS m_{c}" for c in VALVE_DOUBLES) + """ FROM d)
+SELECT reading_id, """ + ", ".join(f"coalesce({c}, m_{c}) AS {c}" for c in VALVE_DOUBLES) + """
+FROM d CROSS JOIN m
+"""
+
+VALUE_DISTRIBUTION_SQL = """
+WITH d AS (SELECT DISTINCT * FROM valve_readings)
+SELECT 'anomaly' AS dimension, CAST(anomaly AS VARCHAR) AS value, count(*) AS rows FROM d GROUP BY anomaly
+UNION ALL
+SELECT 'source_group', source_group, count(*) FROM d GROUP BY source_group
+UNION ALL
+SELECT 'source_file', source_group || '_' || file_name, count(*) FROM d GROUP BY source_group || '_' || file_name
+UNION ALL
+SELECT 'distinct_source_files', NULL, count(DISTINCT source_group || '_' || file_name) FROM d
+"""
+
+
 def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "valve_readings")
 

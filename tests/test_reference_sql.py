@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import pytest
 
-from anomark.plans import network, reports, runs
+from anomark.plans import network, reports, runs, valves
 from conftest import duck, same_rows
 
 CASES = [
     (network.label_recode, network.LABEL_RECODE_SQL, ["network_readings"]),
     (network.chronological_split_query, network.CHRONOLOGICAL_SPLIT_SQL, ["network_readings"]),
     (network.split_summary, network.SPLIT_SUMMARY_SQL, ["network_readings"]),
+    (network.standard_scale, network.STANDARD_SCALE_SQL, ["network_readings"]),
+    (network.affine_drift, network.AFFINE_DRIFT_SQL, ["network_readings"]),
+    (network.network_timeline_ingest, network.NETWORK_TIMELINE_INGEST_SQL, ["network_readings"]),
+    (valves.null_profile, valves.NULL_PROFILE_SQL, ["valve_readings"]),
+    (valves.series_position_query, valves.SERIES_POSITION_SQL, ["valve_readings"]),
+    (valves.numeric_coerce, valves.NUMERIC_COERCE_SQL, ["valve_readings"]),
+    (valves.mean_impute, valves.MEAN_IMPUTE_SQL, ["valve_readings"]),
+    (valves.value_distribution, valves.VALUE_DISTRIBUTION_SQL, ["valve_readings"]),
     (runs.confusion_matrix, runs.CONFUSION_MATRIX_SQL, ["run_predictions"]),
     (runs.classification_metrics, runs.CLASSIFICATION_METRICS_SQL, ["run_predictions"]),
     (runs.weighted_bce, runs.WEIGHTED_BCE_SQL, ["run_predictions", "run_metrics"]),

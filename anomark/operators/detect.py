@@ -24,6 +24,8 @@ from anomark.operators.series import sliding_frames
 # parameter bound alone; bigger models are left to adaptive execution, which
 # broadcasts only after measuring the real size.
 BROADCAST_ROW_BOUND = 200_000
+# Largest proven number of (unseen word, state) pairs measured without deletion keys.
+DIRECT_PAIR_BOUND = 1_000_000
 
 
 def broadcast_if_bounded(df: DataFrame, bound_rows: int) -> DataFrame:
@@ -36,6 +38,11 @@ def model_edge_bound(ws: Iterable[int], alphabets: Iterable[int], models: int =
     return models * sum(a ** (w + 1) for w in ws for a in alphabets)
 
 
+def word_pair_bound(ws: Iterable[int], alphabets: Iterable[int], models: int = 1) -> int:
+    """Upper bound of (word, state) pairs over all (w, a) models: (a^w)^2 each."""
+    return models * sum(a ** (2 * w) for w in ws for a in alphabets)
+
+
 def _kept_positions(length: int, max_deletions: int) -> list[list[int]]:
     keep = []
     for d in range(0, min(max_deletions, length) + 1):
@@ -63,18 +70,36 @@ def unseen_words(words: DataFrame, states: DataFrame, model_cols: Sequence[str])
     return words.join(s, model_cols + ["pattern"], "left_anti")
 
 
+def _best_candidates(cand: DataFrame, model_cols: list[str]) -> DataFrame:
+    return (cand.withColumn("_d", F.levenshtein("unseen_pattern", "state"))
+            .groupBy(*model_cols, "unseen_pattern")
+            .agg(F.min(F.struct(F.col("_d"), F.col("state"))).alias("_b"))
+            .select(*model_cols, "unseen_pattern", F.col("_b.state").alias("mapped_pattern"),
+                    F.col("_b._d").cast("int").alias("distance")))
+
+
 def nearest_states(unseen: DataFrame, states: DataFrame, model_cols: Sequence[str],
-                   lengths: Iterable[int], radii: Sequence[int] = (1, 2)) -> DataFrame:
+                   lengths: Iterable[int], radii: Sequence[int] = (1, 2),
+                   pair_bound: int | None = None) -> DataFrame:
     """Nearest state of each distinct unseen word: least Levenshtein distance,
     then the alphabetically first state.
 
     ``unseen`` has (model..., unseen_pattern); ``states`` has (model..., state).
     Returns (model..., unseen_pattern, mapped_pattern, distance). A model with no
     state gives its words no row.
+
+    ``pair_bound`` is a proven upper bound of (distinct unseen words x states)
+    over all models, known from the parameters (a^w words of each kind); when
+    it is at most ``DIRECT_PAIR_BOUND`` every pair is measured in one join,
+    otherwise the deletion-key rounds keep the candidates few.
     """
     model_cols = list(model_cols)
     lengths = list(lengths)
     todo = unseen.select(*model_cols, "unseen_pattern").distinct()
+    if pair_bound is not None and pair_bound <= DIRECT_PAIR_BOUND:
+        cand = todo.join(states.select(*model_cols, "state"), model_cols) if model_cols \
+            else todo.crossJoin(states.select("state"))
+        return _best_candidates(cand, model_cols)
     found: DataFrame | None = None
     for r in list(radii) + [None]:
         u = todo.select(*model_cols, "unseen_pattern",

@@ -55,6 +55,7 @@ class Model:
     edges: DataFrame
     model_cols: list[str]
     edge_bound: int
+    pair_bound: int | None = None
 
 
 def fit(train_words: DataFrame, series_cols: Sequence[str], model_cols: Sequence[str],
@@ -68,14 +69,16 @@ def fit(train_words: DataFrame, series_cols: Sequence[str], model_cols: Sequence
     states = cut_lineage(markov.state_vocabulary(train_words, model_cols))
     counts = markov.transition_counts(train_words, series_cols, model_cols)
     edges = cut_lineage(markov.transition_probabilities(counts, model_cols))
-    return Model(states, edges, model_cols, detect.model_edge_bound(ws, alphabets, models))
+    return Model(states, edges, model_cols, detect.model_edge_bound(ws, alphabets, models),
+                 detect.word_pair_bound(ws, alphabets, models))
 
 
 def map_to_model(words: DataFrame, model: Model, lengths: Sequence[int]) -> DataFrame:
     """Mark unseen words and map them to their nearest state."""
     unseen = (detect.unseen_words(words, model.states, model.model_cols)
               .select(*model.model_cols, F.col("pattern").alias("unseen_pattern")))
-    nearest = cut_lineage(detect.nearest_states(unseen, model.states, model.model_cols, lengths))
+    nearest = cut_lineage(detect.nearest_states(unseen, model.states, model.model_cols, lengths,
+                                                pair_bound=model.pair_bound))
     return detect.map_words(words, model.states, nearest, model.model_cols)
 
 

@@ -356,7 +356,7 @@ def nearest_state_join(spark: SparkSession, folder: str) -> DataFrame:
     unseen = detect.unseen_words(test, m.states, ["w", "a"])
     occ = unseen.groupBy("w", "a", F.col("pattern").alias("unseen_pattern")).agg(
         F.count(F.lit(1)).alias("occurrences"))
-    near = detect.nearest_states(occ, m.states, ["w", "a"], [W])
+    near = detect.nearest_states(occ, m.states, ["w", "a"], [W], pair_bound=m.pair_bound)
     return occ.join(near, ["w", "a", "unseen_pattern"], "left").select(
         "unseen_pattern", "mapped_pattern", "distance", "occurrences")
 

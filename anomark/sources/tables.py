@@ -40,10 +40,11 @@ def source_file_col() -> F.Column:
 def distinct_valve_readings(raw: DataFrame) -> DataFrame:
     """One row per ``reading_id``: repeated deliveries are exact copies.
 
-    Copies are equal in every column, so a plain ``distinct`` keeps one of
-    each; it runs as a hash aggregation with a map-side partial step.
+    Copies are equal in every column, so keeping any row per ``reading_id``
+    keeps the reading; the hash aggregation keys on one long instead of every
+    column and drops copies map-side before the shuffle.
     """
-    return raw.distinct()
+    return raw.dropDuplicates(["reading_id"])
 
 
 def typed_valve_readings(raw: DataFrame) -> DataFrame:

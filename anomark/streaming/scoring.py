@@ -44,7 +44,8 @@ def word_mapping(spark: SparkSession, states: DataFrame, w: int, a: int) -> Data
     st = states.select(F.col("state"))
     known = words.join(st.withColumnRenamed("state", "pattern"), "pattern", "left_semi")
     unseen = words.join(st.withColumnRenamed("state", "pattern"), "pattern", "left_anti")
-    near = detect.nearest_states(unseen.withColumnRenamed("pattern", "unseen_pattern"), st, [], [w])
+    near = detect.nearest_states(unseen.withColumnRenamed("pattern", "unseen_pattern"), st, [], [w],
+                                 pair_bound=a ** (2 * w))
     return known.select("pattern", F.col("pattern").alias("mapped")).unionByName(
         near.select(F.col("unseen_pattern").alias("pattern"), F.col("mapped_pattern").alias("mapped")))
 

@@ -79,7 +79,7 @@ def _best_candidates(cand: DataFrame, model_cols: list[str]) -> DataFrame:
 
 
 def nearest_states(unseen: DataFrame, states: DataFrame, model_cols: Sequence[str],
-                   lengths: Iterable[int], radii: Sequence[int] = (1, 2),
+                   lengths: Iterable[int], radii: Sequence[int] = (1,),
                    pair_bound: int | None = None) -> DataFrame:
     """Nearest state of each distinct unseen word: least Levenshtein distance,
     then the alphabetically first state.
@@ -100,27 +100,24 @@ def nearest_states(unseen: DataFrame, states: DataFrame, model_cols: Sequence[st
         cand = todo.join(states.select(*model_cols, "state"), model_cols) if model_cols \
             else todo.crossJoin(states.select("state"))
         return _best_candidates(cand, model_cols)
+    pairs = states.select(*model_cols, "state")
     found: DataFrame | None = None
-    for r in list(radii) + [None]:
+    for r in radii:
+        # Words within distance r of a state share a key with it, so a best
+        # candidate at distance <= r is the exact nearest state (ties included).
         u = todo.select(*model_cols, "unseen_pattern",
                         F.explode(deletion_keys(F.col("unseen_pattern"), lengths, r)).alias("_k"))
-        s = states.select(*model_cols, "state",
-                          F.explode(deletion_keys(F.col("state"), lengths, r)).alias("_k"))
-        cand = (u.join(s, model_cols + ["_k"])
-                .select(*model_cols, "unseen_pattern", "state")
-                .distinct()
-                .withColumn("_d", F.levenshtein("unseen_pattern", "state")))
-        best = (cand.groupBy(*model_cols, "unseen_pattern")
-                .agg(F.min(F.struct(F.col("_d"), F.col("state"))).alias("_b"))
-                .select(*model_cols, "unseen_pattern",
-                        F.col("_b.state").alias("mapped_pattern"),
-                        F.col("_b._d").cast("int").alias("distance")))
-        if r is not None:
-            best = best.where(F.col("distance") <= r)
-            todo = todo.join(best.select(*model_cols, "unseen_pattern"),
-                             model_cols + ["unseen_pattern"], "left_anti")
+        s = pairs.select(*model_cols, "state",
+                         F.explode(deletion_keys(F.col("state"), lengths, r)).alias("_k"))
+        cand = u.join(s, model_cols + ["_k"]).select(*model_cols, "unseen_pattern", "state").distinct()
+        best = _best_candidates(cand, model_cols).where(F.col("distance") <= r)
+        todo = todo.join(best.select(*model_cols, "unseen_pattern"),
+                         model_cols + ["unseen_pattern"], "left_anti")
         found = best if found is None else found.unionByName(best)
-    return found
+    # Words farther than the last radius from every state: all states of their model.
+    rest = todo.join(pairs, model_cols) if model_cols else todo.crossJoin(pairs)
+    last = _best_candidates(rest, model_cols)
+    return last if found is None else found.unionByName(last)
 
 
 def map_words(words: DataFrame, states: DataFrame, nearest: DataFrame,

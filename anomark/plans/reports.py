@@ -32,6 +32,87 @@ FROM experiment_log WHERE experiment = 'holdout' GROUP BY lower(dataset)
 """
 
 
+_CURRENT_SQL = """
+l AS (SELECT *, lower(dataset) AS ds, coalesce(accuracy, test_accuracy) AS acc,
+             coalesce(precision, test_precision) AS prec, coalesce(recall, test_recall) AS rec,
+             coalesce(f1_score, test_f1_score) AS f1
+      FROM experiment_log),
+c AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY ds, experiment, window_size, alphabet_size, fold, seed
+                                     ORDER BY logged_at DESC, entry_id DESC) AS rn FROM l)
+      WHERE rn = 1)"""
+
+BEST_PARAMETERS_SQL = """
+WITH """ + _CURRENT_SQL + """,
+src AS (SELECT ds, CASE WHEN bool_or(experiment = 'grid_cv') THEN 'grid_cv' ELSE 'grid' END AS source
+        FROM c WHERE experiment IN ('grid', 'grid_cv') GROUP BY ds),
+g AS (SELECT c.ds, s.source, window_size, alphabet_size, count(*) AS folds, avg(f1) AS mean_f1,
+             CASE WHEN s.source = 'grid' OR count(*) = 1 THEN 0.0 ELSE stddev_samp(f1) END AS std_f1,
+             avg(state_count) AS mean_state_count
+      FROM c JOIN src s ON s.ds = c.ds AND c.experiment = s.source
+      WHERE f1 IS NOT NULL GROUP BY c.ds, s.source, window_size, alphabet_size)
+SELECT ds AS dataset, source, window_size, alphabet_size, folds, mean_f1, std_f1, mean_state_count
+FROM (SELECT *, row_number() OVER (PARTITION BY ds ORDER BY mean_f1 DESC, window_size, alphabet_size) AS r
+      FROM g) WHERE r = 1
+"""
+
+SCENARIO_COMPARISON_SQL = """
+WITH """ + _CURRENT_SQL + """,
+h AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds ORDER BY logged_at DESC, entry_id DESC) AS r
+                     FROM l WHERE experiment = 'holdout') WHERE r = 1)
+SELECT ds AS dataset, 'original' AS scenario, window_size, alphabet_size, 1 AS runs,
+       acc AS accuracy_mean, 0.0 AS accuracy_std, prec AS precision_mean, 0.0 AS precision_std,
+       rec AS recall_mean, 0.0 AS recall_std, f1 AS f1_mean, 0.0 AS f1_std
+FROM h
+UNION ALL
+SELECT ds, experiment, window_size, alphabet_size, count(*),
+       avg(acc), coalesce(stddev_samp(acc), 0.0), avg(prec), coalesce(stddev_samp(prec), 0.0),
+       avg(rec), coalesce(stddev_samp(rec), 0.0), avg(f1), coalesce(stddev_samp(f1), 0.0)
+FROM c WHERE experiment IN ('noise', 'mutation') AND window_size = 4 AND alphabet_size = 3
+GROUP BY ds, experiment, window_size, alphabet_size
+"""
+
+PARAMETER_MARGINALS_SQL = """
+WITH l AS (SELECT *, lower(dataset) AS ds, coalesce(f1_score, test_f1_score) AS f1
+           FROM experiment_log WHERE experiment IN ('grid', 'grid_cv')),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds, experiment, window_size, alphabet_size, fold
+                                                 ORDER BY logged_at DESC, entry_id DESC) AS rn FROM l)
+      WHERE rn = 1 AND f1 IS NOT NULL)
+SELECT ds AS dataset, window_size, alphabet_size, count(*) AS rows, avg(f1) AS mean_f1
+FROM c GROUP BY GROUPING SETS ((ds, window_size, alphabet_size), (ds, window_size), (ds, alphabet_size))
+"""
+
+PARAMETER_SENSITIVITY_SQL = """
+WITH l AS (SELECT *, lower(dataset) AS ds, coalesce(f1_score, test_f1_score) AS f1,
+                  coalesce(recall, test_recall) AS rec
+           FROM experiment_log WHERE experiment = 'grid_cv'),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds, window_size, alphabet_size, fold
+                                                 ORDER BY logged_at DESC, entry_id DESC) AS rn FROM l)
+      WHERE rn = 1),
+v AS (SELECT ds, 'f1' AS metric, window_size, alphabet_size, f1 AS x FROM c
+      UNION ALL SELECT ds, 'recall', window_size, alphabet_size, rec FROM c
+      UNION ALL SELECT ds, 'state_count', window_size, alphabet_size, CAST(state_count AS DOUBLE) FROM c
+      UNION ALL SELECT ds, 'transition_density', window_size, alphabet_size, transition_density FROM c)
+SELECT ds AS dataset, metric, window_size, alphabet_size, avg(x) AS mean, stddev_samp(x) AS std,
+       avg(x) - stddev_samp(x) AS lower, avg(x) + stddev_samp(x) AS upper
+FROM v GROUP BY ds, metric, window_size, alphabet_size
+"""
+
+DETECTOR_SUMMARY_REPORT_SQL = """
+WITH b AS (""" + BEST_PARAMETERS_SQL + """),
+""" + _CURRENT_SQL + """,
+h AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ds ORDER BY logged_at DESC, entry_id DESC) AS r
+                     FROM l WHERE experiment = 'holdout') WHERE r = 1),
+d AS (SELECT DISTINCT ds FROM l)
+SELECT d.ds AS dataset, b.window_size, b.alphabet_size, b.mean_f1 AS best_mean_f1, h.f1 AS original_f1,
+       (SELECT avg(f1) FROM c WHERE c.ds = d.ds AND experiment = 'noise' AND window_size = 4
+               AND alphabet_size = 3) AS noise_f1_mean,
+       (SELECT avg(f1) FROM c WHERE c.ds = d.ds AND experiment = 'mutation' AND window_size = 4
+               AND alphabet_size = 3) AS mutation_f1_mean
+FROM d LEFT JOIN b ON b.dataset = d.ds LEFT JOIN h ON h.ds = d.ds
+"""
+
+
 def log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The log with lower-case datasets and metrics read from either layout."""
     log = table(spark, folder, "experiment_log")

@@ -124,6 +124,159 @@ FROM p GROUP BY ALL
 """
 
 
+_RUN_RX = "'^(.+)_(lstm|gru|cnn1d)_(original|noise|unseen)_seed([0-9]+)_fold([0-9]+|NA)(_wbce)?$'"
+_PARSED = f"""p AS (
+  SELECT *, regexp_extract(run_id, {_RUN_RX}, ['d', 'm', 's', 'seed', 'fold', 'w']) AS x
+  FROM run_metrics WHERE regexp_matches(run_id, {_RUN_RX}))"""
+
+RUN_RESULTS_COLLECT_SQL = f"""
+WITH {_PARSED}
+SELECT run_id, x.d AS dataset, x.m AS model, x.s AS scenario, CAST(x.seed AS INTEGER) AS seed,
+       TRY_CAST(x.fold AS INTEGER) AS fold, x.w = '_wbce' AS weighted,
+       accuracy, precision, recall, f1, roc_auc, pr_auc, pos_weight, coalesce(loss_type, '') AS loss_type
+FROM p
+"""
+
+RESULT_SLICE_SQL = f"""
+WITH {_PARSED}
+SELECT run_id, x.m AS model, CAST(x.seed AS INTEGER) AS seed,
+       TRY_CAST(x.fold AS INTEGER) AS fold, loss_type, f1 AS score
+FROM p WHERE lower(trim(x.d)) = 'valves' AND x.s = 'original'
+"""
+
+NEURAL_RESULTS_AGGREGATION_SQL = f"""
+WITH {_PARSED}
+SELECT x.d AS dataset, x.m AS model, x.s AS scenario,
+       CASE WHEN x.w = '_wbce' THEN 'weighted' ELSE 'plain' END AS loss, count(*) AS runs,
+       avg(f1) AS f1_mean, stddev_samp(f1) AS f1_std, avg(roc_auc) AS roc_auc_mean,
+       avg(pr_auc) AS pr_auc_mean, avg(pos_weight) AS pos_weight_mean
+FROM p GROUP BY ALL
+"""
+
+MODEL_DATASET_TABLE_SQL = f"""
+WITH {_PARSED},
+a AS (SELECT x.m AS model, x.d AS dataset, avg(f1) AS mu, stddev_samp(f1) AS sd
+      FROM p WHERE x.s = 'original' AND x.w = '' GROUP BY ALL),
+models AS (SELECT * FROM (VALUES ('lstm'), ('gru'), ('cnn1d')) t(model))
+SELECT models.model,
+       CASE WHEN v.mu IS NULL THEN '-' WHEN v.sd IS NULL THEN printf('%.3f', round(v.mu, 3))
+            ELSE printf('%.3f ± %.3f', round(v.mu, 3), round(v.sd, 3)) END AS valves,
+       CASE WHEN n.mu IS NULL THEN '-' WHEN n.sd IS NULL THEN printf('%.3f', round(n.mu, 3))
+            ELSE printf('%.3f ± %.3f', round(n.mu, 3), round(n.sd, 3)) END AS network
+FROM models LEFT JOIN a v ON v.model = models.model AND v.dataset = 'valves'
+LEFT JOIN a n ON n.model = models.model AND n.dataset = 'network'
+"""
+
+ROBUSTNESS_TABLE_SQL = f"""
+WITH {_PARSED},
+a AS (SELECT x.m AS model, x.d AS dataset,
+             avg(f1) FILTER (WHERE x.s = 'original') AS original_f1,
+             avg(f1) FILTER (WHERE x.s = 'noise') AS noise_f1,
+             avg(f1) FILTER (WHERE x.s = 'unseen') AS drift_f1
+      FROM p WHERE x.w = '' GROUP BY ALL)
+SELECT *, CASE WHEN original_f1 <> 0 THEN (original_f1 - noise_f1) / original_f1 END AS noise_drop FROM a
+"""
+
+VARIANT_DELTAS_SQL = f"""
+WITH {_PARSED},
+a AS (SELECT x.m AS model, x.d AS dataset,
+             avg(f1) FILTER (WHERE x.s = 'original' AND x.w = '') AS plain_original,
+             avg(f1) FILTER (WHERE x.s = 'noise' AND x.w = '') AS plain_noise,
+             avg(f1) FILTER (WHERE x.s = 'original' AND x.w = '_wbce') AS weighted_original
+      FROM p GROUP BY ALL)
+SELECT *, CASE WHEN plain_original <> 0 THEN (plain_original - plain_noise) / plain_original END AS noise_rel_loss,
+       weighted_original - plain_original AS weighting_delta
+FROM a
+"""
+
+RUN_STABILITY_SQL = f"""
+WITH {_PARSED},
+q AS (SELECT run_id, x.m AS model, x.d AS dataset, x.seed AS seed, f1 FROM p
+      WHERE x.s = 'original' AND x.w = '' AND f1 IS NOT NULL),
+sd AS (SELECT model, dataset, seed, avg(f1) AS mf FROM q GROUP BY ALL)
+SELECT model, dataset, count(*) AS runs, first(run_id ORDER BY f1 DESC, run_id) AS best_run_id,
+       max(f1) AS best_f1, first(run_id ORDER BY f1, run_id) AS worst_run_id, min(f1) AS worst_f1,
+       median(f1) AS median_f1, count(DISTINCT seed) AS seeds,
+       (SELECT count(*) FROM sd WHERE sd.model = q.model AND sd.dataset = q.dataset AND sd.mf > 0.05) AS good_seeds
+FROM q GROUP BY model, dataset
+"""
+
+EARLY_STOPPING_EPOCH_SQL = """
+WITH h AS (
+  SELECT run_id, epoch, val_loss, row_number() OVER (PARTITION BY run_id ORDER BY epoch) AS rn,
+         min(val_loss) OVER (PARTITION BY run_id ORDER BY epoch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best
+  FROM run_history),
+i AS (SELECT *, (prev_best IS NULL OR val_loss < prev_best) AS imp FROM h),
+j AS (SELECT *, max(CASE WHEN imp THEN rn END) OVER (PARTITION BY run_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS last_rn,
+             max(CASE WHEN imp THEN epoch END) OVER (PARTITION BY run_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS last_epoch,
+             min(val_loss) OVER (PARTITION BY run_id ORDER BY rn ROWS UNBOUNDED PRECEDING) AS best_so_far
+      FROM i),
+k AS (SELECT run_id, coalesce(min(rn) FILTER (WHERE rn - last_rn >= 5), max(rn)) AS stop_rn FROM j GROUP BY run_id)
+SELECT j.run_id, CAST(j.epoch AS INTEGER) AS stop_epoch, CAST(j.last_epoch AS INTEGER) AS best_epoch,
+       j.best_so_far AS best_val_loss
+FROM j JOIN k ON k.run_id = j.run_id AND k.stop_rn = j.rn
+"""
+
+RUN_ARTIFACT_TABLES_SQL = """
+WITH ids AS (SELECT run_id FROM run_history UNION SELECT run_id FROM run_metrics UNION SELECT run_id FROM model_weights),
+h AS (SELECT run_id, count(*) AS epochs FROM run_history GROUP BY run_id),
+w AS (SELECT run_id, count(*) AS tensors, sum(len("values")) AS weight_values,
+             bool_and(list_reduce(shape, lambda a, b: a * b) = len("values")) AS shapes_ok
+      FROM model_weights GROUP BY run_id)
+SELECT ids.run_id, coalesce(h.epochs, 0) AS epochs, m.run_id IS NOT NULL AS has_metrics,
+       coalesce(w.tensors, 0) AS tensors, CAST(coalesce(w.weight_values, 0) AS BIGINT) AS weight_values,
+       coalesce(w.shapes_ok, true) AS shapes_ok, m.f1
+FROM ids LEFT JOIN h ON h.run_id = ids.run_id LEFT JOIN run_metrics m ON m.run_id = ids.run_id
+LEFT JOIN w ON w.run_id = ids.run_id
+"""
+
+_SCORE_STEPS = """
+s AS (SELECT run_id, y_prob AS t, count(*) FILTER (WHERE y_true = 1) AS pos,
+             count(*) FILTER (WHERE y_true <> 1) AS neg
+      FROM run_predictions GROUP BY run_id, y_prob),
+r AS (SELECT *, sum(pos) OVER (PARTITION BY run_id ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS tp,
+             sum(neg) OVER (PARTITION BY run_id ORDER BY t DESC ROWS UNBOUNDED PRECEDING) AS fp,
+             sum(pos) OVER (PARTITION BY run_id) AS np_, sum(neg) OVER (PARTITION BY run_id) AS nn_,
+             row_number() OVER (PARTITION BY run_id ORDER BY t DESC) AS pt
+      FROM s),
+q AS (SELECT *, coalesce(lag(tp) OVER (PARTITION BY run_id ORDER BY t DESC), 0) AS tp0,
+             coalesce(lag(fp) OVER (PARTITION BY run_id ORDER BY t DESC), 0) AS fp0
+      FROM r)"""
+
+AVERAGE_PRECISION_SQL = """
+WITH """ + _SCORE_STEPS + """
+SELECT run_id, CASE WHEN max(np_) > 0 AND max(nn_) > 0
+                    THEN sum((tp - tp0)::DOUBLE / np_ * tp / (tp + fp)) END AS average_precision
+FROM q GROUP BY run_id
+"""
+
+PR_AUC_SQL = """
+WITH """ + _SCORE_STEPS + """
+SELECT run_id, CASE WHEN max(np_) > 0 AND max(nn_) > 0 THEN
+         sum((tp - tp0)::DOUBLE / np_ * (tp::DOUBLE / (tp + fp)
+             + CASE WHEN pt = 1 THEN 1.0 ELSE tp0::DOUBLE / (tp0 + fp0) END) / 2) END AS pr_auc
+FROM q GROUP BY run_id
+"""
+
+ROC_CURVE_SQL = """
+WITH """ + _SCORE_STEPS + """
+SELECT run_id, 0::BIGINT AS point, NULL::DOUBLE AS threshold,
+       CASE WHEN max(nn_) > 0 THEN 0.0 END AS fpr, CASE WHEN max(np_) > 0 THEN 0.0 END AS tpr
+FROM q GROUP BY run_id
+UNION ALL
+SELECT run_id, pt, t, CASE WHEN nn_ > 0 THEN fp::DOUBLE / nn_ END, CASE WHEN np_ > 0 THEN tp::DOUBLE / np_ END
+FROM q
+"""
+
+PR_CURVE_SQL = """
+WITH """ + _SCORE_STEPS + """
+SELECT run_id, 0::BIGINT AS point, NULL::DOUBLE AS threshold, 1.0 AS precision, 0.0 AS recall
+FROM q GROUP BY run_id
+UNION ALL
+SELECT run_id, pt, t, tp::DOUBLE / (tp + fp), tp::DOUBLE / np_ FROM q WHERE np_ > 0
+"""
+
+
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "run_metrics")
 

@@ -28,6 +28,24 @@ CASES = [
     (runs.metric_mean_std, runs.METRIC_MEAN_STD_SQL, ["run_metrics"]),
     (runs.collapse_rate, runs.COLLAPSE_RATE_SQL, ["run_metrics"]),
     (reports.latest_result, reports.LATEST_RESULT_SQL, ["experiment_log"]),
+    (reports.best_parameters, reports.BEST_PARAMETERS_SQL, ["experiment_log"]),
+    (reports.scenario_comparison, reports.SCENARIO_COMPARISON_SQL, ["experiment_log"]),
+    (reports.parameter_marginals, reports.PARAMETER_MARGINALS_SQL, ["experiment_log"]),
+    (reports.parameter_sensitivity, reports.PARAMETER_SENSITIVITY_SQL, ["experiment_log"]),
+    (reports.detector_summary_report, reports.DETECTOR_SUMMARY_REPORT_SQL, ["experiment_log"]),
+    (runs.run_results_collect, runs.RUN_RESULTS_COLLECT_SQL, ["run_metrics"]),
+    (runs.result_slice, runs.RESULT_SLICE_SQL, ["run_metrics"]),
+    (runs.neural_results_aggregation, runs.NEURAL_RESULTS_AGGREGATION_SQL, ["run_metrics"]),
+    (runs.model_dataset_table, runs.MODEL_DATASET_TABLE_SQL, ["run_metrics"]),
+    (runs.robustness_table, runs.ROBUSTNESS_TABLE_SQL, ["run_metrics"]),
+    (runs.variant_deltas, runs.VARIANT_DELTAS_SQL, ["run_metrics"]),
+    (runs.run_stability, runs.RUN_STABILITY_SQL, ["run_metrics"]),
+    (runs.early_stopping_epoch, runs.EARLY_STOPPING_EPOCH_SQL, ["run_history"]),
+    (runs.run_artifact_tables, runs.RUN_ARTIFACT_TABLES_SQL, ["run_history", "run_metrics", "model_weights"]),
+    (runs.average_precision, runs.AVERAGE_PRECISION_SQL, ["run_predictions"]),
+    (runs.pr_auc, runs.PR_AUC_SQL, ["run_predictions"]),
+    (runs.roc_curve, runs.ROC_CURVE_SQL, ["run_predictions"]),
+    (runs.pr_curve, runs.PR_CURVE_SQL, ["run_predictions"]),
 ]
 
 

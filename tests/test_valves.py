@@ -130,3 +130,25 @@ def test_grouped_cross_validation(spark, data_root):
         f1s.append(r["f1"])
     assert got[None].f1 == pytest.approx(np.mean(f1s))
     assert got[None].std_f1 == pytest.approx(np.std(f1s, ddof=1))
+
+
+def test_unseen_patterns_counts(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    want = prepared(readings(folder))
+    got = {(r.fold, r.unseen_pattern): r for r in valves.unseen_patterns(spark, folder).collect()}
+    n = 0
+    for f, x in want.items():
+        seqs = {}
+        for (split, rec), g in x.groupby(["split", "source_file"]):
+            g = g.sort_values("pos")
+            seqs[(split, rec)] = [w[1] for w in brute.encode(g["pc1"].to_numpy(), 6, 6)]
+        vocab = {w for (s, _), ws in seqs.items() if s == "train" for w in ws}
+        test = [w for (s, _), ws in seqs.items() if s == "test" for w in ws]
+        unseen = [w for w in test if w not in vocab]
+        for u in set(unseen):
+            r = got[(f, u)]
+            assert r.occurrences == unseen.count(u)
+            assert (r.fold_unseen, r.fold_test_words) == (len(unseen), len(test))
+            assert r.unseen_ratio == pytest.approx(len(unseen) / len(test))
+            n += 1
+    assert n == len(got)

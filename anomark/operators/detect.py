@@ -38,6 +38,11 @@ def model_edge_bound(ws: Iterable[int], alphabets: Iterable[int], models: int =
     return models * sum(a ** (w + 1) for w in ws for a in alphabets)
 
 
+def state_bound(ws: Iterable[int], alphabets: Iterable[int], models: int = 1) -> int:
+    """Upper bound of states (or of any set of distinct words) over all (w, a) models."""
+    return models * sum(a ** w for w in ws for a in alphabets)
+
+
 def word_pair_bound(ws: Iterable[int], alphabets: Iterable[int], models: int = 1) -> int:
     """Upper bound of (word, state) pairs over all (w, a) models: (a^w)^2 each."""
     return models * sum(a ** (2 * w) for w in ws for a in alphabets)
@@ -63,10 +68,16 @@ def deletion_keys(word: Column, lengths: Iterable[int], radius: int | None) -> C
         plans, lambda kept: F.array_join(F.transform(kept, lambda i: F.substring(word, i, 1)), "")))
 
 
-def unseen_words(words: DataFrame, states: DataFrame, model_cols: Sequence[str]) -> DataFrame:
-    """Test word occurrences whose pattern is not a state of their model."""
+def unseen_words(words: DataFrame, states: DataFrame, model_cols: Sequence[str],
+                 state_bound: int | None = None) -> DataFrame:
+    """Test word occurrences whose pattern is not a state of their model.
+
+    ``state_bound`` (states over all models, known from the parameters) lets
+    the states be broadcast when it is small enough."""
     model_cols = list(model_cols)
     s = states.select(*model_cols, F.col("state").alias("pattern"))
+    if state_bound is not None:
+        s = broadcast_if_bounded(s, state_bound)
     return words.join(s, model_cols + ["pattern"], "left_anti")
 
 
@@ -121,13 +132,17 @@ def nearest_states(unseen: DataFrame, states: DataFrame, model_cols: Sequence[st
 
 
 def map_words(words: DataFrame, states: DataFrame, nearest: DataFrame,
-              model_cols: Sequence[str]) -> DataFrame:
+              model_cols: Sequence[str], state_bound: int | None = None) -> DataFrame:
     """Add ``known``, ``mapped`` (the word itself if known, else its nearest
-    state) and ``distance`` (only for unseen words)."""
+    state) and ``distance`` (only for unseen words). Both lookup tables hold at
+    most ``state_bound`` rows (all words of the alphabet), so they are broadcast
+    under that bound."""
     model_cols = list(model_cols)
     s = states.select(*model_cols, F.col("state").alias("pattern"), F.lit(True).alias("_known"))
     nn = nearest.select(*model_cols, F.col("unseen_pattern").alias("pattern"),
                         F.col("mapped_pattern").alias("_m"), F.col("distance").alias("_dist"))
+    if state_bound is not None:
+        s, nn = broadcast_if_bounded(s, state_bound), broadcast_if_bounded(nn, state_bound)
     x = words.join(s, model_cols + ["pattern"], "left").join(nn, model_cols + ["pattern"], "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return (x.withColumn("known", known)

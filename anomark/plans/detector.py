@@ -56,6 +56,7 @@ class Model:
     model_cols: list[str]
     edge_bound: int
     pair_bound: int | None = None
+    state_bound: int | None = None
 
 
 def fit(train_words: DataFrame, series_cols: Sequence[str], model_cols: Sequence[str],
@@ -70,16 +71,17 @@ def fit(train_words: DataFrame, series_cols: Sequence[str], model_cols: Sequence
     counts = markov.transition_counts(train_words, series_cols, model_cols)
     edges = cut_lineage(markov.transition_probabilities(counts, model_cols))
     return Model(states, edges, model_cols, detect.model_edge_bound(ws, alphabets, models),
-                 detect.word_pair_bound(ws, alphabets, models))
+                 detect.word_pair_bound(ws, alphabets, models),
+                 detect.state_bound(ws, alphabets, models))
 
 
 def map_to_model(words: DataFrame, model: Model, lengths: Sequence[int]) -> DataFrame:
     """Mark unseen words and map them to their nearest state."""
-    unseen = (detect.unseen_words(words, model.states, model.model_cols)
+    unseen = (detect.unseen_words(words, model.states, model.model_cols, model.state_bound)
               .select(*model.model_cols, F.col("pattern").alias("unseen_pattern")))
     nearest = cut_lineage(detect.nearest_states(unseen, model.states, model.model_cols, lengths,
                                                 pair_bound=model.pair_bound))
-    return detect.map_words(words, model.states, nearest, model.model_cols)
+    return detect.map_words(words, model.states, nearest, model.model_cols, model.state_bound)
 
 
 def score(test_words: DataFrame, model: Model, series_cols: Sequence[str],

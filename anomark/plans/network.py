@@ -107,9 +107,16 @@ def timeline(spark: SparkSession, folder: str) -> DataFrame:
     return series_position(typed, ["district"], ["row_id"], span=F.col("row_id"))
 
 
-def network_timeline_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def network_timeline_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typed timeline; with ``out_dir`` it is written with its label counts."""
     t = timeline(spark, folder)
-    return t.select("row_id", "district", "pos", "datetime", *NETWORK_FEATURES, "anomaly")
+    out = t.select("row_id", "district", "pos", "datetime", *NETWORK_FEATURES, "anomaly")
+    if out_dir:
+        sinks.write_parquet(out, f"{out_dir}/timeline")
+        out = spark.read.parquet(f"{out_dir}/timeline")
+        sinks.write_parquet(out.groupBy("anomaly").agg(F.count(F.lit(1)).alias("rows")),
+                            f"{out_dir}/label_counts")
+    return out
 
 
 def label_recode(spark: SparkSession, folder: str) -> DataFrame:

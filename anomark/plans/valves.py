@@ -320,20 +320,36 @@ def _with_summary(per_fold: DataFrame, keys: list[str], f1: str) -> DataFrame:
     return rows.unionByName(summary)
 
 
-def grouped_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
+def grouped_cross_validation(spark: SparkSession, folder: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Per-fold detector metrics and their mean (fold null) with the sample std
+    of F1; with ``out_dir`` the fold rows and the summary are written."""
     per = _fold_metrics(fold_words(spark, folder), [W], [A])
     out = _with_summary(per.drop("w", "a"), [], "f1")
-    return out.select(F.col("fold").cast("int"), "state_count", "transition_density", "accuracy",
-                      "precision", "recall", "f1", "std_f1")
-
-
-def cross_validated_grid(spark: SparkSession, folder: str) -> DataFrame:
+    out = out.select(F.col("fold").cast("int"), "state_count", "transition_density", "accuracy",
+                     "precision", "recall", "f1", "std_f1")
+    if out_dir:
+        out = cut_lineage(out)
+        sinks.write_csv(out.where(F.col("fold").isNotNull()), f"{out_dir}/fold_results")
+        sinks.write_csv(out.where(F.col("fold").isNull()), f"{out_dir}/summary")
+    return out
+
+
+def cross_validated_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The 16-pair grid in every fold, plus per-pair means (fold null); with
+    ``out_dir`` the fold rows, the summary and the best pair are written."""
     per = _fold_metrics(fold_words(spark, folder, GRID, GRID), GRID, GRID)
     per = per.withColumnRenamed("f1", "f1_score")
     out = _with_summary(per, ["w", "a"], "f1_score")
-    return out.select(F.col("fold").cast("int"), F.col("w").cast("int").alias("window_size"),
-                      F.col("a").cast("int").alias("alphabet_size"), "state_count",
-                      "transition_density", "accuracy", "precision", "recall", "f1_score", "std_f1")
+    out = out.select(F.col("fold").cast("int"), F.col("w").cast("int").alias("window_size"),
+                     F.col("a").cast("int").alias("alphabet_size"), "state_count",
+                     "transition_density", "accuracy", "precision", "recall", "f1_score", "std_f1")
+    if out_dir:
+        out = cut_lineage(out)
+        sinks.write_csv(out.where(F.col("fold").isNotNull()), f"{out_dir}/fold_results")
+        sinks.write_csv(out.where(F.col("fold").isNull()), f"{out_dir}/summary")
+        sinks.write_csv(best_grid_pair(out), f"{out_dir}/best_pair")
+    return out
 
 
 def best_grid_pair(grid: DataFrame) -> DataFrame:
@@ -377,8 +393,14 @@ def unseen_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     return unseen.join(near.withColumnRenamed("unseen_pattern", "pattern"), keys + ["pattern"], "left")
 
 
-def unseen_pattern_analysis(spark: SparkSession, folder: str) -> DataFrame:
+def unseen_pattern_analysis(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Distance histogram of unseen test words per fold at w = a = 6; with
+    ``out_dir`` every unseen occurrence is written with its nearest state."""
     occ = unseen_occurrences(spark, folder)
+    if out_dir:
+        occ = cut_lineage(occ)
+        sinks.write_parquet(occ.select(F.col("fold").cast("int"), "source_file", "step", "pattern",
+                                       "mapped_pattern", "distance"), f"{out_dir}/unseen_occurrences")
     return occ.groupBy(F.col("fold").cast("int").alias("fold"), "distance").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("pattern").alias("distinct_words"))
 
@@ -386,7 +408,9 @@ def unseen_pattern_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Words per recording at w = a = 6 in fold 0, and a HyperLogLog estimate of
     the distinct words (never above the exact occurrence count)."""
-    words = fold_words(spark, folder, [6], [6]).where(F.col("fold") == 0)
+    rows, _ = prepared_folds(spark, folder)
+    series = rows.where(F.col("fold") == 0).select(*SERIES, "pos", "pc1", "anomaly")
+    words = detector.encode(series, SERIES, "pc1", [6], [6], label_col="anomaly")
     out = words.groupBy("source_file").agg(F.count(F.lit(1)).alias("words"),
                                            F.approx_count_distinct("pattern", rsd).alias("_d"))
     return out.select("source_file", "words", F.least("_d", "words").alias("distinct_words"))

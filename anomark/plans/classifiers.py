@@ -69,20 +69,54 @@ def _shard_job(state_bc, configs: dict, length: int, n_features: int, epoch: int
         seed = (cfg["seed"] * 1_000_003 + epoch * 7_919 + shard) % (2 ** 32)
         step, loss_sum, correct = training.local_epoch(
             cfg["kind"], x, y, w, m, v, st["step"], cfg["pos_weight"], BATCH, LEARNING_RATE, seed)
-        return pd.DataFrame({"fit_id": [fit_id], "rows": [len(y)], "loss_sum": [loss_sum],
-                             "correct": [correct], "step": [step], "w": [_pack(w)],
-                             "m": [_pack(m)], "v": [_pack(v)]})
+        n = float(len(y))
+        return pd.DataFrame({"fit_id": [fit_id], "shard": [shard], "rows": [len(y)],
+                             "loss_sum": [loss_sum], "correct": [correct], "step": [step],
+                             "w": [_pack(_scaled(w, n))], "m": [_pack(_scaled(m, n))],
+                             "v": [_pack(_scaled(v, n))]})
     return run
 
 
+def _scaled(d: dict[str, np.ndarray], f: float) -> dict[str, np.ndarray]:
+    return {k: a * f for k, a in d.items()}
+
+
+def _sum_blobs(blobs) -> bytes:
+    total: dict[str, np.ndarray] = {}
+    for b in blobs:
+        for k, a in _unpack(b).items():
+            total[k] = total[k] + a if k in total else a.copy()
+    return _pack(total)
+
+
+PART_SCHEMA = ("fit_id string, shard int, rows long, loss_sum double, correct long, step long, "
+               "w binary, m binary, v binary")
+
+
+def _merge_parts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sum the row-weighted shard results of one (fit, bucket)."""
+    return pd.DataFrame({"fit_id": [pdf["fit_id"].iloc[0]], "shard": [int(pdf["shard"].iloc[0])],
+                         "rows": [int(pdf["rows"].sum())], "loss_sum": [float(pdf["loss_sum"].sum())],
+                         "correct": [int(pdf["correct"].sum())], "step": [int(pdf["step"].max())],
+                         "w": [_sum_blobs(pdf["w"])], "m": [_sum_blobs(pdf["m"])],
+                         "v": [_sum_blobs(pdf["v"])]})
+
+
+def tree_reduce(parts: DataFrame, max_shards: int, fanout: int = 32) -> DataFrame:
+    """Combine per-shard results in Spark, ``fanout`` at a time, until each fit
+    has at most ``fanout`` rows; what reaches the driver does not grow with
+    the number of shards."""
+    level = max_shards
+    while level > fanout:
+        parts = (parts.withColumn("shard", (F.col("shard") / F.lit(fanout)).cast("int"))
+                 .groupBy("fit_id", "shard").applyInPandas(_merge_parts, PART_SCHEMA))
+        level = math.ceil(level / fanout)
+    return parts
+
+
 def _average(parts: list[dict], key: str) -> dict[str, np.ndarray]:
     total = sum(p["rows"] for p in parts)
-    out = {}
-    for p in parts:
-        d = _unpack(p[key])
-        for k, a in d.items():
-            out[k] = out.get(k, 0.0) + a * (p["rows"] / total)
-    return out
+    return _scaled(_unpack(_sum_blobs([p[key] for p in parts])), 1.0 / total)
 
 
 def _val_scores(val: DataFrame, weights_bc, configs: dict, length: int, n_features: int) -> DataFrame:
@@ -116,15 +150,43 @@ def _val_scores(val: DataFrame, weights_bc, configs: dict, length: int, n_featur
                                         F.avg("ok").alias("val_acc"))
 
 
+# Largest weight state (weights and Adam moments of every fit) broadcast per epoch.
+MAX_STATE_BYTES = 256 * 1024 * 1024
+
+
 def fit_classifiers(train: DataFrame, val: DataFrame, configs: dict[str, dict], n_features: int,
                     length: int = sequences.LENGTH, max_epochs: int = MAX_EPOCHS,
                     patience: int = PATIENCE, rows_per_shard: int = ROWS_PER_SHARD):
-    """Fit every configuration at once.
+    """Fit every configuration, as many at once as the broadcast bound allows.
 
     ``train`` and ``val`` hold (fit_id, key, x, label) windows; ``configs``
     maps fit_id to {kind, pos_weight, seed}. Returns (history rows as a list of
-    dicts, best weights per fit).
+    dicts, best weights per fit, best epoch per fit).
     """
+    sizes = {fid: 3 * 8 * sum(a.size for a in training.init_weights(c["kind"], n_features, 0).values())
+             for fid, c in configs.items()}
+    waves, cur, used = [], {}, 0
+    for fid in sorted(configs):
+        if cur and used + sizes[fid] > MAX_STATE_BYTES:
+            waves.append(cur)
+            cur, used = {}, 0
+        cur[fid] = configs[fid]
+        used += sizes[fid]
+    if cur:
+        waves.append(cur)
+    history, weights, best = [], {}, {}
+    for wave in waves:
+        ids = sorted(wave)
+        h, w, b = _fit_wave(train.where(F.col("fit_id").isin(ids)), val.where(F.col("fit_id").isin(ids)),
+                            wave, n_features, length, max_epochs, patience, rows_per_shard)
+        history += h
+        weights.update(w)
+        best.update(b)
+    return history, weights, best
+
+
+def _fit_wave(train: DataFrame, val: DataFrame, configs: dict[str, dict], n_features: int,
+              length: int, max_epochs: int, patience: int, rows_per_shard: int):
     spark = train.sparkSession
     sizes = {r["fit_id"]: r["n"] for r in
              train.groupBy("fit_id").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -144,15 +206,15 @@ def fit_classifiers(train: DataFrame, val: DataFrame, configs: dict[str, dict],
     waiting = {fid: 0 for fid in configs}
     active = set(k for k in configs if k in sizes)
     history = []
-    out_schema = ("fit_id string, rows long, loss_sum double, correct long, step long, "
-                  "w binary, m binary, v binary")
+    max_shards = max(shards.values()) if shards else 1
     for epoch in range(1, max_epochs + 1):
         if not active:
             break
         bc = spark.sparkContext.broadcast({k: state[k] for k in active})
         job = _shard_job(bc, configs, length, n_features, epoch)
-        parts = (tr.where(F.col("fit_id").isin(sorted(active))).groupBy("fit_id", "shard")
-                 .applyInPandas(job, out_schema).collect())
+        shard_parts = (tr.where(F.col("fit_id").isin(sorted(active))).groupBy("fit_id", "shard")
+                       .applyInPandas(job, PART_SCHEMA))
+        parts = tree_reduce(shard_parts, max_shards).collect()
         bc.unpersist()
         by_fit: dict[str, list] = {}
         for p in parts:
@@ -313,34 +375,94 @@ def classifier_grid(spark: SparkSession, folder: str, datasets=("valves", "netwo
     return _grid_metrics(spark, folder, fits, configs, weights_all, scenarios, out_dir)
 
 
+def _n_features(w: dict[str, np.ndarray]) -> int:
+    return int(w["conv1.weight"].shape[1] if "conv1.weight" in w else w["rnn.weight_ih_l0"].shape[1])
+
+
+def score_by_fit(windows: DataFrame, weights: dict[str, dict[str, np.ndarray]], configs: dict,
+                 carry: list[str], length: int = sequences.LENGTH) -> DataFrame:
+    """Score windows keyed by ``fit_id`` with each fit's weights (one broadcast
+    of all of them, checked against ``MAX_STATE_BYTES``)."""
+    nbytes = sum(a.nbytes for w in weights.values() for a in w.values())
+    if nbytes > MAX_STATE_BYTES:
+        raise ValueError(f"weights of {len(weights)} fits take {nbytes} bytes, above {MAX_STATE_BYTES}")
+    spark = windows.sparkSession
+    bc = spark.sparkContext.broadcast({k: _pack(w) for k, w in weights.items()})
+    kinds = {k: c["kind"] for k, c in configs.items()}
+    flat = windows.select("fit_id", *carry, F.flatten("x").alias("_x"), "label")
+    fields = {f.name: f.dataType.simpleString() for f in flat.schema.fields}
+    schema = ", ".join(["fit_id string"] + [f"`{c}` {fields[c]}" for c in carry]
+                       + ["y_true int", "y_prob double", "y_pred int"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ws = {k: _unpack(b) for k, b in bc.value.items()}
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            ids = np.asarray(b.column("fit_id").to_pylist())
+            offsets = b.column("_x").offsets.to_numpy()
+            values = b.column("_x").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            prob = np.zeros(b.num_rows)
+            for fid in np.unique(ids):
+                sel = np.nonzero(ids == fid)[0]
+                nf = _n_features(ws[fid])
+                x = np.stack([values[offsets[i]:offsets[i + 1]] for i in sel]).reshape(len(sel), length, nf)
+                prob[sel] = 1.0 / (1.0 + np.exp(-neural.KERNELS[kinds[fid]](x, ws[fid])))
+            y = b.column("label").to_numpy(zero_copy_only=False).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [b.column("fit_id")] + [b.column(c) for c in carry]
+                + [pa.array(y), pa.array(prob), pa.array((prob >= 0.5).astype(np.int32))],
+                names=["fit_id", *carry, "y_true", "y_prob", "y_pred"])
+
+    return flat.mapInArrow(run, schema)
+
+
 def _grid_metrics(spark, folder, fits, configs, weights_all, scenarios, out_dir) -> DataFrame:
-    """Score every fit's test windows under every scenario and tabulate."""
-    nrows, _ = network.prepared_timeline(spark, folder)
-    vrows, _ = valves.prepared_folds(spark, folder)
-    scored = []
-    for d, m, s, f, lo in fits:
-        fid = f"{d}|{m}|{s}|{f}|{lo}"
-        for scen in scenarios:
-            name = {"unseen": "drift"}.get(scen, scen)
-            if d == "network":
-                test = nrows.where(F.col("split") == "test")
-                x = perturb.scenario_expand(test, NETWORK_FEATURES, ["row_id"], [name], [s])
-                win = sequences.windows(x, ["district"], "spos", NETWORK_FEATURES, "anomaly")
-                keys = ["district", "start_pos"]
-            else:
-                test = vrows.where((F.col("split") == "test") & (F.col("fold") == f))
-                x = perturb.scenario_expand(test, VALVE_FEATURES, ["fold", "reading_id"], [name], [s])
-                win = sequences.windows(x, ["source_file"], "pos", VALVE_FEATURES, "anomaly")
-                keys = ["source_file", "start_pos"]
-            sc = neural.score_windows(win.select(*keys, "x", "label"), weights_all[fid], m, keys + ["label"])
-            run = f"{d}_{m}_{scen}_seed{s}_fold{'NA' if f is None else f}{'_wbce' if lo == 'bce_weighted' else ''}"
-            scored.append(sc.select(F.lit(run).alias("run_id"), F.lit(lo).alias("loss_type"),
-                                    F.lit(configs[fid]["pos_weight"]).alias("pos_weight"),
-                                    F.col("label").cast("int").alias("y_true"), "y_prob", "y_pred"))
-    allp = scored[0]
-    for p in scored[1:]:
-        allp = allp.unionByName(p)
-    allp = cut_lineage(allp)
+    """Score every fit's test windows under every scenario in one plan and tabulate.
+
+    Test rows are expanded once per (scenario, seed); windows join the fit
+    table on (dataset, fold, seed), so each window is scored by every fit that
+    shares its test data.
+    """
+    seeds = sorted({s for _, _, s, _, _ in fits})
+    names = perturb.canonical_scenarios(scenarios)
+    parts = []
+    datasets = {d for d, *_ in fits}
+    if "network" in datasets:
+        nrows, _ = network.prepared_timeline(spark, folder)
+        test = nrows.where(F.col("split") == "test").withColumn("fold", F.lit(None).cast("int"))
+        x = perturb.scenario_expand(test, NETWORK_FEATURES, ["row_id"], names, seeds)
+        win = sequences.windows(x, ["scenario", "seed", "fold", "district"], "spos", NETWORK_FEATURES,
+                                "anomaly")
+        parts.append(win.select(F.lit("network").alias("dataset"), "fold", "scenario", "seed", "x", "label"))
+    if "valves" in datasets:
+        vfolds = sorted({f for d, _, _, f, _ in fits if d == "valves"})
+        vrows, _ = valves.prepared_folds(spark, folder)
+        test = vrows.where((F.col("split") == "test") & F.col("fold").isin(vfolds))
+        x = perturb.scenario_expand(test, VALVE_FEATURES, ["fold", "reading_id"], names, seeds)
+        win = sequences.windows(x, ["scenario", "seed", "fold", "source_file"], "pos", VALVE_FEATURES,
+                                "anomaly")
+        parts.append(win.select(F.lit("valves").alias("dataset"), F.col("fold").cast("int"), "scenario",
+                                "seed", "x", "label"))
+    win = parts[0]
+    for p in parts[1:]:
+        win = win.unionByName(p)
+    fit_rows = spark.createDataFrame(
+        [(f"{d}|{m}|{s}|{f}|{lo}", d, s, f) for d, m, s, f, lo in fits],
+        "fit_id string, dataset string, seed int, fold int")
+    keyed = win.alias("w").join(F.broadcast(fit_rows.alias("c")),
+                                (F.col("w.dataset") == F.col("c.dataset")) & (F.col("w.seed") == F.col("c.seed"))
+                                & F.col("w.fold").eqNullSafe(F.col("c.fold")))
+    keyed = keyed.select("c.fit_id", "w.scenario", "w.x", "w.label")
+    scored = cut_lineage(score_by_fit(keyed, weights_all, configs, ["scenario"]))
+    meta = spark.createDataFrame(
+        [(f"{d}|{m}|{s}|{f}|{lo}", d, m, s, f, lo, float(configs[f"{d}|{m}|{s}|{f}|{lo}"]["pos_weight"]))
+         for d, m, s, f, lo in fits],
+        "fit_id string, dataset string, model string, seed int, fold int, loss_type string, pos_weight double")
+    scen_name = F.when(F.col("scenario") == "drift", F.lit("unseen")).otherwise(F.col("scenario"))
+    allp = scored.join(F.broadcast(meta), "fit_id").withColumn(
+        "run_id", build_run_id(F.col("dataset"), F.col("model"), scen_name, F.col("seed"), F.col("fold"),
+                               F.col("loss_type") == "bce_weighted"))
     cm = classification_metrics(allp, ["run_id", "loss_type", "pos_weight"], "y_true", "y_pred")
     out = (cm.join(roc_auc(allp, ["run_id"], "y_true", "y_prob"), "run_id", "left")
            .join(pr_auc(allp, ["run_id"], "y_true", "y_prob"), "run_id", "left")

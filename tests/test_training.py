@@ -58,3 +58,22 @@ def test_fit_learns_planted_signal(spark):
     assert min(h["val_loss"] for h in history) < history[0]["val_loss"] or history[0]["val_acc"] > 0.9
     assert max(h["val_acc"] for h in history) > 0.9
     assert set(weights["fit"]) == set(training.init_weights("gru", 2, 0))
+
+
+def test_tree_reduce_equals_direct_average(spark):
+    rng = np.random.default_rng(1)
+    rows = []
+    blobs = []
+    for shard in range(9):
+        n = int(rng.integers(1, 50))
+        w = {"a": rng.normal(size=(2, 3)) * n, "b": rng.normal(size=4) * n}
+        blobs.append((n, w))
+        b = classifiers._pack(w)
+        rows.append(("f", shard, n, float(n), n, shard, b, b, b))
+    parts = spark.createDataFrame(rows, classifiers.PART_SCHEMA)
+    reduced = [r.asDict() for r in classifiers.tree_reduce(parts, 9, fanout=2).collect()]
+    assert len(reduced) <= 2 and sum(r["rows"] for r in reduced) == sum(n for n, _ in blobs)
+    got = classifiers._average(reduced, "w")
+    total = sum(n for n, _ in blobs)
+    for k in ("a", "b"):
+        assert np.allclose(got[k], sum(w[k] for _, w in blobs) / total)

@@ -258,7 +258,14 @@ def prepared_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     return cut_lineage(rows), comp
 
 
-def valve_fold_preparation(spark: SparkSession, folder: str) -> DataFrame:
+def valve_fold_preparation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per (fold, reading): split and first-component value. With ``out_dir``
+    the scaled and pc1 tables are written partitioned by fold and split, with
+    a report of each fold's explained-variance ratio and leakage check."""
+    if out_dir:
+        sinks.write_parquet(fold_preparation_job(spark, folder, out_dir), f"{out_dir}/report")
+        back = spark.read.parquet(f"{out_dir}/pc1")
+        return back.select("fold", "split", "reading_id", "source_file", "pos", "pc1", "anomaly")
     rows, _ = prepared_folds(spark, folder)
     return rows.select("fold", "split", "reading_id", "source_file", "pos", "pc1", "anomaly")
 
@@ -267,7 +274,6 @@ def fold_preparation_job(spark: SparkSession, folder: str, out_dir: str) -> Data
     """Write scaled and pc1 tables partitioned by fold and split; return the
     per-fold explained-variance ratio and leakage check."""
     rows, comp = prepared_folds(spark, folder)
-    rows = cut_lineage(rows)
     sinks.write_parquet(rows.select("fold", "split", "reading_id", "source_file", "pos",
                                     *VALVE_FEATURES, "anomaly"), f"{out_dir}/scaled", ["fold", "split"])
     sinks.write_parquet(rows.select("fold", "split", "reading_id", "source_file", "pos", "pc1",

@@ -70,3 +70,14 @@ def test_cross_validation_writes(spark, data_root, tmp_path):
     res = valves.grouped_cross_validation(spark, f"{data_root}/sf0.001", out)
     folds = spark.read.option("header", True).csv(f"{out}/fold_results")
     assert folds.count() == res.where(F.col("fold").isNotNull()).count()
+
+
+def test_fold_preparation_writes(spark, data_root, tmp_path):
+    out = str(tmp_path / "folds")
+    back = valves.valve_fold_preparation(spark, f"{data_root}/sf0.001", out)
+    plain = valves.valve_fold_preparation(spark, f"{data_root}/sf0.001")
+    assert back.columns == plain.columns and back.count() == plain.count()
+    report = spark.read.parquet(f"{out}/report").collect()
+    assert sorted(r.fold for r in report) == [0, 1, 2, 3, 4]
+    assert all(r.shared_groups == 0 and 0 < r.explained_variance_ratio <= 1 for r in report)
+    assert sorted(os.path.basename(p) for p in glob.glob(f"{out}/scaled/fold=*")) == [f"fold={i}" for i in range(5)]

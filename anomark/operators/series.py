@@ -54,7 +54,10 @@ def series_position(df: DataFrame, series_cols: Sequence[str], order_cols: Seque
     width = (F.col("_hi") - F.col("_lo")) * F.lit(float(block_rows)) / F.col("_cnt")
     ext = ext.select(*series_cols, "_lo",
                      F.when(width > 0, width).otherwise(F.lit(1.0)).alias("_width"))
-    blk = F.floor((F.col("_span") - F.col("_lo")) / F.col("_width"))
+    # A null span sorts first, so its row joins the first block (a series with
+    # no span at all is one block); no row is dropped.
+    blk = F.coalesce(F.floor((F.coalesce(F.col("_span"), F.col("_lo")) - F.col("_lo"))
+                             / F.col("_width")), F.lit(0))
     x = x.join(ext, series_cols).withColumn("_blk", blk).drop("_lo", "_width")
     local = Window.partitionBy(*series_cols, "_blk").orderBy(*_cols(order_cols))
     x = x.withColumn("_local", F.row_number().over(local) - 1)

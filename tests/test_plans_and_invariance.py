@@ -54,3 +54,12 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b and len(a) > 0
+
+
+def test_positions_keep_rows_with_null_order_values(spark):
+    rows = [("a", None, 1), ("a", 5, 2), ("a", None, 3), ("a", 9, 4), ("b", None, 5)]
+    df = spark.createDataFrame(rows, "series string, t long, id long")
+    plain = {r.id: r.pos for r in series_position(df, ["series"], ["t", "id"], "pos").collect()}
+    blocked = {r.id: r.pos for r in series_position(df, ["series"], ["t", "id"], "pos",
+                                                    span=F.col("t"), block_rows=1).collect()}
+    assert plain == blocked == {1: 0, 3: 1, 2: 2, 4: 3, 5: 0}

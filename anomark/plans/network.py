@@ -165,7 +165,7 @@ def prepared_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     comp = cut_lineage(prepare.fit_fold_components(sums, None, NETWORK_FEATURES))
     rows = prepare.apply_fold_components(t, comp, NETWORK_FEATURES, [], "pc1")
     rows = rows.withColumn("spos", (F.col("pos") - _split_start(F.col("n"))).cast("long"))
-    return cut_lineage(rows), comp
+    return rows, comp
 
 
 def network_split_preparation(spark: SparkSession, folder: str,

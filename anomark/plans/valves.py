@@ -255,7 +255,7 @@ def prepared_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFra
     comp = cut_lineage(prepare.fit_fold_components(sums, "_own", VALVE_FEATURES, range(K)))
     x = folds.expand_folds(r, fmap, "source_file", K)
     rows = prepare.apply_fold_components(x, comp, VALVE_FEATURES, ["fold"], "pc1")
-    return cut_lineage(rows), comp
+    return rows, comp
 
 
 def valve_fold_preparation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -274,6 +274,7 @@ def fold_preparation_job(spark: SparkSession, folder: str, out_dir: str) -> Data
     """Write scaled and pc1 tables partitioned by fold and split; return the
     per-fold explained-variance ratio and leakage check."""
     rows, comp = prepared_folds(spark, folder)
+    rows = cut_lineage(rows)
     sinks.write_parquet(rows.select("fold", "split", "reading_id", "source_file", "pos",
                                     *VALVE_FEATURES, "anomaly"), f"{out_dir}/scaled", ["fold", "split"])
     sinks.write_parquet(rows.select("fold", "split", "reading_id", "source_file", "pos", "pc1",

@@ -58,8 +58,12 @@ def transition_density(states: DataFrame, edges: DataFrame, model_cols: Sequence
     model_cols = list(model_cols)
     s = states.groupBy(*model_cols).agg(F.count(F.lit(1)).alias("state_count"))
     e = edges.groupBy(*model_cols).agg(F.count(F.lit(1)).alias("edge_count"))
-    base = models if models is not None else s.select(*model_cols)
-    out = base.join(s, model_cols, "left").join(e, model_cols, "left")
+    if not model_cols:
+        # One global model: each count is a single row.
+        out = s.crossJoin(e)
+    else:
+        base = models if models is not None else s.select(*model_cols)
+        out = base.join(s, model_cols, "left").join(e, model_cols, "left")
     sc = F.coalesce(F.col("state_count"), F.lit(0)).cast("long")
     ec = F.coalesce(F.col("edge_count"), F.lit(0)).cast("long")
     return out.select(*model_cols, sc.alias("state_count"), ec.alias("edge_count"),

@@ -7,7 +7,8 @@ r = 1, 2, ... the unseen words and the states are joined on those deletion
 keys, candidates are measured with ``levenshtein`` and a word is settled as
 soon as its best candidate is within r. Only words with no state within the
 last small radius are compared against every state of their model. Candidate
-counts per word are bounded by the word length and alphabet, not by the data.
+counts per word are bounded by the word length and alphabet (at most a^w
+states per model), not by the data.
 """
 
 from __future__ import annotations
@@ -125,7 +126,9 @@ def nearest_states(unseen: DataFrame, states: DataFrame, model_cols: Sequence[st
         todo = todo.join(best.select(*model_cols, "unseen_pattern"),
                          model_cols + ["unseen_pattern"], "left_anti")
         found = best if found is None else found.unionByName(best)
-    # Words farther than the last radius from every state: all states of their model.
+    # Words farther than the last radius from every state are measured against
+    # every state of their model. Both sides are distinct words of one model,
+    # so this is at most a^w x a^w pairs whatever the data volume.
     rest = todo.join(pairs, model_cols) if model_cols else todo.crossJoin(pairs)
     last = _best_candidates(rest, model_cols)
     return last if found is None else found.unionByName(last)

@@ -585,7 +585,8 @@ def wilcoxon_pairwise(spark: SparkSession, folder: str) -> DataFrame:
 def significance_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Signed-rank tests on F1 of plain-loss runs for every dataset and scenario."""
     m = parsed_metrics(spark, folder).where(F.col("loss") == "plain")
-    m = m.withColumn("scenario", canonical_scenario(F.col("scenario")))
+    m = (m.withColumn("scenario", canonical_scenario(F.col("scenario")))
+         .withColumn("dataset", F.lower(F.trim(F.col("dataset")))))
     out = significance.wilcoxon_pairwise(m, ["dataset", "scenario"], ["seed", "fold"])
     if out_dir:
         sinks.write_csv(out, f"{out_dir}/wilcoxon_csv")

@@ -95,6 +95,122 @@ FROM network_readings
 """
 
 
+def _letter_sql(value: str, a: int = A) -> str:
+    """SQL letter of ``value``: one step past 'a' per breakpoint strictly below it."""
+    steps = " + ".join(f"CASE WHEN {b!r} < {value} THEN 1 ELSE 0 END" for b in breakpoints(a))
+    return f"chr(97 + {steps})"
+
+
+def _segment_sql(pos: str, n: str, w: int = W) -> str:
+    k = f"({n} // {w})"
+    q = f"({n} // {k})"
+    r = f"({n} % {k})"
+    return (f"CASE WHEN {pos} < {r} * ({q} + 1) THEN {pos} // ({q} + 1) "
+            f"ELSE {r} + ({pos} - {r} * ({q} + 1)) // {q} END")
+
+
+# Level series of each district: non-null level_t1 by row_id, with the train
+# cut at floor(0.6 N); train and test parts standardized with the train
+# statistics, segmented and lettered separately.
+_LEVEL_SQL = f"""
+lv AS (SELECT district, row_id, level_t1 AS v,
+              CASE WHEN att_flag = -999 THEN 0 ELSE att_flag END AS anomaly
+       FROM network_readings WHERE level_t1 IS NOT NULL AND NOT isnan(level_t1)),
+ps AS (SELECT *, row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos,
+              count(*) OVER (PARTITION BY district) AS n FROM lv),
+sp AS (SELECT *, CASE WHEN pos < floor(0.6::DOUBLE * n) THEN 'train' ELSE 'test' END AS split,
+              CAST(floor(0.6::DOUBLE * n) AS BIGINT) AS cut FROM ps),
+st AS (SELECT district, avg(v) AS m, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS s
+       FROM sp WHERE split = 'train' GROUP BY district),
+pt AS (SELECT sp.district, split, (v - m) / s AS z,
+              CASE WHEN split = 'train' THEN pos ELSE pos - cut END AS spos,
+              count(*) OVER (PARTITION BY sp.district, split) AS sn
+       FROM sp JOIN st ON st.district = sp.district),
+sg AS (SELECT district, split, {_segment_sql('spos', 'sn')} AS segment, avg(z) AS value
+       FROM pt WHERE sn // {W} >= 1 GROUP BY ALL),
+sy AS (SELECT *, {_letter_sql('value')} AS symbol FROM sg),
+wd AS (SELECT district, split, segment AS step,
+              array_to_string(list(symbol) OVER (PARTITION BY district, split ORDER BY segment
+                                                 ROWS BETWEEN CURRENT ROW AND {W - 1} FOLLOWING), '') AS pattern,
+              count(*) OVER (PARTITION BY district, split ORDER BY segment
+                             ROWS BETWEEN CURRENT ROW AND {W - 1} FOLLOWING) AS c
+       FROM sy),
+words AS (SELECT district, split, step, pattern FROM wd WHERE c = {W}),
+pairs AS (SELECT district, pattern AS src,
+                 lead(pattern) OVER (PARTITION BY district, split ORDER BY step) AS dst
+          FROM words WHERE split = 'train'),
+edges AS (SELECT src, dst, count(*) AS n FROM pairs WHERE dst IS NOT NULL GROUP BY src, dst),
+probs AS (SELECT src, dst, n, n::DOUBLE / sum(n) OVER (PARTITION BY src) AS probability FROM edges)"""
+
+PAA_SQL = f"""
+WITH lv AS (SELECT district, row_id, level_t1 AS v FROM network_readings
+            WHERE level_t1 IS NOT NULL AND NOT isnan(level_t1)),
+ps AS (SELECT *, row_number() OVER (PARTITION BY district ORDER BY row_id) - 1 AS pos,
+              count(*) OVER (PARTITION BY district) AS n FROM lv)
+SELECT district, {_segment_sql('pos', 'n')} AS segment, count(*) AS rows, min(pos) AS first_pos,
+       max(pos) AS last_pos, avg(v) AS value
+FROM ps WHERE n // {W} >= 1 GROUP BY ALL
+"""
+
+SAX_SQL = f"""
+WITH lv AS (SELECT district, row_id, level_t1 AS v FROM network_readings
+            WHERE level_t1 IS NOT NULL AND NOT isnan(level_t1)),
+st AS (SELECT district, avg(v) AS m, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS s
+       FROM lv GROUP BY district),
+ps AS (SELECT lv.district, (v - m) / s AS z,
+              row_number() OVER (PARTITION BY lv.district ORDER BY row_id) - 1 AS pos,
+              count(*) OVER (PARTITION BY lv.district) AS n
+       FROM lv JOIN st ON st.district = lv.district),
+sg AS (SELECT district, {_segment_sql('pos', 'n')} AS segment, avg(z) AS value
+       FROM ps WHERE n // {W} >= 1 GROUP BY ALL)
+SELECT district, segment, value, {_letter_sql('value')} AS symbol FROM sg
+"""
+
+STATE_VOCABULARY_SQL = f"""
+WITH {_LEVEL_SQL}
+SELECT pattern AS state, count(*) AS occurrences FROM words WHERE split = 'train' GROUP BY pattern
+"""
+
+TRANSITION_COUNTS_SQL = f"""
+WITH {_LEVEL_SQL}
+SELECT src, dst, n FROM edges
+"""
+
+TRANSITION_PROBABILITIES_SQL = f"""
+WITH {_LEVEL_SQL}
+SELECT src, dst, n, probability FROM probs
+"""
+
+STRONG_TRANSITIONS_SQL = f"""
+WITH {_LEVEL_SQL}
+SELECT src, dst, round(probability, 2) AS weight FROM probs WHERE probability >= 0.3
+"""
+
+TRANSITION_MATRIX_SQL = f"""
+WITH {_LEVEL_SQL},
+cur AS (SELECT DISTINCT src AS current_state FROM probs),
+nxt AS (SELECT DISTINCT dst AS next_state FROM probs)
+SELECT current_state, next_state, coalesce(p.probability, 0.0) AS probability
+FROM cur CROSS JOIN nxt LEFT JOIN probs p ON p.src = current_state AND p.dst = next_state
+"""
+
+PATH_PROBABILITY_SQL = f"""
+WITH {_LEVEL_SQL},
+tp AS (SELECT district, pattern AS src,
+              lead(pattern) OVER (PARTITION BY district ORDER BY step) AS dst
+       FROM words WHERE split = 'test'),
+sc AS (SELECT tp.district, coalesce(p.probability, 0.0) AS p
+       FROM tp LEFT JOIN probs p ON p.src = tp.src AND p.dst = tp.dst WHERE tp.dst IS NOT NULL),
+agg AS (SELECT district, product(p) AS prob, sum(ln(p)) FILTER (WHERE p > 0) AS lp,
+               count(*) FILTER (WHERE p = 0) AS zeros FROM sc GROUP BY district),
+cnt AS (SELECT district, count(*) AS words FROM words WHERE split = 'test' GROUP BY district)
+SELECT cnt.district, cnt.words, coalesce(agg.prob, 1.0) AS probability,
+       CASE WHEN agg.district IS NULL THEN 0.0 WHEN agg.zeros > 0 OR agg.prob = 0 THEN NULL
+            ELSE agg.lp END AS log_probability
+FROM cnt LEFT JOIN agg ON agg.district = cnt.district
+"""
+
+
 def network(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "network_readings")
 

@@ -12,6 +12,14 @@ CASES = [
     (network.chronological_split_query, network.CHRONOLOGICAL_SPLIT_SQL, ["network_readings"]),
     (network.split_summary, network.SPLIT_SUMMARY_SQL, ["network_readings"]),
     (network.standard_scale, network.STANDARD_SCALE_SQL, ["network_readings"]),
+    (network.paa, network.PAA_SQL, ["network_readings"]),
+    (network.sax, network.SAX_SQL, ["network_readings"]),
+    (network.state_vocabulary, network.STATE_VOCABULARY_SQL, ["network_readings"]),
+    (network.transition_counts, network.TRANSITION_COUNTS_SQL, ["network_readings"]),
+    (network.transition_probabilities, network.TRANSITION_PROBABILITIES_SQL, ["network_readings"]),
+    (network.strong_transitions, network.STRONG_TRANSITIONS_SQL, ["network_readings"]),
+    (network.transition_matrix, network.TRANSITION_MATRIX_SQL, ["network_readings"]),
+    (network.path_probability, network.PATH_PROBABILITY_SQL, ["network_readings"]),
     (network.affine_drift, network.AFFINE_DRIFT_SQL, ["network_readings"]),
     (network.network_timeline_ingest, network.NETWORK_TIMELINE_INGEST_SQL, ["network_readings"]),
     (valves.null_profile, valves.NULL_PROFILE_SQL, ["valve_readings"]),

@@ -211,6 +211,57 @@ FROM cnt LEFT JOIN agg ON agg.district = cnt.district
 """
 
 
+_MAPPED_SQL = _LEVEL_SQL + """,
+states AS (SELECT DISTINCT pattern AS state FROM words WHERE split = 'train'),
+tw AS (SELECT DISTINCT pattern FROM words WHERE split = 'test'),
+near AS (SELECT pattern, arg_min(state, (levenshtein(pattern, state), state)) AS mapped,
+                CAST(min(levenshtein(pattern, state)) AS INTEGER) AS distance
+         FROM tw CROSS JOIN states WHERE pattern NOT IN (SELECT state FROM states) GROUP BY pattern),
+mp AS (SELECT tw.pattern, coalesce(near.mapped, tw.pattern) AS mapped, near.distance,
+              near.pattern IS NULL AS known
+       FROM tw LEFT JOIN near ON near.pattern = tw.pattern),
+tri AS (SELECT district, step, pattern,
+               lag(pattern) OVER (PARTITION BY district ORDER BY step) AS prev,
+               lead(pattern) OVER (PARTITION BY district ORDER BY step) AS nxt
+        FROM words WHERE split = 'test'),
+dec AS (SELECT tri.district, tri.step, tri.prev, tri.pattern, a.mapped AS mapped_prev,
+               b.mapped AS mapped_current, c.mapped AS mapped_next,
+               NOT (a.known AND b.known AND c.known) AS any_unseen, b.known AS cur_known, b.distance,
+               coalesce(e1.probability, 0.0) AS p1, coalesce(e2.probability, 0.0) AS p2
+        FROM tri JOIN mp a ON a.pattern = tri.prev JOIN mp b ON b.pattern = tri.pattern
+        JOIN mp c ON c.pattern = tri.nxt
+        LEFT JOIN probs e1 ON e1.src = a.mapped AND e1.dst = b.mapped
+        LEFT JOIN probs e2 ON e2.src = b.mapped AND e2.dst = c.mapped
+        WHERE tri.prev IS NOT NULL AND tri.nxt IS NOT NULL)"""
+
+NEAREST_STATE_JOIN_SQL = f"""
+WITH {_MAPPED_SQL}
+SELECT n.pattern AS unseen_pattern, n.mapped AS mapped_pattern, n.distance,
+       (SELECT count(*) FROM words w WHERE w.split = 'test' AND w.pattern = n.pattern) AS occurrences
+FROM near n
+"""
+
+PATH_ANOMALY_SCORE_SQL = f"""
+WITH {_MAPPED_SQL}
+SELECT district, step, p1 * p2 AS probability, 1.0 - p1 * p2 AS score,
+       CAST(p1 * p2 < 0.1 AS INTEGER) AS decision
+FROM dec
+"""
+
+DECISION_EXPLANATIONS_SQL = f"""
+WITH {_MAPPED_SQL}
+SELECT district, step AS time_step, prev AS state, pattern, mapped_prev, mapped_current, mapped_next,
+       CASE WHEN any_unseen THEN 'unseen' ELSE 'known' END AS status,
+       CASE WHEN any_unseen THEN mapped_current END AS mapped_to,
+       CASE WHEN NOT cur_known THEN distance END AS levenshtein_distance,
+       mapped_prev || ' -> ' || mapped_current AS transition_prev_cur, p1 AS prob_prev_cur,
+       mapped_current || ' -> ' || mapped_next AS transition_cur_next, p2 AS prob_cur_next,
+       p1 * p2 AS probability, p1 * p2 AS confidence_score,
+       CASE WHEN p1 * p2 < 0.1 THEN 'ANOMALY' ELSE 'NORMAL' END AS decision
+FROM dec
+"""
+
+
 def network(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "network_readings")
 

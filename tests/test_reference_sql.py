@@ -20,6 +20,9 @@ CASES = [
     (network.strong_transitions, network.STRONG_TRANSITIONS_SQL, ["network_readings"]),
     (network.transition_matrix, network.TRANSITION_MATRIX_SQL, ["network_readings"]),
     (network.path_probability, network.PATH_PROBABILITY_SQL, ["network_readings"]),
+    (network.nearest_state_join, network.NEAREST_STATE_JOIN_SQL, ["network_readings"]),
+    (network.path_anomaly_score, network.PATH_ANOMALY_SCORE_SQL, ["network_readings"]),
+    (network.decision_explanations, network.DECISION_EXPLANATIONS_SQL, ["network_readings"]),
     (network.affine_drift, network.AFFINE_DRIFT_SQL, ["network_readings"]),
     (network.network_timeline_ingest, network.NETWORK_TIMELINE_INGEST_SQL, ["network_readings"]),
     (valves.null_profile, valves.NULL_PROFILE_SQL, ["valve_readings"]),

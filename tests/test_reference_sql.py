@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from anomark.plans import network, reports, runs, valves
+from anomark.plans import events, network, reports, runs, valves
 from conftest import duck, same_rows
 
 CASES = [
@@ -23,6 +23,7 @@ CASES = [
     (network.nearest_state_join, network.NEAREST_STATE_JOIN_SQL, ["network_readings"]),
     (network.path_anomaly_score, network.PATH_ANOMALY_SCORE_SQL, ["network_readings"]),
     (network.decision_explanations, network.DECISION_EXPLANATIONS_SQL, ["network_readings"]),
+    (events.event_series_anomalies, events.EVENT_SERIES_ANOMALIES_SQL, ["events"]),
     (network.affine_drift, network.AFFINE_DRIFT_SQL, ["network_readings"]),
     (network.network_timeline_ingest, network.NETWORK_TIMELINE_INGEST_SQL, ["network_readings"]),
     (valves.null_profile, valves.NULL_PROFILE_SQL, ["valve_readings"]),

@@ -262,6 +262,54 @@ FROM dec
 """
 
 
+SLIDING_PATTERNS_SQL = f"""
+WITH lv AS (SELECT district, row_id, level_t1 AS v FROM network_readings
+            WHERE level_t1 IS NOT NULL AND NOT isnan(level_t1)),
+st AS (SELECT district, avg(v) AS m, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS s
+       FROM lv GROUP BY district),
+ps AS (SELECT lv.district, (v - m) / s AS z,
+              row_number() OVER (PARTITION BY lv.district ORDER BY row_id) - 1 AS pos,
+              count(*) OVER (PARTITION BY lv.district) AS n
+       FROM lv JOIN st ON st.district = lv.district),
+sg AS (SELECT district, {_segment_sql('pos', 'n')} AS segment, avg(z) AS value, min(pos) AS f,
+              max(pos) AS l
+       FROM ps WHERE n // {W} >= 1 GROUP BY ALL),
+sy AS (SELECT *, {_letter_sql('value')} AS symbol FROM sg),
+wd AS (SELECT district, segment AS step, array_to_string(list(symbol) OVER fr, '') AS pattern,
+              f AS first_pos, max(l) OVER fr AS last_pos, count(*) OVER fr AS c
+       FROM sy WINDOW fr AS (PARTITION BY district ORDER BY segment
+                             ROWS BETWEEN CURRENT ROW AND {W - 1} FOLLOWING))
+SELECT district, step, pattern, first_pos, last_pos FROM wd WHERE c = {W}
+"""
+
+LABEL_ALIGNMENT_SQL = f"""
+WITH {_MAPPED_SQL},
+rows_t AS (SELECT sp.district, sp.pos - sp.cut AS spos, sp.anomaly FROM sp WHERE split = 'test'),
+segs AS (SELECT district, {_segment_sql('spos', 'sn')} AS segment, min(spos) AS f, max(spos) AS l
+         FROM (SELECT *, count(*) OVER (PARTITION BY district) AS sn FROM rows_t)
+         WHERE sn // {W} >= 1 GROUP BY ALL),
+span AS (SELECT district, segment AS step, f,
+                max(l) OVER (PARTITION BY district ORDER BY segment
+                             ROWS BETWEEN CURRENT ROW AND {W - 1} FOLLOWING) AS l
+         FROM segs)
+SELECT dec.district, dec.step,
+       (SELECT CAST(max(anomaly) AS INTEGER) FROM rows_t r
+        WHERE r.district = dec.district AND r.spos BETWEEN span.f AND span.l) AS span_label,
+       (SELECT CAST(any_value(anomaly) AS INTEGER) FROM rows_t r
+        WHERE r.district = dec.district AND r.spos = dec.step) AS positional_label
+FROM dec JOIN span ON span.district = dec.district AND span.step = dec.step
+"""
+
+EXPLANATION_JSON_EXPORT_SQL = f"""
+WITH e AS ({DECISION_EXPLANATIONS_SQL})
+SELECT district, time_step, state, pattern, status, mapped_to, levenshtein_distance AS nearest_distance,
+       [{{'transition': transition_prev_cur, 'probability': round(prob_prev_cur, 6)}},
+        {{'transition': transition_cur_next, 'probability': round(prob_cur_next, 6)}}] AS transitions,
+       round(probability, 6) AS probability, round(confidence_score, 6) AS confidence_score, decision
+FROM e
+"""
+
+
 def network(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "network_readings")
 

@@ -52,8 +52,19 @@ def _norm(v):
     return v
 
 
+def _plain(v):
+    """Nested Spark rows and lists as plain dicts and lists, for comparison."""
+    if hasattr(v, "asDict"):
+        return {k: _plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, list):
+        return [_plain(x) for x in v]
+    return v
+
+
 def same_rows(spark_rows, duck_rows, cols, tol=1e-9):
     """Compare two row sets as multisets after ordering by all columns."""
+    spark_rows = [{c: _plain(r[c]) for c in cols} for r in spark_rows]
+
     def key(r):
         return tuple((x is None, str(_norm(x))) for x in r)
     a = sorted([tuple(r[c] for c in cols) for r in spark_rows], key=key)

@@ -23,6 +23,9 @@ CASES = [
     (network.nearest_state_join, network.NEAREST_STATE_JOIN_SQL, ["network_readings"]),
     (network.path_anomaly_score, network.PATH_ANOMALY_SCORE_SQL, ["network_readings"]),
     (network.decision_explanations, network.DECISION_EXPLANATIONS_SQL, ["network_readings"]),
+    (network.sliding_patterns, network.SLIDING_PATTERNS_SQL, ["network_readings"]),
+    (network.label_alignment, network.LABEL_ALIGNMENT_SQL, ["network_readings"]),
+    (network.explanation_json_export, network.EXPLANATION_JSON_EXPORT_SQL, ["network_readings"]),
     (events.event_series_anomalies, events.EVENT_SERIES_ANOMALIES_SQL, ["events"]),
     (network.affine_drift, network.AFFINE_DRIFT_SQL, ["network_readings"]),
     (network.network_timeline_ingest, network.NETWORK_TIMELINE_INGEST_SQL, ["network_readings"]),

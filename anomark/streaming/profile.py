@@ -8,6 +8,10 @@ to ``<out>/updates/batch_id=<n>`` by overwriting that folder, so a replayed
 batch rewrites the same files; the current profile is the row of each
 recording with the greatest batch id. Progress lives in the checkpoint
 folder, so a stopped query resumes without loss or double counting.
+
+The id state grows with the distinct readings; on a cluster, run the query
+with the RocksDB state store provider so that state lives on executor disk,
+spread over ``spark.sql.shuffle.partitions`` partitions.
 """
 
 from __future__ import annotations

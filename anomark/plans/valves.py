@@ -140,9 +140,14 @@ def numeric_coerce(spark: SparkSession, folder: str) -> DataFrame:
                       plain_decimal(F.col("voltage")).alias("voltage"))
 
 
-def mean_impute(spark: SparkSession, folder: str) -> DataFrame:
-    r = typed_valve_readings(raw_readings(spark, folder)).select("reading_id", *VALVE_DOUBLES)
-    means = prepare.fit_means(r, [], VALVE_DOUBLES)
+def mean_impute(spark: SparkSession, folder: str, fit_on=None) -> DataFrame:
+    """Missing features filled with their mean over the fitting rows: every
+    distinct reading by default, or those matching the ``fit_on`` condition
+    (for example the training recordings of a split)."""
+    typed = typed_valve_readings(raw_readings(spark, folder))
+    r = typed.select("reading_id", *VALVE_DOUBLES)
+    fit_rows = r if fit_on is None else typed.where(fit_on).select("reading_id", *VALVE_DOUBLES)
+    means = prepare.fit_means(fit_rows, [], VALVE_DOUBLES)
     return prepare.impute(r, means, [], VALVE_DOUBLES).select("reading_id", *VALVE_DOUBLES)
 
 

@@ -152,3 +152,15 @@ def test_unseen_patterns_counts(spark, data_root):
             assert r.unseen_ratio == pytest.approx(len(unseen) / len(test))
             n += 1
     assert n == len(got)
+
+
+def test_mean_impute_fit_on(spark, data_root):
+    from pyspark.sql import functions as F
+    folder = f"{data_root}/odd"
+    df = readings(folder)
+    cond = df["source_group"] == "valve1"
+    got = valves.mean_impute(spark, folder, F.col("source_group") == "valve1").toPandas().set_index("reading_id")
+    for c in ["vib_x", "pressure"]:
+        m = df.loc[cond, c].mean()
+        missing = df.loc[df[c].isna(), "reading_id"]
+        assert np.allclose(got.loc[missing, c].to_numpy(), m)

@@ -164,3 +164,30 @@ def test_mean_impute_fit_on(spark, data_root):
         m = df.loc[cond, c].mean()
         missing = df.loc[df[c].isna(), "reading_id"]
         assert np.allclose(got.loc[missing, c].to_numpy(), m)
+
+
+def test_cross_validated_grid_pairs(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    want = prepared(readings(folder))
+    got = {(r.fold, r.window_size, r.alphabet_size): r
+           for r in valves.cross_validated_grid(spark, folder).collect()}
+    assert len(got) == 5 * 16 + 16
+    for w, a in [(5, 4), (3, 6)]:
+        f1s = []
+        for f, x in want.items():
+            seqs = {}
+            for (split, rec), g in x.groupby(["split", "source_file"]):
+                g = g.sort_values("pos")
+                seqs[(split, rec)] = brute.encode(g["pc1"].to_numpy(), w, a, g["anomaly"].to_numpy())
+            states, edges = brute.fit([[t[1] for t in ws] for (s, _), ws in seqs.items() if s == "train"])
+            y, p = [], []
+            for (s, _), ws in seqs.items():
+                if s == "test":
+                    for d in brute.decide([t[1] for t in ws], states, edges):
+                        y.append(int(ws[d["step"]][4]))
+                        p.append(d["decision"])
+            r = got[(f, w, a)]
+            assert r.state_count == len(states)
+            assert r.f1_score == pytest.approx(brute.rates(y, p)["f1"], abs=1e-12)
+            f1s.append(brute.rates(y, p)["f1"])
+        assert got[(None, w, a)].f1_score == pytest.approx(np.mean(f1s))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -147,3 +148,35 @@ def test_pattern_mutation_laws(spark, sf001):
     rob = {r.seed: r for r in evaluation.unseen_robustness(spark, sf001).collect()}
     counts = got.groupby("seed")["mutated"].sum().to_dict()
     assert {s: r.mutated for s, r in rob.items()} == counts
+
+
+def draw(seed: int, key: int) -> float:
+    """The library's normal draw: Box-Muller on two 52-bit slices of MD5("seed|key")."""
+    d = hashlib.md5(f"{seed}|{key}".encode()).hexdigest()
+    u1 = (int(d[0:13], 16) + 0.5) / 2 ** 52
+    u2 = (int(d[13:26], 16) + 0.5) / 2 ** 52
+    return math.sqrt(-2.0 * math.log(u1)) * math.cos(2.0 * math.pi * u2)
+
+
+def test_noise_robustness_exact(spark, sf001):
+    df, _ = prepared(sf001)
+    clean = pc1_words(df, 4, 3)
+    states, edges = brute.fit([[x[1] for x in ws] for (d, s), ws in clean.items() if s == "train"])
+    got = {r.seed: r for r in evaluation.noise_robustness(spark, sf001).collect()}
+    f1s = []
+    for seed in (42, 123, 2026, 7, 999):
+        y, p, unseen = [], [], 0
+        for d, g in df[df["split"] == "test"].groupby("district"):
+            noisy = g["pc1"].to_numpy() + 0.05 * np.array([draw(seed, int(r)) for r in g["row_id"]])
+            ws = brute.encode(noisy, 4, 3, g["anomaly"].to_numpy())
+            unseen += sum(1 for x in ws if x[1] not in states)
+            for dec in brute.decide([x[1] for x in ws], states, edges):
+                y.append(int(ws[dec["step"]][4]))
+                p.append(dec["decision"])
+        r = got[seed]
+        want = brute.rates(y, p)
+        assert r.unseen_count == unseen
+        for k, v in want.items():
+            assert getattr(r, k) == pytest.approx(v, abs=1e-12)
+        f1s.append(want["f1"])
+    assert got[None].std_f1 == pytest.approx(np.std(f1s, ddof=1), abs=1e-12)

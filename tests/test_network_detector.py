@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 import numpy as np
@@ -9,7 +10,7 @@ import pandas as pd
 import pytest
 
 import brute
-from anomark.plans import network
+from anomark.plans import evaluation, network
 
 W, A = 4, 3
 
@@ -157,3 +158,47 @@ def test_transition_density_grid(spark, data_root):
             r = got[(w, a)]
             assert r.state_count == len(states) and r.edge_count == len(edges)
             assert r.transition_density == pytest.approx(len(edges) / len(states) ** 2 if states else 0.0)
+
+
+def uniform(*parts) -> float:
+    d = hashlib.md5("|".join(str(p) for p in parts).encode()).hexdigest()
+    return (int(d[0:13], 16) + 0.5) / 2 ** 52
+
+
+def test_mutation_and_unseen_robustness_exact(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    words = district_words(folder)
+    states, edges = brute.fit([[x[1] for x in tr] for tr, _, _ in words.values()])
+    known = {}
+    for st in states:
+        known.setdefault(st[:-1], set()).add(st[-1])
+    test = [(d, x) for d, (_, te, _) in sorted(words.items()) for x in te]
+    k = math.floor(len(test) * 0.10)
+    got_m = {(r.seed, r.district, r.step): r for r in evaluation.pattern_mutation(spark, folder).collect()}
+    got_r = {r.seed: r for r in evaluation.unseen_robustness(spark, folder).collect()}
+    for seed in (42, 123, 2026, 7, 999):
+        order = sorted(test, key=lambda t: (uniform(seed, t[0], t[1][0]), t[0], t[1][0]))
+        chosen = {(d, x[0]) for d, x in order[:k]}
+        seqs = {}
+        for d, x in test:
+            word = x[1]
+            if (d, x[0]) in chosen:
+                orig = ord(word[-1]) - 97
+                draws = [chr(97 + (orig + 1 + math.floor(uniform(seed, d, x[0], t) * 2)) % 3)
+                         for t in range(1, 21)]
+                fresh = [c for c in draws if c not in known.get(word[:-1], set())]
+                word = word[:-1] + (fresh[0] if fresh else draws[-1])
+            r = got_m[(seed, d, x[0])]
+            assert (r.pattern, r.mutated) == (word, (d, x[0]) in chosen)
+            seqs.setdefault(d, []).append((x, word))
+        y, p, unseen = [], [], 0
+        for d, items in seqs.items():
+            ws = [wd for _, wd in items]
+            unseen += sum(1 for wd in ws if wd not in states)
+            for dec in brute.decide(ws, states, edges):
+                y.append(int(items[dec["step"]][0][4]))
+                p.append(dec["decision"])
+        r = got_r[seed]
+        assert (r.mutated, r.unseen_count) == (k, unseen)
+        for key, v in brute.rates(y, p).items():
+            assert getattr(r, key) == pytest.approx(v, abs=1e-12)

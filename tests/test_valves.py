@@ -191,3 +191,39 @@ def test_cross_validated_grid_pairs(spark, data_root):
             assert r.f1_score == pytest.approx(brute.rates(y, p)["f1"], abs=1e-12)
             f1s.append(brute.rates(y, p)["f1"])
         assert got[(None, w, a)].f1_score == pytest.approx(np.mean(f1s))
+
+
+def test_validation_tail_split(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    df = readings(folder)
+    folds = folds_of(df)
+    got = valves.validation_tail_split(spark, folder).toPandas()
+    for f in range(5):
+        own = df["source_file"].map(folds) == f
+        rest = df[~own].sort_values(["source_file", "recorded_at", "reading_id"])
+        n = len(rest)
+        v = max(1, int(0.2 * n)) if n > 1 else 0
+        want = {rid: "train" for rid in rest["reading_id"].iloc[:n - v]}
+        want.update({rid: "val" for rid in rest["reading_id"].iloc[n - v:]})
+        want.update({rid: "test" for rid in df.loc[own, "reading_id"]})
+        g = got[got["fold"] == f]
+        assert dict(zip(g["reading_id"], g["split"])) == want
+
+
+def test_approximate_sketches_within_bounds(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    df = readings(folder)
+    q = valves.approx_feature_quantiles(spark, folder).toPandas()
+    for _, r in q.iterrows():
+        vals = np.sort(df.loc[df["source_file"] == r["source_file"], r["feature"]].dropna().to_numpy())
+        assert r["n"] == len(vals)
+        if len(vals) == 0:
+            assert pd.isna(r["p50"]) and pd.isna(r["p95"])
+            continue
+        for col, frac in (("p50", 0.5), ("p95", 0.95)):
+            lo = np.searchsorted(vals, r[col], side="left")
+            hi = np.searchsorted(vals, r[col], side="right")
+            target = frac * len(vals)
+            assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
+    d = valves.approx_distinct_words(spark, folder).toPandas()
+    assert (d["distinct_words"] <= d["words"]).all()

@@ -7,11 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomark.llm import byte_bpe, exact_dedup, language, mixing, simhash
+from anomark.llm import byte_bpe, exact_dedup, language, licenses, masked_lm, mixing, personal_data, quality, simhash, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
@@ -28,6 +32,29 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
             .select("doc_id", "size", "source_size", "target", "taken", "copies"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the words of every document fit their neighbours."""
+    docs = documents(spark, folder)
+    return (docs.select("doc_id", masked_lm.score("text", masked_lm.fit(docs)).alias("s"))
+            .select("doc_id", "s.n_words", "s.log_probability",
+                    (F.col("s.log_probability") / F.greatest("s.n_words", F.lit(1))).alias("per_word")))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in every document, with coverage and span."""
+    return licenses.scan(documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document: those of the strict patterns, and all."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.fit(docs))
+    counts = [F.expr(f"CAST(size(filter(base, s -> s.kind = {n})) AS LONG)").alias(f"n_{kind}")
+              for n, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.written("base"), 256).alias("base_sha256"),
+                        personal_data.written("spans").alias("spans"))
+
+
 def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Token count, digest of the token ids and digest of the decoded bytes of every document."""
     vocabulary = byte_bpe.Vocabulary.load(rank_file).on_executors(docs.sparkSession)
@@ -48,11 +75,26 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw no label of a fifth of them."""
+    docs, held_out = documents(spark, folder), key_remainder(5) == 0
+    model = toxicity.fit(docs.where(~held_out), labels(spark, folder).where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), toxicity.score("text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays for every document's text."""
     return exact_dedup.exact_duplicates(documents(spark, folder))
 
 
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is worth keeping."""
+    docs = documents(spark, folder)
+    return quality.judge(docs, quality.fit(docs, labels(spark, folder))).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
+
+
 def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model that never saw a quarter of them."""
     docs = documents(spark, folder)

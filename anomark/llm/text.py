@@ -36,6 +36,19 @@ def _parts(column: pa.Array) -> tuple[np.ndarray, pa.Buffer | None]:
     return np.frombuffer(places, np.int64)[column.offset:column.offset + len(column) + 1], data
 
 
+def fenced(text: Column | str) -> Column:
+    """The text as it is, after one space and before eight."""
+    return F.concat(F.lit(" "), whole(text), F.lit(" " * PAD))
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hashes of words by their first and last eight bytes and their size."""
+    eight, masks = words8(data), np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
+    first = eight[at] & masks[np.minimum(sizes, 8)]
+    last = eight[np.maximum(at + sizes - 8, at)] & masks[np.minimum(sizes, 8)]
+    return ((first * MIX) ^ (last + sizes.astype(np.uint64))) * MIX
+
+
 def buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, padded by eight, and its n + 1 row offsets."""
     at, data = _parts(column)

@@ -36,6 +36,8 @@ WIDE = {
     "card": r"(?<![0-9A-Za-z])[0-9](?:[\x20.-]?+[0-9]){11,}+",
     "phone": r"(?<![0-9A-Za-z+])(?:\+|00)?\(?[0-9][\x20()./0-9-]{5,}[0-9](?![A-Za-z])",
 }
+# A text without this sign has no match: looking for it is cheaper than the pattern.
+SIGNS = {"email": "@", "phone": "+"}
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT = 16
 HINTS = r"(?i)(?:tel|phone|call|fax|mobil|card|visa|master|mail|contact)"
@@ -87,7 +89,10 @@ def _spans(text: Column, patterns: dict[str, str], keep) -> Column:
     """Matches of all kinds with their place in ``KINDS``, in the order of start and kind."""
     def of_kind(kind: str, pattern: str) -> Column:
         place = F.lit(KINDS.index(kind)).alias("kind")
-        return F.transform(F.filter(located(text, pattern), lambda s: keep(kind, s["value"])),
+        spans = located(text, pattern)
+        if patterns is STRICT and kind in SIGNS:
+            spans = F.when(text.contains(SIGNS[kind]), spans).otherwise(F.array().cast(SPAN))
+        return F.transform(F.filter(spans, lambda s: keep(kind, s["value"])),
                            lambda s: F.struct(s["start"].alias("start"), place, s["end"].alias("end"), s["value"].alias("value")))
 
     parts = [of_kind(kind, pattern) for kind, pattern in patterns.items()]

@@ -116,7 +116,9 @@ def _described(text: Column, span: Column, base: Column) -> Column:
         "open": before.rlike(r"(?:^|[\s,;:(])$").cast("int"), "closed": (after.rlike(r"[\s,;:.)]") | (after == "")).cast("int"),
     }
     sure = F.exists(base, lambda b: (b["kind"] == span["kind"]) & _overlaps(span, b))
-    return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"), sure.alias("sure"),
+    taken = F.exists(base, lambda b: _overlaps(span, b))
+    return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
+                    sure.alias("sure"), taken.alias("taken"),
                     F.struct(*[numbers[f].cast("double").alias(f) for f in FEATURES]).alias("x"))
 
 
@@ -125,7 +127,10 @@ def proposals(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = tx.whole(text)
     found = docs.withColumn("_base", _spans(whole, STRICT, confirmed)).withColumn(
         "_found", _spans(whole, WIDE, lambda kind, value: F.length(digits(value)) <= 19))
-    return found.withColumn("_wide", F.transform("_found", lambda s: _described(whole, s, F.col("_base")))).drop("_found")
+    # Each proposal gets the strict matches as an argument: a column named inside the
+    # function may be replaced by its definition and worked out again for every element.
+    described = F.zip_with("_found", F.array_repeat("_base", F.size("_found")), lambda s, base: _described(whole, s, base))
+    return found.withColumn("_wide", described).drop("_found")
 
 
 @dataclass
@@ -185,11 +190,11 @@ def find(docs: DataFrame, model: ProposalModel | None, text: str = "text") -> Da
     if model is None or not model.thresholds:
         return out.withColumn("spans", F.col("base")).drop("_base", "_wide")
     least = "CASE s.kind " + " ".join(f"WHEN {k} THEN {v:.6f}D" for k, v in model.thresholds.items()) + " END"
-    meets = "exists({}, b -> s.start < b.end AND b.start < s.end{})"
+    earlier = "exists(_new, b -> s.start < b.end AND b.start < s.end AND (b.start, b.kind) < (s.start, s.kind))"
     return (out
-            .withColumn("_new", F.expr(f"filter(_wide, s -> NOT {meets.format('_base', '')})"))
-            .withColumn("_new", F.expr(f"transform(filter(_new, s -> {tree_sql(model.trees, 's.x')} >= {least}), s -> {plain})"))
-            .withColumn("_new", F.expr("filter(_new, s -> NOT " + meets.format("_new", " AND (b.start, b.kind) < (s.start, s.kind)") + ")"))
+            .withColumn("_new", F.expr(f"transform(filter(_wide, s -> NOT s.taken AND {tree_sql(model.trees, 's.x')} >= {least}), "
+                                       f"s -> {plain})"))
+            .withColumn("_new", F.expr(f"filter(_new, s -> NOT {earlier})"))
             .withColumn("spans", F.array_sort(F.concat("base", "_new"))).drop("_base", "_wide", "_new"))
 
 

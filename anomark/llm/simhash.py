@@ -42,17 +42,23 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     """SimHash of the whole text as a long; zero without words (null, empty, blank)."""
 
     def signs(column: pa.Array) -> pa.Array:
-        out = np.zeros(len(column), np.int64)
-        for i, value in enumerate(column.cast(pa.large_binary())):
-            words = value.as_py().lower().split()  # bytes: ASCII letters and white space only
-            if not words:
-                continue
-            n = min(shingle_words, len(words))
-            sizes = np.fromiter(map(len, words), np.int64, len(words))
+        out = [np.zeros(0, np.int64)]
+        for part in tx.row_slices(column):
+            # Bytes: lower() and split() know ASCII letters and white space only.
+            texts = [x.as_py().lower().split() for x in part.cast(pa.large_binary())]
+            sizes = np.fromiter((len(w) for words in texts for w in words), np.int64)
+            data = np.frombuffer(b" ".join([w for words in texts for w in words]) + b"\0" * tx.PAD, np.uint8)
             ends = np.cumsum(sizes + 1) - 1
-            data = np.frombuffer(b" ".join(words) + b"\0" * tx.PAD, np.uint8)
-            out[i] = majority(xxh64(data, (ends - sizes)[:len(words) - n + 1], ends[n - 1:]))
-        return pa.array(out)
+            counts = np.array([len(words) for words in texts])
+            first = np.cumsum(counts) - counts
+            span = np.minimum(counts, shingle_words)
+            shingles = np.where(counts > 0, counts - span + 1, 0)
+            begin = np.cumsum(shingles) - shingles
+            word = np.arange(shingles.sum()) + np.repeat(first - begin, shingles)
+            hashes = xxh64(data, (ends - sizes)[word], ends[word + np.repeat(span, shingles) - 1])
+            out.append(np.array([majority(hashes[a:a + n]) if n else 0 for a, n in zip(begin.tolist(), shingles.tolist())],
+                                np.int64))
+        return pa.array(np.concatenate(out))
 
     return F.arrow_udf(signs, "long")(tx.whole(text))
 

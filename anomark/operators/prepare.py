@@ -128,10 +128,13 @@ def moment_sums(df: DataFrame, group_cols: Sequence[str], features: Sequence[str
     ``_n`` rows; per feature ``c_i`` non-null count and ``s_i`` sum; per pair
     i <= j ``p_i_j`` = sum of x_i * x_j over rows with both present; per ordered
     pair i != j ``q_i_j`` = sum of x_i over rows where x_j is missing, and
-    ``r_i_j`` (i < j) rows with both missing.
+    ``r_i_j`` (i < j) rows with both missing. All values are taken relative to
+    the overall mean ``h_i``, so that squares of large values lose no digits.
     """
     f = list(features)
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    means = [m or 0.0 for m in df.agg(*[F.avg(a) for a in f]).first()]
+    df = df.withColumns({a: F.col(a) - F.lit(m) for a, m in zip(f, means)})
+    aggs = [F.count(F.lit(1)).alias("_n"), *[F.first(F.lit(m)).alias(f"h_{i}") for i, m in enumerate(means)]]
     for i, a in enumerate(f):
         aggs += [F.count(a).alias(f"c_{i}"), F.sum(a).alias(f"s_{i}")]
     for i, j in combinations_with_replacement(range(len(f)), 2):
@@ -150,6 +153,7 @@ def _solve_from_sums(rows: pd.DataFrame, nf: int) -> dict:
     imputed features of the union of the summary ``rows``."""
     tot = rows.fillna(0.0).sum(numeric_only=True)
     n = float(tot["_n"])
+    shift = np.array([rows[f"h_{i}"].iloc[0] if len(rows) else 0.0 for i in range(nf)], dtype=float)
     cnt = np.array([tot[f"c_{i}"] for i in range(nf)], dtype=float)
     s = np.array([tot[f"s_{i}"] for i in range(nf)], dtype=float)
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -166,7 +170,10 @@ def _solve_from_sums(rows: pd.DataFrame, nf: int) -> dict:
             cov[i, j] = cov[j, i] = (ff / n - mz[i] * mz[j]) if n > 0 else 0.0
     var = np.clip(np.diag(cov), 0.0, None)
     sd = np.sqrt(var)
-    sd = np.where(sd == 0, 1.0, sd)
+    # A constant column differs from its computed mean by rounding only.
+    flat = sd <= 1e-12 * np.abs(shift + mz)
+    cov[flat, :] = cov[:, flat] = 0.0
+    sd = np.where(flat, 1.0, sd)
     cs = cov / np.outer(sd, sd)
     vals, vecs = np.linalg.eigh(cs)
     v = vecs[:, -1]
@@ -175,7 +182,7 @@ def _solve_from_sums(rows: pd.DataFrame, nf: int) -> dict:
     if v[k] < 0:
         v = -v
     tr = float(np.trace(cs))
-    return {"m": m, "s": sd, "l": v, "evr": float(vals[-1] / tr) if tr > 0 else None}
+    return {"m": m + shift, "s": sd, "l": v, "evr": float(vals[-1] / tr) if tr > 0 else None}
 
 
 def fit_fold_components(sums: DataFrame, group_col: str | None, features: Sequence[str],

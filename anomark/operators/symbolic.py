@@ -47,7 +47,8 @@ def paa(df: DataFrame, series_cols: Sequence[str], value_col: str, pos_col: str
             F.max(pos_col).alias("last_pos"), F.avg(value_col).alias("value")]
     if label_col:
         aggs.append(F.max(label_col).alias("label"))
-    return seg.groupBy(*series_cols, w_col, "segment").agg(*aggs)
+    # The join with the series lengths may leave a whole series in one task.
+    return seg.repartition(*series_cols, w_col, "segment").groupBy(*series_cols, w_col, "segment").agg(*aggs)
 
 
 def sax(segments: DataFrame, a_col: str = "a", sizes: Iterable[int] = (3,),

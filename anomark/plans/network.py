@@ -561,7 +561,13 @@ def path_probability(spark: SparkSession, folder: str) -> DataFrame:
     m = level_model(words)
     test = words.where(F.col("split") == "test")
     p = markov.path_probability(test, m.edges, ["district", "split"], ["w", "a"])
-    return p.select("district", "words", "probability", "log_probability")
+    # A district too short for a test word still has its (empty) path.
+    p = p.select("district", "words", "probability", "log_probability", F.lit(True).alias("_scored"))
+    districts = table(spark, folder, "network_readings").select("district").distinct()
+    return districts.join(p, "district", "left").select(
+        "district", F.coalesce("words", F.lit(0)).cast("long").alias("words"),
+        F.when(F.col("_scored"), F.col("probability")).otherwise(1.0).alias("probability"),
+        F.when(F.col("_scored"), F.col("log_probability")).otherwise(0.0).alias("log_probability"))
 
 
 def _test_decisions(spark: SparkSession, folder: str, threshold: float = detector.DEFAULT_THRESHOLD):

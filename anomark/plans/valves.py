@@ -425,7 +425,10 @@ def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.02) -
     words = detector.encode(series, SERIES, "pc1", [6], [6], label_col="anomaly")
     out = words.groupBy("source_file").agg(F.count(F.lit(1)).alias("words"),
                                            F.approx_count_distinct("pattern", rsd).alias("_d"))
-    return out.select("source_file", "words", F.least("_d", "words").alias("distinct_words"))
+    recordings = series.select("source_file").distinct()  # those too short for a word have none
+    return recordings.join(out, "source_file", "left").select(
+        "source_file", F.coalesce("words", F.lit(0)).cast("long").alias("words"),
+        F.coalesce(F.least("_d", "words"), F.lit(0)).cast("long").alias("distinct_words"))
 
 
 # ---------------------------------------------------------------- sequence windows

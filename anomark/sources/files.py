@@ -15,6 +15,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from anomark.functions.runid import run_id_parts
 
+# A header line is no longer than this.
+HEADER_BYTES = 1 << 16
 # Encodings that need Spark's legacy Java charset support.
 LEGACY_CHARSETS = {"cp1254", "windows-1254"}
 
@@ -24,16 +26,38 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
     """CSV files with a header; column names are trimmed of white space.
 
     Without a schema every column is read as text, so numeric cleaning stays
-    explicit and strict (see ``functions.numbers``).
+    explicit and strict (see ``functions.numbers``). Files may order their
+    columns differently or lack some: each distinct header is read by itself
+    and the parts are united by name.
     """
+    return _read_by_name(spark, paths, sep, encoding, schema).drop("_path")
+
+
+def _read_by_name(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
+             encoding: str = "UTF-8", schema: StructType | str | None = None) -> DataFrame:
+    """The files as ``read_csv`` gives them, with the path of each row's file in ``_path``."""
     if encoding.lower() in LEGACY_CHARSETS:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     reader = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
               .option("mode", "PERMISSIVE"))
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    return df.toDF(*[c.strip() for c in df.columns])
+        df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
+        return df.select("*", F.col("_metadata.file_path").alias("_path")).toDF(*[c.strip() for c in df.columns], "_path")
+    first_line = F.substring_index(F.decode(F.substring("content", 1, HEADER_BYTES), "ISO-8859-1"), "\n", 1)
+    headers = (spark.read.format("binaryFile").load(list(paths) if not isinstance(paths, str) else paths)
+               .groupBy(first_line.alias("header")).agg(F.sort_array(F.collect_list("path")).alias("paths"))
+               .orderBy("header").collect())
+    parts = []
+    for same in headers:
+        df = reader.csv(same["paths"])
+        parts.append(df.select("*", F.col("_metadata.file_path").alias("_path")).toDF(*[c.strip() for c in df.columns], "_path"))
+    if not parts:
+        raise FileNotFoundError(f"no files at {paths}")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
 def recordings_from_folders(spark: SparkSession, root: str, groups: Sequence[str],
@@ -44,9 +68,9 @@ def recordings_from_folders(spark: SparkSession, root: str, groups: Sequence[str
     different column sets are aligned by name (missing columns are null)."""
     parts = []
     for g in groups:
-        df = read_csv(spark, f"{root.rstrip('/')}/{g}/*.csv", sep, encoding)
-        name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-        parts.append(df.select("*", F.lit(g).alias("source_group"), name.alias("file_name")))
+        df = _read_by_name(spark, f"{root.rstrip('/')}/{g}/*.csv", sep, encoding)
+        name = F.element_at(F.split(F.col("_path"), "/"), -1)
+        parts.append(df.select("*", F.lit(g).alias("source_group"), name.alias("file_name")).drop("_path"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -69,7 +93,7 @@ def tolerant_log_scan(spark: SparkSession, path: str, columns: Sequence[str],
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return empty
         raise
-    header = ",".join(cols)
+    header = sep.join(cols)
     body = text.where(F.trim("value") != F.lit(header)).where(F.length(F.trim("value")) > 0)
     parsed = body.select(F.from_csv("value", ddl, {"sep": sep}).alias("r")).select("r.*")
     return parsed.where(F.col("_overflow").isNull()).drop("_overflow")

@@ -59,8 +59,6 @@ def series_position(df: DataFrame, series_cols: Sequence[str], order_cols: Seque
     blk = F.coalesce(F.floor((F.coalesce(F.col("_span"), F.col("_lo")) - F.col("_lo"))
                              / F.col("_width")), F.lit(0))
     x = x.join(ext, series_cols).withColumn("_blk", blk).drop("_lo", "_width")
-    # The join may leave a whole series in one task; numbering needs only a block together.
-    x = x.repartition(*series_cols, "_blk")
     local = Window.partitionBy(*series_cols, "_blk").orderBy(*_cols(order_cols))
     x = x.withColumn("_local", F.row_number().over(local) - 1)
     sizes = x.groupBy(*series_cols, "_blk").agg(F.count(F.lit(1)).alias("_n"))

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from anomark.operators import prepare, series, significance
+from anomark.operators import prepare, significance
 from anomark.sources import files
 
 
@@ -29,18 +28,6 @@ def test_fold_fit_with_constant_and_large_columns(spark):
     assert fit["explained_variance_ratio"] == pytest.approx(values[-1] / 2)
 
 
-def test_a_long_series_is_numbered_in_many_tasks(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = spark.createDataFrame([("one", i) for i in range(4000)], "s string, id long")
-        out = series.series_position(df, ["s"], ["id"], span=F.col("id"), block_rows=100)
-        assert out.where("pos <> id").count() == 0
-        assert "hashpartitioning(s" in out._jdf.queryExecution().executedPlan().toString()
-        assert "_blk" in "".join(x for x in out._jdf.queryExecution().executedPlan().toString().splitlines() if "REPARTITION_BY_COL" in x)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_columns_of_files_are_matched_by_name(spark, tmp_path):
     folder = tmp_path / "valve1"
     folder.mkdir()

@@ -98,18 +98,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     vocabulary = vocabulary.on_executors(docs.sparkSession)
 
     def whole_texts(column: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.encode(x) for x in column.to_pylist()], pa.binary())
+        return tx.binary_array(vocabulary.encode(x.as_py()) for x in column)
 
     def piece_ends(column: pa.Array) -> pa.Array:
-        return pa.array([boundaries(x).tobytes() for x in column.to_pylist()], pa.binary())
+        return tx.binary_array(boundaries(x.as_py()).tobytes() for x in column)
 
     def stitched(column: pa.Array) -> pa.Array:
-        out = []
-        for parts in column.to_pylist():
+        def ids_of(parts: list[dict]) -> bytes:
             ends = [np.frombuffer(part["ends"], np.int64) for part in parts]
-            cut = segments([part["chunk"] for part in parts], ends, chunk)
-            out.append(b"".join(map(vocabulary.encode, cut)))
-        return pa.array(out, pa.binary())
+            return b"".join(map(vocabulary.encode, segments([part["chunk"] for part in parts], ends, chunk)))
+
+        return tx.binary_array(ids_of(row.as_py()) for row in column)
 
     whole, many = tx.whole(text), F.length(tx.whole(text)) > chunk
     # Encoding is dear: as "nondeterministic", Spark runs it once however often the ids are used.
@@ -135,7 +134,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary, spark: SparkSession) -> Co
 
     def joined(column: pa.Array) -> pa.Array:
         token = vocabulary.tokens.__getitem__
-        return pa.array([None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist()))
-                         for x in column.to_pylist()], pa.binary())
+        return tx.binary_array(None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist()))
+                               for x in (row.as_py() for row in column))
 
     return F.arrow_udf(joined, "binary")(ids)

@@ -27,13 +27,15 @@ from anomark.session import cut_lineage
 SHINGLE_WORDS = 3
 MOST_BITS = 2
 BYTES = 8
+# Text bytes and hashes worked on together: larger parts take more memory and are no faster.
+PART, HASHES = 1 << 19, 1 << 14
 
 
 def majority(hashes: np.ndarray) -> int:
     """The integer whose bits are set in over half of the hashes."""
     total = np.zeros(64, np.int64)
-    for i in range(0, len(hashes), tx.BLOCK):
-        bits = np.unpackbits(hashes[i:i + tx.BLOCK].view(np.uint8).reshape(-1, BYTES), axis=1, bitorder="little")
+    for i in range(0, len(hashes), HASHES):
+        bits = np.unpackbits(hashes[i:i + HASHES].view(np.uint8).reshape(-1, BYTES), axis=1, bitorder="little")
         total += bits.sum(axis=0, dtype=np.int32)
     return int(np.packbits(2 * total > len(hashes), bitorder="little").view("<i8")[0])
 
@@ -43,7 +45,7 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
 
     def signs(column: pa.Array) -> pa.Array:
         out = [np.zeros(0, np.int64)]
-        for part in tx.row_slices(column):
+        for part in tx.row_slices(column, PART):
             # Bytes: lower() and split() know ASCII letters and white space only.
             texts = [x.as_py().lower().split() for x in part.cast(pa.large_binary())]
             sizes = np.fromiter((len(w) for words in texts for w in words), np.int64)

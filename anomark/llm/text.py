@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +79,17 @@ def row_slices(column: pa.Array, limit: int = 4 * BLOCK) -> Iterator[pa.Array]:
         yield column.slice(start)
 
 
+def binary_array(values: Iterable[bytes | None]) -> pa.Array:
+    """A binary column of values as they come; they are never all held as objects beside it."""
+    data, ends, known = bytearray(), [0], []
+    for value in values:
+        data += value or b""
+        ends.append(len(data))
+        known.append(value is not None)
+    return pa.Array.from_buffers(pa.binary(), len(known), [
+        pa.array(known, pa.bool_()).buffers()[1], pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data)])
+
+
 def hash_share(key: str, share: float, seed: int) -> Column:
     """True for about ``share`` of the keys, the same ones on every run."""
     draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(1 << 30))

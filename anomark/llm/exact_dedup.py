@@ -14,6 +14,8 @@ from anomark.session import cut_lineage
 # Digests a task holds before it hands them on and deletes them from its index.
 TASK_DIGESTS = 1 << 20
 GROUPS = "digest binary, first_key long, copies long"
+# Stands for a missing key: larger than any other.
+NO_KEY = (1 << 63) - 1
 
 
 def normalised(text: Column | str) -> Column:
@@ -65,20 +67,28 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
     Texts are equal when they agree after white space is normalised; the row
     with the smallest key stays. Null counts as empty. Rows that repeat a key
-    with equal text count as copies, and all rows with the kept key stay.
+    with equal text count as copies, and all rows with the kept key stay. A null
+    key counts as larger than all others: such a row stays only if no equal text has a key.
     """
     prints = cut_lineage(docs.select(F.col(key).cast("long").alias(key),
                                      F.unhex(F.sha2(normalised(text), 256)).alias("digest")))
-    groups = duplicate_groups(prints.select("digest", F.col(key).alias("first_key"), F.lit(1).cast("long").alias("copies")))
-    repeated = cut_lineage(groups.where("copies > 1").withColumnRenamed("digest", "shared"))
+    groups = duplicate_groups(prints.select("digest", F.coalesce(F.col(key), F.lit(NO_KEY)).alias("first_key"),
+                                            F.lit(1).cast("long").alias("copies")))
+    repeated = cut_lineage(groups.where("copies > 1").select(
+        F.col("digest").alias("shared"), F.nullif("first_key", F.lit(NO_KEY)).alias("first_key"), "copies"))
     return (prints.join(repeated, F.col("digest") == F.col("shared"), "left")
             .select(key, F.coalesce("first_key", key).alias("keep_id"),
                     F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-                    (F.coalesce("first_key", key) == F.col(key)).alias("kept"),
+                    F.coalesce("first_key", key).eqNullSafe(F.col(key)).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    dropped = cut_lineage(exact_duplicates(docs, key, text).where("NOT kept").select(key).distinct())
-    return docs.join(dropped, key, "left_anti")
+    """The documents that stay, with all their columns.
+
+    A row that repeats a dropped row's key with another text is judged by its own text.
+    """
+    dropped = cut_lineage(exact_duplicates(docs, key, text).where("NOT kept")
+                          .select(F.col(key).alias("id"), "text_sha256").distinct())
+    same_text = F.sha2(normalised(docs[text]), 256) == dropped["text_sha256"]
+    return docs.join(dropped, docs[key].eqNullSafe(dropped["id"]) & same_text, "left_anti")

@@ -96,7 +96,7 @@ def list_links(prints: np.ndarray, free: np.ndarray, most_bits: int) -> np.ndarr
 def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links (``a``, ``b``) that join all fingerprints within ``most_bits`` bits.
 
-    ``prints`` has one row per distinct fingerprint: ``fingerprint`` and ``id``.
+    ``prints`` has one row per distinct ``fingerprint``.
     A posting list of n members yields fewer than n links with the same
     reachability as all of its close pairs.
     """
@@ -104,8 +104,8 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         raise ValueError("most_bits is 1 to 3")
     entries = [F.struct(F.lit(i).alias("entry"), F.col("fingerprint").bitwiseAND(F.lit(keep)).alias("shared"))
                for i, keep in enumerate(_masks(most_bits))]
-    lists = (prints.select("fingerprint", "id", F.explode(F.array(*entries)).alias("key"))
-             .groupBy("key").agg(F.collect_list(F.struct("fingerprint", "id")).alias("members"))
+    lists = (prints.select("fingerprint", F.explode(F.array(*entries)).alias("key"))
+             .groupBy("key").agg(F.collect_list("fingerprint").alias("members"))
              .where(F.size("members") > 1))
 
     def links(batches):
@@ -113,14 +113,12 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         for batch in batches:
             a, b = [], []
             for entry, members in zip(batch["entry"].to_pylist(), batch["members"]):
-                values = members.values
-                prints = values.field("fingerprint").to_numpy().view(np.uint64)
-                ids = values.field("id").to_numpy()
+                prints = members.values.to_numpy()
                 free = [8 * p + i for p in range(BYTES) if p not in positions[entry] for i in range(8)]
-                root = list_links(prints, free, most_bits)
+                root = list_links(prints.view(np.uint64), free, most_bits)
                 moved = np.flatnonzero(root != np.arange(len(root)))
-                a.append(ids[moved])
-                b.append(ids[root[moved]])
+                a.append(prints[moved])
+                b.append(prints[root[moved]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for x in (a, b)], ["a", "b"])
 
@@ -133,6 +131,24 @@ def _masks(most_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int, most_bits: int) -> DataFrame:
+    """``id``, ``mark`` (a hash of the text), ``fingerprint`` and ``component_id`` of every row.
+
+    Fingerprints are linked, not keys, so rows that repeat a key with another text do not join groups.
+    """
+    prints = cut_lineage(docs.select(F.col(key).cast("long").alias("id"), F.xxhash64(tx.whole(text)).alias("mark"),
+                                     fingerprint(text, shingle_words).alias("fingerprint")))
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("n")))
+    joined = connected_components(near_links(distinct, most_bits))
+    rooted = cut_lineage(distinct.join(joined, F.col("fingerprint") == F.col("node"), "left")
+                         .select(F.col("fingerprint").alias("shared"), "first", "n", F.coalesce("root", "fingerprint").alias("root")))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = cut_lineage(rooted.join(smallest, "root").where("n > 1 OR NOT component_id <=> first")
+                         .select("shared", "component_id"))
+    return (prints.join(groups, F.col("fingerprint") == F.col("shared"), "left")
+            .select("id", "mark", "fingerprint", F.coalesce("component_id", "id").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: ``key``, ``fingerprint`` (long) and ``component_id``.
@@ -140,23 +156,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ``component_id`` is the smallest key that is reachable over fingerprints
     that differ in at most ``most_bits`` bits. Documents without words share
     the fingerprint zero and are linked like any other. Keys are integers; rows
-    with equal keys keep one row each.
+    with equal keys keep one row each. A null key counts as larger than all
+    others: ``component_id`` is null only where no member has a key.
     """
-    prints = cut_lineage(docs.select(F.col(key).cast("long").alias("id"),
-                                     fingerprint(text, shingle_words).alias("fingerprint")))
-    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("n")))
-    joined = connected_components(near_links(distinct, most_bits))
-    groups = cut_lineage(
-        distinct.join(joined, F.col("id") == F.col("node"), "left")
-        .where("n > 1 OR root IS NOT NULL")
-        .select(F.col("fingerprint").alias("shared"), F.coalesce("root", "id").alias("component_id")))
-    return (prints.join(groups, F.col("fingerprint") == F.col("shared"), "left")
-            .select(F.col("id").alias(key), "fingerprint", F.coalesce("component_id", "id").alias("component_id")))
+    return _grouped(docs, key, text, shingle_words, most_bits).select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """The documents with the smallest key of their group of near duplicates."""
-    found = near_duplicates(docs, key, text, shingle_words, most_bits)
-    dropped = cut_lineage(found.where(F.col(key) != F.col("component_id")).select(key).distinct())
-    return docs.join(dropped, key, "left_anti")
+    """The documents with the smallest key of their group of near duplicates.
+
+    All rows with that key stay, and all rows of a group without any key.
+    """
+    found = _grouped(docs, key, text, shingle_words, most_bits)
+    dropped = cut_lineage(found.where("NOT id <=> component_id").select("id", "mark").distinct())
+    return docs.join(dropped, docs[key].eqNullSafe(dropped["id"]) & (F.xxhash64(tx.whole(docs[text])) == dropped["mark"]), "left_anti")

@@ -83,13 +83,30 @@ def test_near_links_reach_what_all_pairs_reach(spark):
         for _ in range(4):
             x ^= (1 << int(rng.integers(0, 62))) | (1 << int(rng.integers(0, 62)))
             prints.add(x)
-    rows = list(enumerate(sorted(prints)))
-    root = {i: i for i, _ in rows}
-    for _ in rows:
-        for i, x in rows:
-            root[i] = min(root[j] for j, y in rows if (x ^ y).bit_count() <= 2)
-    found = connected_components(simhash.near_links(spark.createDataFrame(rows, "id long, fingerprint long")))
-    assert {r["node"]: r["root"] for r in found.collect()} == {i: r for i, r in root.items() if r != i}
+    root = {x: x for x in prints}
+    for _ in prints:
+        for x in prints:
+            root[x] = min(root[y] for y in prints if (x ^ y).bit_count() <= 2)
+    found = connected_components(simhash.near_links(spark.createDataFrame([(x,) for x in prints], "fingerprint long")))
+    assert {r["node"]: r["root"] for r in found.collect()} == {x: r for x, r in root.items() if r != x}
+
+
+def test_missing_and_repeated_keys(spark):
+    other = FRENCH + " encore"
+    rows = [(3, ENGLISH), (5, ENGLISH), (5, FRENCH), (None, ENGLISH), (None, other), (None, other), (7, None)]
+    docs = spark.createDataFrame([(k, t, "s", "x", "x") for k, t in rows],
+                                 "doc_id long, text string, source string, id string, mark string")
+    kept = [(3, ENGLISH), (5, FRENCH), (None, other), (None, other), (7, None)]
+    for drop in (exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates):
+        left = drop(docs)
+        assert left.columns == docs.columns
+        assert sorted(map(str, left.select("doc_id", "text").collect())) == sorted(
+            map(str, spark.createDataFrame(kept, "doc_id long, text string").collect()))
+    groups = {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in exact_dedup.exact_duplicates(docs).collect()}
+    assert groups == {(3, 3, 3, True), (5, 3, 3, False), (None, 3, 3, False), (5, 5, 1, True), (None, None, 2, True), (7, 7, 1, True)}
+    near = {(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()}
+    assert near == {(3, 3), (5, 3), (None, 3), (5, 5), (None, None), (7, 7)}
+    assert mixing.mix_sources(docs).columns == docs.columns and mixing.repetitions(docs).count() == len(rows)
 
 
 def test_near_duplicates_keep_every_row(docs):

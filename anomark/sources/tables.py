@@ -28,8 +28,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def recorded_seconds() -> F.Column:
-    """Numeric span of a valve reading's time text, for blocking long recordings."""
-    return F.unix_timestamp(F.col("recorded_at"), "yyyy-MM-dd HH:mm:ss")
+    """Numeric span of a valve reading's time text, for blocking long recordings.
+
+    The text is local time. It is read without a time zone, so the span keeps
+    the order of the text where clocks change.
+    """
+    at = F.to_timestamp_ntz(F.col("recorded_at"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    return F.unix_date(at.cast("date")).cast("long") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
 
 
 def source_file_col() -> F.Column:

@@ -237,9 +237,11 @@ def detector_summary_report(spark: SparkSession, folder: str, out_dir: str | Non
 
 def append_batch(existing: DataFrame, batch: DataFrame, clock=None) -> DataFrame:
     """New log rows: ``logged_at`` from the injected clock and entry ids after
-    every existing one. The batch is a handful of result rows."""
+    every existing one, in an order that all columns decide. The batch is a
+    handful of result rows."""
     top = existing.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("_top"))
-    order = Window.orderBy("dataset", "experiment", "window_size", "alphabet_size")
+    first = ["dataset", "experiment", "window_size", "alphabet_size"]
+    order = Window.orderBy(*first, *[c for c in batch.columns if c not in first])
     stamped = sinks.stamp(batch, clock)
     return (stamped.crossJoin(F.broadcast(top))
             .withColumn("entry_id", F.col("_top") + F.row_number().over(order))

@@ -2,8 +2,9 @@
 
 A text is the average of the embeddings of its hashed byte windows (subwords of
 two to four bytes, word ends included), followed by a linear softmax. Both are
-trained by stochastic gradient descent in NumPy on a bounded sample of labelled
-texts. Part of the sample is held back: it sets the softmax temperature and the
+trained by stochastic gradient descent in NumPy on a sample of labelled texts
+that is bounded for each language, so that rare languages are learnt as well.
+Part of the sample is held back: it sets the softmax temperature and the
 confidence below which a text is rejected.
 """
 
@@ -22,8 +23,8 @@ BITS = 15
 SIZES = (2, 3, 4)
 WIDTH = 16
 EPOCHS = 4
-# Labelled texts a model is fitted on; the rest of the corpus never reaches the driver.
-SAMPLE_ROWS = 3000
+# Labelled texts of each language a model is fitted on; the rest of the corpus never reaches the driver.
+LANGUAGE_ROWS = 750
 # One calibration text in so many may fall below the confidence that rejection starts from.
 REJECTED_ONE_IN = 1000
 
@@ -73,7 +74,10 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 
 def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: int = 5) -> LanguageModel | None:
-    """Fit embeddings and output layer, then calibrate on every fifth text."""
+    """Fit embeddings and output layer, then calibrate on every fifth text of each language.
+
+    A language with fewer texts than the largest one has its texts seen more often.
+    """
     languages = sorted(set(labels))
     if not languages:
         return None
@@ -82,10 +86,13 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: in
     embed = rng.normal(0, 0.1, (1 << BITS, WIDTH)).astype(np.float32)
     out = np.zeros((WIDTH, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
-    order = rng.permutation(len(bags))
-    kept_back, fitted = order[::5] if len(bags) >= 50 else order, order
-    if len(bags) >= 50:
-        fitted = np.setdiff1d(order, kept_back)
+    own = [rng.permutation(np.flatnonzero(target == i)) for i in range(len(languages))]
+    kept_back = np.concatenate(own)
+    if len(bags) >= 50 and max(map(len, own)) >= 5:
+        kept_back = np.concatenate([texts[4::5] for texts in own])
+        own = [np.delete(texts, np.s_[4::5]) for texts in own]
+    most = max(map(len, own))
+    fitted = np.concatenate([np.resize(texts, most) for texts in own])
     for epoch in range(EPOCHS):
         rate = 2.0 * (1 - epoch / EPOCHS)
         for i in rng.permutation(fitted):
@@ -117,13 +124,13 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], labels: list[str], seed: in
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
-        rows: int = SAMPLE_ROWS) -> LanguageModel | None:
-    """Fit on about ``rows`` labelled texts chosen by a hash of their key.
+        rows: int = LANGUAGE_ROWS) -> LanguageModel | None:
+    """Fit on about ``rows`` texts of every language, chosen by a hash of their key; on all if it has fewer.
 
     Rows without label are ignored; without any labelled row there is no model.
     """
     known = labelled.where(F.col(label).isNotNull())
-    drawn = (tx.bounded_sample(known, key, rows)
+    drawn = (tx.bounded_samples(known, key, label, rows)
              .select(F.col(label).alias("label"), F.arrow_udf(subword_bags, BAG)(tx.bounded(text)).alias("bag")).collect())
     drawn.sort(key=lambda r: (r["label"], r["bag"]["buckets"], r["bag"]["counts"]))
     bags = [(np.frombuffer(r["bag"]["buckets"], np.int32), np.frombuffer(r["bag"]["counts"], np.float32))

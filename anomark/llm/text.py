@@ -90,13 +90,20 @@ def binary_array(values: Iterable[bytes | None]) -> pa.Array:
         pa.array(known, pa.bool_()).buffers()[1], pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(data)])
 
 
-def hash_share(key: str, share: float, seed: int) -> Column:
+def hash_share(key: str, share: float | Column, seed: int) -> Column:
     """True for about ``share`` of the keys, the same ones on every run."""
     draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit(seed)), F.lit(1 << 30))
-    return draw < F.lit(int(share * (1 << 30)))
+    return draw < (share * F.lit(1 << 30)).cast("long")
 
 
 def bounded_sample(rows: DataFrame, key: str, most: int, seed: int = 7) -> DataFrame:
     """About ``most`` rows, chosen by a hash of their key; all rows if there are fewer."""
     n = rows.count()
     return rows if n <= most else rows.where(hash_share(key, most / n, seed))
+
+
+def bounded_samples(rows: DataFrame, key: str, group: str, most: int, seed: int = 7) -> DataFrame:
+    """About ``most`` rows of every group, chosen by a hash of their key; all rows of smaller groups."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
+    return (rows.join(F.broadcast(sizes), group)
+            .where((F.col("_size") <= most) | hash_share(key, most / F.col("_size"), seed)).drop("_size"))

@@ -153,6 +153,18 @@ def test_language_of_held_out_texts(spark, docs):
     assert docs.select(language.identify("text", None)["lang"]).distinct().collect()[0][0] == "und"
 
 
+def test_a_rare_language_is_learnt(spark):
+    rng = np.random.default_rng(6)
+    spanish = "el gato y el perro estaban con aquella otra cosa en esta casa cuando hacía frío"
+    rows = [(i, " ".join(rng.permutation(s.split())[:9].tolist()), lang)
+            for i, (s, lang) in enumerate([(ENGLISH, "en"), (FRENCH, "fr")] * 6000 + [(spanish, "es")] * 3)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["en", "es", "fr"]
+    found = by_id(spark.createDataFrame([(0, spanish), (1, ENGLISH), (2, FRENCH)], "doc_id long, text string")
+                  .select("doc_id", language.identify("text", model).alias("l")))
+    assert [(found[i]["l"]["lang"], found[i]["l"]["accepted"]) for i in range(3)] == [("es", True), ("en", True), ("fr", True)]
+
+
 def test_personal_data(docs):
     found = personal_data.find(docs, None).withColumn("all", personal_data.written("spans"))
     at = texts_of(docs)[10].index

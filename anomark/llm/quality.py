@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,12 +14,12 @@ from anomark.llm import text as tx
 from anomark.llm.boosting import Trees, fit_trees
 from anomark.session import cut_lineage
 
+log = logging.getLogger(__name__)
+
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # Labelled documents that the trees are fitted on.
 SAMPLE_ROWS = 8000
-# One good calibration document in so many may fall below the threshold.
-LOST_ONE_IN = 500
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_marks", "n_digits"]
 BLANKS = b"\t\n\x0b\x0c\r "
@@ -90,17 +91,41 @@ def count(text: Column | str) -> Column:
     return F.arrow_udf(counts, "struct<" + ",".join(f"{c}:long" for c in COUNTS) + ">").asNondeterministic()(tx.whole(text))
 
 
+def fails_rules(n_words, n_repeat_words):
+    """Too few words, or too many of them in repeated passages; for columns and arrays."""
+    return (n_words < LEAST_WORDS) | (100 * n_repeat_words > MOST_REPEATED_PERCENT * n_words)
+
+
 @dataclass
 class QualityModel:
+    """``bad_kept`` of the ``bad_seen`` held-back bad documents reach the threshold."""
+
     trees: Trees
     threshold: float
+    bad_kept: int
+    bad_seen: int
+
+
+def best_threshold(score: np.ndarray, good: np.ndarray) -> float:
+    """The score from which keeping documents has the best balanced accuracy; 0.5 if a label is missing."""
+    if good.all() or not good.any():
+        return 0.5
+    order = np.argsort(score, kind="stable")
+    score, good = score[order], good[order]
+    gain = np.cumsum(~good) / (~good).sum() - np.cumsum(good) / good.sum()
+    cuts = np.flatnonzero(score[1:] > score[:-1])
+    if not len(cuts):
+        return 0.5
+    best = cuts[gain[cuts].argmax()]
+    return float(score[best:best + 2].mean())
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
         rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on about ``rows`` labelled documents (1 is good) chosen by a hash of their key.
 
-    Every fifth one is held back to set the threshold. Without both labels there is no model.
+    Every fifth one is held back. Of these, the good and bad ones that pass the rules set the
+    threshold, as it decides on such documents only. Without both labels there is no model.
     """
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_good"))
     drawn = cut_lineage(tx.bounded_sample(known, key, rows))
@@ -111,8 +136,12 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         return None
     held_back = np.arange(len(y)) % 5 == 0
     trees = fit_trees(x[~held_back], y[~held_back], monotone=FALLING)
-    good = trees.probability(x[held_back & (y == 1)])
-    return QualityModel(trees, float(min(0.5, np.quantile(good, 1 / LOST_ONE_IN) - 1e-9)) if len(good) else 0.5)
+    judged = held_back & ~fails_rules(seen[:, 1 + COUNTS.index("n_words")], seen[:, 1 + COUNTS.index("n_repeat_words")])
+    score, good = trees.probability(x[judged]), y[judged] == 1
+    threshold = best_threshold(score, good)
+    model = QualityModel(trees, threshold, int((score[~good] >= threshold).sum()), int((~good).sum()))
+    log.info("quality threshold %.3f keeps %d of %d held-back bad documents", threshold, model.bad_kept, model.bad_seen)
+    return model
 
 
 def verdict(counts: Column | str, model: QualityModel | None) -> Column:
@@ -134,6 +163,6 @@ def judge(docs: DataFrame, model: QualityModel | None, key: str = "doc_id", text
     A document that passes them is kept if the trees' score reaches the threshold.
     """
     judged = docs.select(key, count(text).alias("counts")).select(key, "counts.*", verdict("counts", model).alias("score"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    failed = fails_rules(F.col("n_words"), F.col("n_repeat_words"))
     return (judged.withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("score") >= F.lit(model.threshold if model else 0.0))))

@@ -217,6 +217,18 @@ def test_quality_counts(docs):
     assert judged[0]["base_failed"] and not judged[7]["kept"]
 
 
+def test_wrong_quality_labels_do_not_let_bad_documents_through(spark):
+    rng = np.random.default_rng(8)
+    # Made up for the test: bad documents are full of symbols, and one in fifty of them is labelled as good.
+    rows = [(i, " ".join(rng.choice([f"word{n}" for n in range(900)], 80).tolist() + ["#$%"] * (40 * (i % 2))), int(i % 2 == 0 or i % 100 == 1))
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit(docs, docs)
+    kept = {r["doc_id"] for r in quality.judge(docs, model).where("kept").collect()}
+    assert kept == set(range(0, 3000, 2))
+    assert model.bad_kept == 0 and model.bad_seen > 200
+
+
 def test_trees_learn_and_stay_monotone():
     rng = np.random.default_rng(5)
     x = rng.uniform(-1, 1, (4000, 3))

@@ -1,12 +1,12 @@
 """Personal data in whole texts, with DataFrame functions only.
 
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers.
-Wider patterns propose further, overlapping spans: numbers without a plus sign
-or with a wrong check digit, addresses with words for their signs. Boosted trees
-score these by format and context. They are fitted on a bounded sample of
-proposals, where those that the strict patterns confirm are the examples; the
-trees see neither check digits nor number ranges, so they carry over what
-confirmed data look like. A threshold per kind, set on held-back proposals,
+Wider patterns propose further spans: phone numbers without a plus sign, other
+separators, words or brackets for the signs of addresses. What cannot be of its
+kind by check digit, number range or length is no proposal. Boosted trees score
+the rest by format and context. Their examples are confirmed spans of a bounded
+sample, rewritten into such forms, against dates, amounts and other plain
+numbers in the same places. A threshold per kind, set on held-back examples,
 selects the spans to redact.
 """
 
@@ -32,20 +32,25 @@ STRICT = {
 }
 WIDE = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++ ?(?:@|[\[(]at[\])]) ?[A-Za-z0-9-]++"
-             r"(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++",
-    "card": r"(?<![0-9A-Za-z])[0-9](?:[\x20.-]?+[0-9]){11,}+",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+|00)?\(?[0-9][\x20()./0-9-]{5,}[0-9](?![A-Za-z])",
+             r"(?:(?:\.| \. | ?[\[(]dot[\])] ?)[A-Za-z0-9-]++)++",
+    "ip": r"(?<![0-9A-Za-z.])[0-9]{1,3}+(?:(?:\.| \. | ?[\[(](?:\.|dot)[\])] ?)[0-9]{1,3}+){3}+(?![0-9A-Za-z])",
+    "card": r"(?<![0-9A-Za-z])[0-9](?:[\x20._/-]?+[0-9]){11,}+",
+    "phone": r"(?<![0-9A-Za-z+])(?:\+|00)?\(?[0-9][\x20()./0-9-]{5,}[0-9](?![0-9A-Za-z])",
 }
 # A text without this sign has no match: looking for it is cheaper than the pattern.
 SIGNS = {"email": "@", "phone": "+"}
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 CONTEXT = 16
 HINTS = r"(?i)(?:tel|phone|call|fax|mobil|card|visa|master|mail|contact)"
-FEATURES = ("kind", "digits", "size", "breaks", "first", "plus", "brackets", "hint", "open", "closed")
+FEATURES = ("kind", "digits", "size", "breaks", "first", "plus", "brackets", "hint", "open", "closed", "head", "tail")
 
 SAMPLE_DOCS = 20_000
+# Confirmed spans of one document that examples are made of.
+DOC_SPANS = 20
 LEAST_PRECISION = 0.95
 LEAST_PROPOSALS = 40
+# Threshold below every margin.
+ANY = -1e6
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
 
@@ -85,6 +90,46 @@ def confirmed(kind: str, value: Column) -> Column:
             "phone": size.between(9, 15)}[kind]
 
 
+def possible(kind: str, value: Column) -> Column:
+    """Whether a proposal can be of its kind at all."""
+    return {"email": value.rlike("[A-Za-z]{2,}$"), "ip": confirmed("ip", F.regexp_replace(value, "[^0-9]+", ".")),
+            "card": confirmed("card", value), "phone": F.length(digits(value)).between(7, 15)}[kind]
+
+
+def rewritten(kind: Column, value: Column) -> Column:
+    """Other ways to write a confirmed span."""
+    user, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    local = F.regexp_replace(value, r"^\+[0-9]+[\x20.-]*", "")
+    groups = F.regexp_replace(F.regexp_replace(local, "^[^0-9]+", ""), "[^0-9]+", "-")
+
+    def parted(text: Column, sign: str, other: str) -> Column:
+        return F.replace(text, F.lit(sign), F.lit(other))
+
+    fours = F.regexp_replace(digits(value), "([0-9]{4})(?=[0-9])", "$1.")
+    forms = {
+        "email": [F.concat(user, F.lit(" [at] "), parted(host, ".", " [dot] ")), F.concat(user, F.lit("(at)"), host),
+                  F.concat(user, F.lit(" @ "), host)],
+        "ip": [parted(value, ".", sign) for sign in ("[.]", " . ", "[dot]", " (dot) ")],
+        "card": [fours, parted(fours, ".", "/"), parted(fours, ".", "_")],
+        "phone": [local, F.substring(value, 2, 99), F.concat(F.lit("00"), F.substring(value, 2, 99)), groups,
+                  parted(groups, "-", "."), parted(groups, "-", " "), parted(groups, "-", "/"),
+                  F.concat(F.lit("Tel. "), digits(local))],
+    }
+    return F.get(F.array(*[F.array(*forms[k]) for k in KINDS]), kind)
+
+
+def plain_numbers(value: Column) -> Column:
+    """Dates, years, amounts, decimals and numerals made of the digits of a span: never personal data."""
+    d = F.rpad(digits(value), 12, "4071938256")
+    year, day = F.concat(F.lit("20"), F.substring(d, 3, 2)), F.concat(F.lit("1"), F.substring(d, 6, 1))
+    month = F.concat(F.lit("0"), F.translate(F.substring(d, 5, 1), "0", "7"))
+    return F.array(
+        F.concat_ws("-", year, month, day), F.concat_ws("/", day, month, year), F.concat_ws(".", day, month, year),
+        F.concat(F.concat_ws("-", year, month, day), F.lit(" "), day), F.concat_ws("-", F.concat(F.lit("19"), F.substring(d, 7, 2)), year),
+        F.concat_ws(".", F.substring(d, 1, 1), F.substring(d, 2, 3), F.substring(d, 5, 3)), F.concat_ws(" ", F.substring(d, 1, 2), F.substring(d, 3, 3), F.substring(d, 6, 3)), F.concat(F.lit("0."), digits(value)),
+        F.concat_ws(".", F.substring(d, 1, 2), F.substring(d, 3, 7)), F.substring(d, 1, 8), d[1:10])
+
+
 def _spans(text: Column, patterns: dict[str, str], keep) -> Column:
     """Matches of all kinds with their place in ``KINDS``, in the order of start and kind."""
     def of_kind(kind: str, pattern: str) -> Column:
@@ -104,7 +149,7 @@ def _overlaps(a: Column, b: Column) -> Column:
 
 
 def _described(text: Column, span: Column, base: Column) -> Column:
-    """A proposal with its features and whether a strict match confirms it."""
+    """A proposal with its features and whether it overlaps a strict match."""
     value, number = span["value"], digits(span["value"])
     before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
     after = F.substring(text, span["end"] + 1, F.lit(1))
@@ -114,11 +159,11 @@ def _described(text: Column, span: Column, base: Column) -> Column:
         "first": F.ascii(number) - 48, "plus": value.startswith("+").cast("int"),
         "brackets": value.contains("(").cast("int"), "hint": before.rlike(HINTS).cast("int"),
         "open": before.rlike(r"(?:^|[\s,;:(])$").cast("int"), "closed": (after.rlike(r"[\s,;:.)]") | (after == "")).cast("int"),
+        "head": F.length(F.regexp_extract(value, "[0-9]+", 0)), "tail": F.length(F.regexp_extract(value, "([0-9]+)[^0-9]*$", 1)),
     }
-    sure = F.exists(base, lambda b: (b["kind"] == span["kind"]) & _overlaps(span, b))
     taken = F.exists(base, lambda b: _overlaps(span, b))
     return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
-                    sure.alias("sure"), taken.alias("taken"),
+                    taken.alias("taken"),
                     F.struct(*[numbers[f].cast("double").alias(f) for f in FEATURES]).alias("x"))
 
 
@@ -126,7 +171,7 @@ def proposals(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``_base``, the confirmed strict matches, and ``_wide``, the proposals."""
     whole = tx.whole(text)
     found = docs.withColumn("_base", _spans(whole, STRICT, confirmed)).withColumn(
-        "_found", _spans(whole, WIDE, lambda kind, value: F.length(digits(value)) <= 19))
+        "_found", _spans(whole, WIDE, possible))
     # Each proposal gets the strict matches as an argument: a column named inside the
     # function may be replaced by its definition and worked out again for every element.
     described = F.zip_with("_found", F.array_repeat("_base", F.size("_found")), lambda s, base: _described(whole, s, base))
@@ -139,15 +184,31 @@ class ProposalModel:
     thresholds: dict[int, float]
 
 
+def examples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Features of proposals in rewritten spans (``good`` is 1) and in plain numbers (0), each in
+    the surroundings of a confirmed span."""
+    whole = tx.whole(text)
+    spans = docs.select(whole.alias("_text"), F.explode(F.slice(_spans(whole, STRICT, confirmed), 1, DOC_SPANS)).alias("s"))
+    begin = F.greatest(F.col("s.start") - CONTEXT, F.lit(0))
+    made = F.concat(F.transform(rewritten(F.col("s.kind"), F.col("s.value")), lambda v: F.struct(v.alias("value"), F.lit(1).alias("good"))),
+                    F.transform(plain_numbers(F.col("s.value")), lambda v: F.struct(v.alias("value"), F.lit(0).alias("good"))))
+    placed = (spans.select("s.kind", F.substring("_text", begin + 1, F.col("s.start") - begin).alias("before"),
+                           F.substring("_text", F.col("s.end") + 1, F.lit(CONTEXT)).alias("after"), F.explode(made).alias("m"))
+              .select("kind", "m.good", F.length("before").alias("start"), (F.length("before") + F.length("m.value")).alias("end"),
+                      F.concat("before", "m.value", "after").alias("text")))
+    return (proposals(placed).select("kind", "good", "start", "end", F.explode("_wide").alias("w"))
+            .where("w.start < end AND start < w.end AND (good = 0 OR w.kind = kind)").select("good", "w.x.*"))
+
+
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int = SAMPLE_DOCS) -> ProposalModel | None:
-    """Fit on the proposals in about ``rows`` documents, a fifth of them held back.
+    """Fit on examples made of about ``rows`` documents, a fifth of them held back.
 
-    A kind gets the lowest threshold above which 95 % of its held-back proposals
-    are confirmed, or none if no threshold does that. Too few proposals, or
-    proposals of one sort only, give no model.
+    A kind gets the lowest threshold above which 95 % of its held-back examples
+    are personal data, or none if no threshold does that. A kind that no plain
+    number looks like (addresses) takes all its proposals. Too few examples, or
+    examples of one sort only, give no model.
     """
-    seen = (proposals(tx.bounded_sample(docs.select(key, text), key, rows), text)
-            .select(F.explode("_wide").alias("w")).select("w.sure", "w.x.*").collect())
+    seen = examples(tx.bounded_sample(docs.select(key, text), key, rows), text).collect()
     table = np.array(sorted(map(tuple, seen)), np.float64).reshape(-1, len(FEATURES) + 1)
     y, x = table[:, 0], np.nan_to_num(table[:, 1:], nan=-1)
     if len(y) < LEAST_PROPOSALS or len(np.unique(y)) < 2:
@@ -157,6 +218,9 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", rows: int = SA
     margin, thresholds = trees.margin(x[back]), {}
     for kind in np.unique(x[:, 0]).astype(int).tolist():
         mine = x[back][:, 0] == kind
+        if y[x[:, 0] == kind].all():
+            thresholds[kind] = ANY
+            continue
         order = np.argsort(-margin[mine])
         precise = np.flatnonzero(np.cumsum(y[back][mine][order]) / np.arange(1, mine.sum() + 1) >= LEAST_PRECISION)
         if len(precise):

@@ -173,6 +173,22 @@ def test_personal_data(docs):
     assert by_id(personal_data.redact(docs, None))[10]["text"] == "Mail <email> or <phone>, <ip>, <card>!"
 
 
+def test_personal_data_in_other_forms(spark):
+    rng = np.random.default_rng(9)
+    # All addresses and numbers are made up for the test.
+    sure = ["+1 ({}) 555-{}", "jo.{}@mail{}.example.com", "10.1.0.7", "4111 1111 1111 1111"]
+    rows = [(i, f"the cat {sure[i % 4].format(rng.integers(200, 999), rng.integers(1000, 9999))} was there") for i in range(400)]
+    rows += [(i, f"the dog ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)} was there") for i in range(400, 600)]
+    model = personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = [("phone", "(212) 555-0123"), ("phone", "212-555-0123"), ("email", "jo [at] ex [dot] org"), ("ip", "10[.]0[.]0[.]1"),
+             ("card", "4111.1111.1111.1111")]
+    plain = ["2024-05-17", "17/05/2024", "1.234.567", "999[.]0[.]0[.]1", "4111.1111.1111.1112"]
+    texts = [(i, f"and a {v} in it") for i, v in enumerate([v for _, v in found] + plain)]
+    spans = by_id(personal_data.find(spark.createDataFrame(texts, "doc_id long, text string"), model)
+                  .withColumn("all", personal_data.written("spans")))
+    assert [spans[i]["all"] for i in range(len(texts))] == [f"{k}:6:{6 + len(v)}" for k, v in found] + [""] * len(plain)
+
+
 def test_licenses_with_a_missing_word(spark):
     line = "x.\nThis work is licensed under the GNU Public License, version 3. é"
     rows = [(1, line), (2, None), (3, "nothing of the kind is licensed"), (4, "é RELEASED under the\nMIT license")]

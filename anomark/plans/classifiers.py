@@ -295,25 +295,30 @@ def sequence_classifier_fit(spark: SparkSession, folder: str, kind: str = "gru",
                             loss: str = "bce_weighted", seed: int = 42,
                             max_epochs: int = MAX_EPOCHS, patience: int = PATIENCE,
                             out_dir: str | None = None) -> DataFrame:
-    """Fit one classifier on the network train windows with early stopping on
-    the validation windows; returns the per-epoch history (with the best
-    epoch). With ``out_dir`` the history and best weights are written as the
-    run artefact tables."""
+    """Fit a classifier on the network train windows and one per fold of the
+    valve recordings, with early stopping on the validation windows; returns the
+    per-epoch history of every fit (with the best epoch). With ``out_dir`` the
+    histories and best weights are written as the run artefact tables."""
     if kind not in MODELS or loss not in LOSSES:
         raise ValueError(f"model must be one of {MODELS} and loss one of {LOSSES}")
-    win = cut_lineage(network_split_windows(spark, folder))
-    fid = build_run_id(F.lit("network"), F.lit(kind), F.lit("original"), F.lit(seed),
-                       F.lit(None).cast("int"), F.lit(loss == "bce_weighted"))
-    name = spark.range(1).select(fid.alias("n")).first()["n"]
-    train = win.where(F.col("split") == "train").withColumn("fit_id", F.lit(name))
-    val = win.where(F.col("split") == "val").withColumn("fit_id", F.lit(name))
-    pw = 1.0
-    if loss == "bce_weighted":
-        pw = float(_train_pos_weight(train).first()["pos_weight"])
-    configs = {name: {"kind": kind, "pos_weight": pw, "seed": seed}}
-    history, weights, best = fit_classifiers(train, val, configs, len(NETWORK_FEATURES),
-                                             max_epochs=max_epochs, patience=patience)
-    names = {name: name}
+    sources = {"network": (network_split_windows(spark, folder).withColumn("fold", F.lit(None).cast("int")), NETWORK_FEATURES),
+               "valves": (valve_split_windows(spark, folder), VALVE_FEATURES)}
+    history, weights, best = [], {}, {}
+    for dataset, (windows, features) in sources.items():
+        fid = build_run_id(F.lit(dataset), F.lit(kind), F.lit("original"), F.lit(seed),
+                           F.col("fold").cast("int"), F.lit(loss == "bce_weighted"))
+        win = cut_lineage(windows.withColumn("fit_id", fid).select("fit_id", "split", "key", "x", "label"))
+        train, val = win.where(F.col("split") == "train"), win.where(F.col("split") == "val")
+        configs = {r["fit_id"]: {"kind": kind, "seed": seed,
+                                 "pos_weight": float(r["pos_weight"]) if loss == "bce_weighted" else 1.0}
+                   for r in _train_pos_weight(train).collect()}
+        if not configs:
+            continue
+        h, w, b = fit_classifiers(train, val, configs, len(features), max_epochs=max_epochs, patience=patience)
+        history += h
+        weights.update(w)
+        best.update(b)
+    names = {fid: fid for fid in best}
     hist = _history_frame(spark, history, best, names)
     if out_dir:
         sinks.write_parquet(hist, f"{out_dir}/history")

@@ -77,3 +77,9 @@ def test_tree_reduce_equals_direct_average(spark):
     total = sum(n for n, _ in blobs)
     for k in ("a", "b"):
         assert np.allclose(got[k], sum(w[k] for _, w in blobs) / total)
+
+
+def test_both_datasets_are_learnt_from(spark, sf0001):
+    history = classifiers.sequence_classifier_fit(spark, sf0001, max_epochs=1).collect()
+    assert sorted(r["run_id"].split("_")[0] for r in history) == ["network"] + ["valves"] * 5
+    assert all(r["epoch"] == 1 and r["train_loss"] > 0 for r in history)

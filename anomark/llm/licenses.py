@@ -4,7 +4,9 @@ The winnowed fingerprints of all templates (three-word windows, the smallest
 hash of every two neighbours) form a small inverted index. A window of a
 document that is in the index proposes a template and where it would start. A
 banded alignment of template and document words around that place tells how
-much of the template is there, and where.
+much of the template is there, and where. The words that tell variants of a
+licence apart (version numbers, NonCommercial, Lesser and the like) must be the
+same in both.
 """
 
 from __future__ import annotations
@@ -38,6 +40,44 @@ def tokens(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return at, sizes, tx.word_hashes(plain, at, sizes)
 
 
+def _hashes(names: list[str]) -> dict[int, str]:
+    data = np.frombuffer(f" {' '.join(names)} ".encode() + b" " * tx.PAD, np.uint8)
+    return dict(zip(tokens(data)[2].tolist(), names))
+
+
+VARIANTS = {"nc": "nc", "noncommercial": "nc", "sa": "sa", "sharealike": "sa", "nd": "nd", "noderivatives": "nd", "noderivs": "nd",
+            "lesser": "lesser", "library": "library", "affero": "affero", "neither": "neither"}
+VARIANT_HASHES = _hashes(list(VARIANTS))
+NUMBER_HASHES = _hashes([f"{v}{n}" for v in ("", "v") for n in range(10)])
+# A number after one of these is a version; others number sections.
+NUMBERED_HASHES = _hashes(["version", "v", "license", "licence", "by", "attribution", "gpl", "lgpl", "agpl", "mpl", "cc0", *VARIANTS])
+MARK_HASHES = np.array([*VARIANT_HASHES, *NUMBER_HASHES], np.uint64)
+
+
+def variant_marks(at: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> list[tuple[int, str]]:
+    """Places and names of the words that tell variants apart; a version's zeros do not count."""
+    marks, version_at = [], -2
+    for i in np.flatnonzero(np.isin(words, MARK_HASHES)).tolist():
+        word = int(words[i])
+        if word in VARIANT_HASHES:
+            marks.append((i, VARIANTS[VARIANT_HASHES[word]]))
+            continue
+        number = NUMBER_HASHES[word]
+        gap = int(at[i] - at[i - 1] - sizes[i - 1]) if i else 0
+        before = int(words[i - 1]) if i else 0
+        if (number[0] == "v" or (version_at == i - 1 and gap == 1)
+                or (before in NUMBERED_HASHES and (gap == 1 or NUMBERED_HASHES[before] in ("version", "v")))):
+            version_at = i
+            if number[-1] != "0":
+                marks.append((i, number[-1]))
+    return marks
+
+
+def same_variant(template: list[str], marks: list[tuple[int, str]], first: int, last: int) -> bool:
+    """Whether the marks from ``first`` to ``last``, with a variant just before and a number just after, are the template's."""
+    return template == [m for i, m in marks if first <= i <= last or (i == first - 1 and not m.isdigit()) or (i == last + 1 and m.isdigit())]
+
+
 def windows(words: np.ndarray) -> np.ndarray:
     """Hashes of all runs of three words."""
     n = max(len(words) - WINDOW + 1, 0)
@@ -52,11 +92,12 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]]):
         self.names = [name for name, _ in templates]
-        self.words, found = [], defaultdict(set)
+        self.words, self.marks, found = [], [], defaultdict(set)
         for t, (_, text) in enumerate(templates):
             data = np.frombuffer(f" {text} ".encode() + b" " * tx.PAD, np.uint8)
-            words = tokens(data)[2]
+            at, sizes, words = tokens(data)
             self.words.append(words)
+            self.marks.append([m for _, m in variant_marks(at, sizes, words)])
             prints = windows(words)
             for i in range(max(len(prints) - NEIGHBOURS + 1, min(len(prints), 1))):
                 place = i + int(prints[i:i + NEIGHBOURS].argmin())
@@ -129,7 +170,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: li
             rows = [[] for _ in range(len(part))]
             for i, proposed in proposals.items():
                 first, last = np.searchsorted(row, [i, i + 1])
-                rows[i] = _confirmed(proposed, index, words[first:last], int(first), least_coverage)
+                rows[i] = _confirmed(proposed, index, words[first:last], int(first), least_coverage,
+                                     variant_marks(at[first:last], sizes[first:last], words[first:last]))
                 raw = data[offsets[i] + 1:offsets[i + 1]].tobytes()
                 base = int(offsets[i]) + 1
                 for notice in rows[i]:
@@ -143,7 +185,8 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text", templates: li
     return docs.select(key, F.arrow_udf(notices, FOUND)(tx.fenced(text)).alias("licenses"))
 
 
-def _confirmed(proposed: set, index: TemplateIndex, words: np.ndarray, first: int, least_coverage: float) -> list[dict]:
+def _confirmed(proposed: set, index: TemplateIndex, words: np.ndarray, first: int, least_coverage: float,
+               marks: list[tuple[int, str]]) -> list[dict]:
     """Aligned notices of one document that reach the coverage and do not overlap."""
     aligned, reach = [], {}
     for t, start in sorted(proposed):
@@ -151,7 +194,7 @@ def _confirmed(proposed: set, index: TemplateIndex, words: np.ndarray, first: in
             continue
         reach[t] = start + BAND // 2
         n, a, b = align(index.words[t], words, start - first)
-        if n and n >= least_coverage * len(index.words[t]):
+        if n and n >= least_coverage * len(index.words[t]) and same_variant(index.marks[t], marks, a, b):
             aligned.append((-n, a + first, b + first, t))
     kept = []
     for n, a, b, t in sorted(aligned):

@@ -200,6 +200,18 @@ def test_licenses_with_a_missing_word(spark):
     assert [(n["license"], n["start"]) for n in found[4]["licenses"]] == [("MIT", 2)]
 
 
+def test_variants_of_a_license_are_told_apart(spark):
+    lines = {"under the GNU General Public License, version 2": "GPL-2.0", "Licensed under CC BY 4.0": "CC-BY-4.0",
+             "Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0", "the Mozilla Public License 2.0": "MPL-2.0",
+             "the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "Licensed under CC BY-NC-ND 3.0": "CC-BY-NC-ND-3.0",
+             "under the GNU Affero General Public License v3": "AGPL-3.0", "Creative Commons CC0 1.0 Universal": "CC0-1.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": "GPL-2.0",
+             "Licensed under the Apache License, Version 2.0.": "Apache-2.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0"}
+    found = by_id(licenses.scan(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    assert [[n["license"] for n in found[i]["licenses"]] for i in range(len(lines))] == [[name] for name in lines.values()]
+
+
 def test_masked_model_prefers_the_order_it_learnt(spark):
     lines = [(i, " ".join(["red green blue white"] * 60)) for i in range(40)]
     docs = spark.createDataFrame(lines, "doc_id long, text string").coalesce(1)

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomark.llm import byte_bpe, exact_dedup, language, licenses, masked_lm, mixing, personal_data, quality, simhash, toxicity
+from anomark.llm import byte_bpe, exact_dedup, infill, language, licenses, masked_lm, mixing, personal_data, piece_bpe, quality, ranked_search, simhash, toxicity
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +104,23 @@ def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
     return (docs.withColumn("found", language.identify("text", model))
             .select("doc_id", held_out.alias("held_out"), F.col("found.lang").alias("lang_pred"),
                     "found.score", "found.accepted"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    made = documents(spark, folder).select("doc_id", infill.rearranged("text", "doc_id").alias("e"))
+    return made.select("doc_id", "e.n", "e.form", "e.prefix_chars", "e.middle_chars", F.sha2("e.output", 256).alias("output_sha256"),
+                       F.sha2(infill.restored("e.output", "e.form"), 256).alias("restored_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.ranked_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and digests of every document's piece ids, and of the text decoded from them."""
+    model = piece_bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+    docs = documents(spark, folder).select("doc_id", piece_bpe.encode("text", model, spark).alias("ids"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                       F.sha2(piece_bpe.decode("ids", model, spark), 256).alias("decoded_sha256"))

@@ -6,13 +6,14 @@ one boundary in common agree from there on. A long text is cut into overlapping
 chunks, which different tasks split into pieces at the same time; where the
 boundaries of two neighbours meet in their overlap, the later chunk takes over.
 If they never meet there (a piece longer than the overlap), the rest of the
-text stays one segment. A text of one chunk needs no stitching.
+text stays one segment. A text of one chunk needs no stitching. The pieces are then
+encoded one by one, and those that a worker remembers are not encoded again.
 """
 
 from __future__ import annotations
 
 import base64
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,15 @@ from anomark.llm import text as tx
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
+# Pieces whose ids a Python worker remembers, of up to so many characters.
+REMEMBERED, LONGEST = 1 << 18, 64
 # A boundary this near to the end of a chunk may depend on text that the chunk lacks.
 UNSURE = 4
 
 
+PIECES = regex.compile(PATTERN)
+
+
 class Vocabulary:
     """Token bytes and their ranks, with what encoding and decoding derive from them."""
 
@@ -64,13 +70,21 @@ class Vocabulary:
     def tokens(self) -> dict[int, bytes]:
         return {rank: token for token, rank in self.ranks.items()}
 
+    def encode_piece(self, piece: str) -> bytes:
+        return np.array(self.encoding._encode_single_piece(piece), "<u4").tobytes()
+
+    @cached_property
+    def remembered(self):
+        return lru_cache(REMEMBERED)(self.encode_piece)
+
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
+        known = self.remembered
+        return b"".join([known(piece) if len(piece) <= LONGEST else self.encode_piece(piece) for piece in PIECES.findall(text)])
 
 
 def boundaries(chunk: str) -> np.ndarray:
     """Ends of the pieces of a chunk that do not depend on what follows the chunk."""
-    ends = np.fromiter((m.end() for m in regex.finditer(PATTERN, chunk)), np.int64)
+    ends = np.fromiter((m.end() for m in PIECES.finditer(chunk)), np.int64)
     return ends[ends <= len(chunk) - UNSURE]
 
 
@@ -93,8 +107,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
            chunk: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``docs`` with the token ids of each whole text, as little-endian 32-bit integers.
 
-    Null counts as empty and has no ids. ``overlap`` is smaller than ``chunk``.
+    Null counts as empty and has no ids. ``overlap`` is smaller than ``chunk``. A
+    column that is already named like ``ids`` is replaced.
     """
+    docs = docs.drop(ids)
     vocabulary = vocabulary.on_executors(docs.sparkSession)
 
     def whole_texts(column: pa.Array) -> pa.Array:
@@ -124,8 +140,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     read = pieces.withColumn("ends", F.arrow_udf(piece_ends, "binary")("chunk"))
     joined = (read.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "chunk", "ends"))).alias("parts"))
               .select(F.col("digest").alias("_digest"), F.arrow_udf(stitched, "binary").asNondeterministic()("parts").alias(ids)))
-    long = docs.where(many).withColumn("_of", digest).join(joined, F.col("_of") == F.col("_digest"))
-    return short.unionByName(long.select(*docs.columns, ids))
+    rest = docs.where(many)
+    long = rest.join(joined, F.sha2(tx.whole(rest[text]), 256) == joined["_digest"])
+    return short.unionByName(long.select(*[rest[name] for name in docs.columns], joined[ids]))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary, spark: SparkSession) -> Column:

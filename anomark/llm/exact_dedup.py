@@ -87,8 +87,9 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """The documents that stay, with all their columns.
 
     A row that repeats a dropped row's key with another text is judged by its own text.
+    The dropped rows grow with the corpus, so they are merged with the documents at every size.
     """
     dropped = cut_lineage(exact_duplicates(docs, key, text).where("NOT kept")
-                          .select(F.col(key).alias("id"), "text_sha256").distinct())
-    same_text = F.sha2(normalised(docs[text]), 256) == dropped["text_sha256"]
-    return docs.join(dropped, docs[key].eqNullSafe(dropped["id"]) & same_text, "left_anti")
+                          .select(F.col(key).alias("id"), F.unhex("text_sha256").alias("digest")).distinct())
+    same_text = F.unhex(F.sha2(normalised(docs[text]), 256)) == dropped["digest"]
+    return docs.join(dropped.hint("merge"), docs[key].eqNullSafe(dropped["id"]) & same_text, "left_anti")

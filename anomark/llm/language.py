@@ -173,5 +173,8 @@ def identify(text: Column | str, model: LanguageModel | None) -> Column:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
-    """The rows whose language is told with enough confidence, all columns as they are."""
-    return docs.where(identify(text, model)["accepted"])
+    """The rows whose language is told with enough confidence, all columns as they are.
+
+    Without a model (no row was labelled) no language can be told, and every row stays.
+    """
+    return docs.where(identify(text, model)["accepted"]) if model else docs

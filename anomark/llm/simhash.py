@@ -166,8 +166,9 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents with the smallest key of their group of near duplicates.
 
-    All rows with that key stay, and all rows of a group without any key.
+    All rows with that key stay, and all rows of a group without any key. The dropped
+    rows grow with the corpus, so they are merged with the documents at every size.
     """
     found = _grouped(docs, key, text, shingle_words, most_bits)
     dropped = cut_lineage(found.where("NOT id <=> component_id").select("id", "mark").distinct())
-    return docs.join(dropped, docs[key].eqNullSafe(dropped["id"]) & (F.xxhash64(tx.whole(docs[text])) == dropped["mark"]), "left_anti")
+    return docs.join(dropped.hint("merge"), docs[key].eqNullSafe(dropped["id"]) & (F.xxhash64(tx.whole(docs[text])) == dropped["mark"]), "left_anti")

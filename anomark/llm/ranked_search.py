@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ TOP = 10
 BLOCK = 1 << 24
 # Documents of an index part that an item's first visit takes at least.
 FIRST_VISIT = 256
-# Documents whose part of the index one task searches.
-TASK_DOCUMENTS = 1 << 15
+# Terms of documents whose part of the index one task searches, and postings that it holds at a time.
+TASK_TERMS, PART = 1 << 24, 1 << 20
 NO_KEY = (1 << 63) - 1
 INDEX = "key long, n long, terms array<int>, tfs array<int>"
 
@@ -120,6 +121,15 @@ class Strata:
             left, visit = left[taken:], 4 * visit
 
 
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows with about ``PART`` postings together; at least one row each."""
+    ends, start = batch["terms"].offsets.to_numpy(), 0
+    while start < batch.num_rows:
+        end = max(int(np.searchsorted(ends, ends[start] + PART, "right")) - 1, start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def ranked_documents(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text",
                      item: str = "item_id", item_text: str = "text", top: int = TOP) -> DataFrame:
     """The ``top`` documents with the highest scores above zero for each item.
@@ -138,9 +148,7 @@ def ranked_documents(docs: DataFrame, items: DataFrame, key: str = "doc_id", tex
         part = items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block)
         hits = _search(docs, part, key, text, top)
         found = hits if found is None else found.unionByName(hits)
-    order = Window.partitionBy("item").orderBy(F.desc("score"), "key")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select(F.col("item").alias(item), "rank", F.nullif("key", F.lit(NO_KEY)).alias(key), "score"))
+    return found.select(F.col("item").alias(item), "rank", F.nullif("key", F.lit(NO_KEY)).alias(key), "score")
 
 
 def _search(docs: DataFrame, items: DataFrame, key: str, text: str, top: int) -> DataFrame:
@@ -162,21 +170,23 @@ def _search(docs: DataFrame, items: DataFrame, key: str, text: str, top: int) ->
     def search(batches):
         tops = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in shared.value]
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            terms, keys = batch["terms"], batch["key"].to_numpy()
-            doc = np.repeat(np.arange(len(keys)), np.diff(terms.offsets.to_numpy()))
-            part = Strata(batch["m"].to_numpy(), doc, terms.flatten().to_numpy().astype(np.int64),
-                          batch["tfs"].flatten().to_numpy().astype(np.int64))
-            tops = [part.search(*query, keys, found, top) for query, found in zip(shared.value, tops)]
+            for rows in parts(batch):
+                terms, keys = rows["terms"], rows["key"].to_numpy()
+                doc = np.repeat(np.arange(len(keys)), np.diff(terms.offsets.to_numpy()))
+                part = Strata(rows["m"].to_numpy(), doc, terms.flatten().to_numpy().astype(np.int64),
+                              rows["tfs"].flatten().to_numpy().astype(np.int64))
+                tops = [part.search(*query, keys, found, top) for query, found in zip(shared.value, tops)]
         place = np.repeat(np.arange(len(tops)), [len(k) for k, _ in tops])
         if len(place):
             yield pa.RecordBatch.from_arrays([pa.array(place), *(pa.array(np.concatenate(x)) for x in zip(*tops))],
                                              ["place", "key", "score"])
 
-    # Equal normalisers lie together; the key's hash splits a stratum that is larger than a task.
+    # Dealt out by key, since a stratum may hold any share of the documents and long ones have more postings.
     strata = (index.withColumn("m", F.expr(f"25 + (75 * n * {count}L) div {max(total, 1)}L"))
-              .repartitionByRange(-(-count // TASK_DOCUMENTS) or 1, "m", F.xxhash64("key")).sortWithinPartitions("m"))
+              .repartition(total // TASK_TERMS + 1, F.xxhash64("key", "n")).sortWithinPartitions("m"))
     ids = spark.createDataFrame([(i, item) for i, (item, _) in enumerate(asked)],
                                 f"place long, item {items.schema['item'].dataType.simpleString()}")
-    return strata.select("key", "m", "terms", "tfs").mapInArrow(search, "place long, key long, score long").join(F.broadcast(ids), "place").drop("place")
+    found = strata.select("key", "m", "terms", "tfs").mapInArrow(search, "place long, key long, score long")
+    order = Window.partitionBy("place").orderBy(F.desc("score"), "key")
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+            .join(F.broadcast(ids), "place").drop("place"))

@@ -26,8 +26,9 @@ from anomark.llm import text as tx
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # stands for a space in pieces and normalised texts
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words whose ids a Python worker remembers; words with more characters have an agenda of their own.
-REMEMBERED, LONGEST = 1 << 19, 40
-TOGETHER = 1 << 13
+REMEMBERED, LONGEST = 1 << 18, 40
+# Words merged side by side, and bytes of text split into words at a time.
+TOGETHER, PART = 1 << 13, 1 << 20
 # An agenda entry: the place of a piece in the order of scores, then 32 bits of its id or position.
 LOW = (1 << 32) - 1
 NONE = 1 << 62
@@ -162,10 +163,14 @@ def encode(text: Column | str, proto: bytes, spark: SparkSession) -> Column:
     Null counts as empty. An id that differs from the library's stops the job.
     """
     shared = spark.sparkContext.broadcast(proto)
+    return F.arrow_udf(lambda column: checked(column, loaded(shared.value)), "binary").asNondeterministic()(tx.whole(text))
 
-    def checked(column: pa.Array):
-        model = loaded(shared.value)
-        for part in tx.row_slices(column):
+
+def checked(column: pa.Array, model: PieceModel) -> pa.Array:
+    """The ids of texts, compared with those of the library."""
+
+    def rows():
+        for part in tx.row_slices(column, PART):
             texts = part.to_pylist()
             for text, ids in zip(texts, model.encode(texts)):
                 expected = model.library.encode_as_numpy(text, add_bos=True, add_eos=True)
@@ -173,16 +178,28 @@ def encode(text: Column | str, proto: bytes, spark: SparkSession) -> Column:
                     raise ValueError(f"token ids differ from the library's: {text[:200]!r}")
                 yield ids
 
-    return F.arrow_udf(lambda column: tx.binary_array(checked(column)), "binary").asNondeterministic()(tx.whole(text))
+    return tx.binary_array(rows())
 
 
-def decode(ids: Column | str, proto: bytes, spark: SparkSession) -> Column:
-    """The text that token ids stand for; null ids stay null."""
+def joined(column: pa.Array, model: PieceModel) -> pa.Array:
+    """The texts of ids, in parts, so that no list of all ids is held."""
+    rows = (None if x is None else model.library.decode(np.frombuffer(x, "<u4").tolist()).encode()
+            for x in (row.as_py() for row in column))
+    return tx.binary_array(rows).cast(pa.string())
+
+
+def round_trip(text: Column | str, proto: bytes, spark: SparkSession) -> Column:
+    """A struct of ``ids``, as from ``encode``, and ``text``, as ``decode`` gives it for them, from one pass."""
     shared = spark.sparkContext.broadcast(proto)
 
-    def joined(column: pa.Array) -> pa.Array:
-        text_of = loaded(shared.value).library.decode
-        return pa.array([None if x is None else text_of(np.frombuffer(x, "<u4").tolist())
-                         for x in (row.as_py() for row in column)], pa.string())
+    def both(column: pa.Array) -> pa.Array:
+        ids = checked(column, loaded(shared.value))
+        return pa.StructArray.from_arrays([ids, joined(ids, loaded(shared.value))], ["ids", "text"])
 
-    return F.arrow_udf(joined, "string")(ids)
+    return F.arrow_udf(both, "ids binary, text string").asNondeterministic()(tx.whole(text))
+
+
+def decode(ids: Column | str, proto: bytes, spark: SparkSession) -> Column:
+    """The text that token ids stand for; null ids stay null."""
+    shared = spark.sparkContext.broadcast(proto)
+    return F.arrow_udf(lambda column: joined(column, loaded(shared.value)), "string")(ids)

@@ -121,6 +121,6 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and digests of every document's piece ids, and of the text decoded from them."""
     model = piece_bpe.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
-    docs = documents(spark, folder).select("doc_id", piece_bpe.encode("text", model, spark).alias("ids"))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(piece_bpe.decode("ids", model, spark), 256).alias("decoded_sha256"))
+    made = documents(spark, folder).select("doc_id", piece_bpe.round_trip("text", model, spark).alias("p"))
+    return made.select("doc_id", (F.octet_length("p.ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("p.ids", 256).alias("ids_sha256"), F.sha2("p.text", 256).alias("decoded_sha256"))

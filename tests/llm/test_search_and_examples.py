@@ -109,5 +109,5 @@ def test_very_long_runs_are_encoded(spark):
     assert tokens.columns == [*docs.columns, "ids"]
     for row in tokens.select("doc_id", byte_bpe.decode("ids", vocabulary, spark).alias("back")).collect():
         assert bytes(row["back"]).decode() == texts[row["doc_id"]]
-    for row in docs.select("doc_id", piece_bpe.decode(piece_bpe.encode("text", proto, spark), proto, spark).alias("back")).collect():
+    for row in docs.select("doc_id", piece_bpe.round_trip("text", proto, spark)["text"].alias("back")).collect():
         assert row["back"] == texts[row["doc_id"]]

@@ -51,6 +51,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """A new folder for what one run of a job writes, in the shared checkpoint folder."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/jobs/{job}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the checkpoint folder and read it back.
 

@@ -219,6 +219,20 @@ def fit_fold_components(sums: DataFrame, group_col: str | None, features: Sequen
     return sums.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(solve, schema)
 
 
+def mean_components(segments: DataFrame, params: DataFrame, features: Sequence[str],
+                    keys: Sequence[str], out_col: str = "value") -> DataFrame:
+    """The mean first component of each segment, from its sums (see ``segment_sums``).
+
+    Imputation, scaling and projection are linear, so they are applied to the sums:
+    a missing value adds nothing, since it is replaced by the mean that scaling takes off.
+    """
+    total = sum((F.coalesce(F.col(f"s_{c}"), F.lit(0.0)) - F.col(f"c_{c}") * F.col(f"_m_{c}")) / F.col(f"_s_{c}") * F.col(f"_l_{c}")
+                for c in features)
+    fitted = params.select(*keys, *[F.coalesce(f"{p}_{c}", F.lit(0.0)).alias(f"_{p}_{c}") for c in features for p in ("m", "s", "l")])
+    return (segments.join(F.broadcast(fitted), list(keys)).withColumn(out_col, total / F.col("rows"))
+            .drop(*[f"_{p}_{c}" for c in features for p in ("m", "s", "l")], *[f"{p}_{c}" for c in features for p in ("s", "c")]))
+
+
 def apply_fold_components(df: DataFrame, params: DataFrame, features: Sequence[str],
                           keys: Sequence[str], out_col: str = "pc1") -> DataFrame:
     """Impute, scale and project every row with its key's fitted parameters

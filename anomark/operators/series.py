@@ -14,7 +14,7 @@ primitive here puts a whole series into one window partition:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 def series_position(df: DataFrame, series_cols: Sequence[str], order_cols: Sequence[str],
                     pos_col: str = "pos", span: Column | None = None,
-                    block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                    block_rows: int = DEFAULT_BLOCK_ROWS, n_col: str | None = None) -> DataFrame:
     """Number rows densely from 0 within each series in ``order_cols`` order.
 
     ``order_cols`` must make the order total (end with a unique key).
@@ -40,25 +40,29 @@ def series_position(df: DataFrame, series_cols: Sequence[str], order_cols: Seque
     (series, block) and shifted by the row count of the earlier blocks, taken
     from a small summary. The blocks are a pure function of the values, so the
     numbering does not depend on input order, partitioning or retries, and a
-    series holding a large share of all rows is spread over many tasks.
+    series holding a large share of all rows is spread over many tasks. With
+    ``n_col`` the row count of the series is added.
 
     Without ``span`` a series is numbered by one window partition.
     """
     series_cols, order_cols = list(series_cols), list(order_cols)
     if span is None:
         w = Window.partitionBy(*series_cols).orderBy(*_cols(order_cols))
-        return df.withColumn(pos_col, F.row_number().over(w) - 1)
+        out = df.withColumn(pos_col, F.row_number().over(w) - 1)
+        return with_series_length(out, series_cols, n_col) if n_col else out
     x = df.withColumn("_span", span.cast("double"))
     ext = x.groupBy(*series_cols).agg(F.count(F.lit(1)).alias("_cnt"),
                                       F.min("_span").alias("_lo"), F.max("_span").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) * F.lit(float(block_rows)) / F.col("_cnt")
-    ext = ext.select(*series_cols, "_lo",
+    ext = ext.select(*series_cols, "_lo", *([F.col("_cnt").alias(n_col)] if n_col else []),
                      F.when(width > 0, width).otherwise(F.lit(1.0)).alias("_width"))
     # A null span sorts first, so its row joins the first block (a series with
     # no span at all is one block); no row is dropped.
     blk = F.coalesce(F.floor((F.coalesce(F.col("_span"), F.col("_lo")) - F.col("_lo"))
                              / F.col("_width")), F.lit(0))
     x = x.join(ext, series_cols).withColumn("_blk", blk).drop("_lo", "_width")
+    # Rows that the join sent to one task by series are dealt out by block.
+    x = x.repartition(*series_cols, "_blk")
     local = Window.partitionBy(*series_cols, "_blk").orderBy(*_cols(order_cols))
     x = x.withColumn("_local", F.row_number().over(local) - 1)
     sizes = x.groupBy(*series_cols, "_blk").agg(F.count(F.lit(1)).alias("_n"))
@@ -110,8 +114,53 @@ def sliding_frames(df: DataFrame, series_cols: Sequence[str], pos_col: str, widt
                                      )).otherwise(F.array(F.struct(blk.alias("b"), F.lit(True).alias("own"))))
     x = (df.withColumn("_v", value)
          .withColumn("_c", F.explode(copies))
-         .withColumn("_b", F.col("_c.b")).withColumn("_own", F.col("_c.own")).drop("_c"))
+         .withColumn("_b", F.col("_c.b")).withColumn("_own", F.col("_c.own")).drop("_c")
+         .repartition(*series_cols, "_b"))
     w = Window.partitionBy(*series_cols, "_b").orderBy(pos_col).rowsBetween(0, width - 1)
     framed = (x.withColumn(frame_col, F.collect_list("_v").over(w))
               .where(F.col("_own") & (F.size(frame_col) >= F.lit(min_width or width))))
     return framed.drop("_v", "_b", "_own")
+
+
+def consecutive_runs(rows: DataFrame, series_cols: Sequence[str], pos_col: str, merged: Mapping[str, tuple[Callable, Column]] | None = None,
+                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The longest runs of rows whose integer positions (0 and up, unique in a series) follow each other.
+
+    Returns the series, ``first`` and ``last`` position of each run and the columns
+    ``merged``: a name with an aggregate that can be applied to its own results (such
+    as ``F.min``) and what it is applied to. Runs are first formed inside blocks of
+    positions; only those that touch a block's end, two of a block at most, are then
+    joined along their series.
+    """
+    keys, merged = list(series_cols), dict(merged or {})
+    pos = F.col(pos_col)
+    x = rows.withColumn("_b", F.floor(pos / F.lit(block_rows))).repartition(*keys, "_b")
+    order = Window.partitionBy(*keys, "_b").orderBy(pos_col)
+    parts = (x.withColumn("_run", pos - F.row_number().over(order)).groupBy(*keys, "_b", "_run")
+             .agg(F.min(pos).alias("first"), F.max(pos).alias("last"), *[f(c).alias(n) for n, (f, c) in merged.items()])
+             .drop("_b", "_run"))
+    touching = (F.col("first") % block_rows == 0) | ((F.col("last") + 1) % block_rows == 0)
+    along = Window.partitionBy(*keys).orderBy("first")
+    begins = F.coalesce(F.lag("last").over(along) + 1 != F.col("first"), F.lit(True))
+    joined = (parts.where(touching).withColumn("_begins", begins.cast("long")).withColumn("_run", F.sum("_begins").over(along))
+              .groupBy(*keys, "_run").agg(F.min("first").alias("first"), F.max("last").alias("last"), *[f(n).alias(n) for n, (f, _) in merged.items()])
+              .drop("_run"))
+    return parts.where(~touching).unionByName(joined)
+
+
+def overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str], left_range: tuple[str, str],
+                right_range: tuple[str, str], width: int = 64) -> DataFrame:
+    """All pairs of rows with equal ``keys`` whose integer ranges (both ends included) share a position.
+
+    Every range is entered into the blocks of ``width`` positions that it touches and pairs
+    meet there, so a row is compared with its neighbours only. Other columns need different names.
+    """
+    (a, b), (c, d) = left_range, right_range
+
+    def entered(df: DataFrame, first: str, last: str) -> DataFrame:
+        return df.withColumn("_cell", F.explode(F.sequence(F.floor(F.col(first) / width), F.floor(F.col(last) / width))))
+
+    met = entered(left, a, b).join(entered(right, c, d), [*keys, "_cell"])
+    # A pair that meets in several blocks counts in that of its first common position.
+    return met.where((F.col(a) <= F.col(d)) & (F.col(c) <= F.col(b))
+                     & (F.col("_cell") == F.floor(F.greatest(a, c) / width))).drop("_cell")

@@ -50,6 +50,22 @@ def paa(df: DataFrame, series_cols: Sequence[str], value_col: str, pos_col: str
     return seg.groupBy(*series_cols, w_col, "segment").agg(*aggs)
 
 
+def segment_sums(df: DataFrame, series_cols: Sequence[str], features: Sequence[str], ws: Sequence[int],
+                 label_col: str, pos_col: str = "pos", n_col: str = "n") -> DataFrame:
+    """What the segment means of any linear mix of ``features`` follow from, for every window size.
+
+    Returns (series..., w, segment, rows, first_pos, last_pos, label) and each feature's
+    sum ``s_*`` and count ``c_*`` of present values. The segments are those of ``paa``.
+    """
+    df = df.withColumn("w", F.explode(F.array(*[F.lit(w) for w in ws])))
+    n = F.col(n_col)
+    k = F.floor(n / F.col("w"))
+    seg = df.where(k >= 1).withColumn("segment", segment_of(F.col(pos_col), n, k))
+    return seg.groupBy(*series_cols, "w", "segment").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(pos_col).alias("first_pos"), F.max(pos_col).alias("last_pos"),
+        F.max(label_col).alias("label"), *[f(c).alias(f"{p}_{c}") for c in features for p, f in (("s", F.sum), ("c", F.count))])
+
+
 def sax(segments: DataFrame, a_col: str = "a", sizes: Iterable[int] = (3,),
         value_col: str = "value", symbol_col: str = "symbol") -> DataFrame:
     """Add the letter of each segment mean for the alphabet size in ``a_col``."""

@@ -47,6 +47,12 @@ def encode(series: DataFrame, series_cols: Sequence[str], value_col: str,
     return cut_lineage(words) if materialize else words
 
 
+def words_of(segments: DataFrame, series_cols: Sequence[str], ws: Sequence[int], alphabets: Sequence[int]) -> DataFrame:
+    """Letters and words of labelled segments with ``w`` and ``value``, for each alphabet size, written once."""
+    segments = segments.withColumn("a", F.explode(F.array(*[F.lit(a) for a in alphabets])))
+    return cut_lineage(symbolic.sliding_patterns(symbolic.sax(segments, "a", alphabets), series_cols, max(ws), with_label=True))
+
+
 @dataclass
 class Model:
     """A fitted word model: states and edges keyed by ``model_cols``."""

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anomark.operators import detect, markov, perturb
 from anomark.operators.metrics import classification_metrics, detector_metrics
 from anomark.plans import detector, network, reports, valves
-from anomark.session import cut_lineage
+from anomark.session import cut_lineage, job_folder
 from anomark.sources import sinks
 
 W, A = 4, 3
@@ -32,12 +32,42 @@ METRIC_COLS = ["accuracy", "precision", "recall", "f1"]
 
 def network_pc1_words(spark: SparkSession, folder: str, ws=(W,), alphabets=(A,)) -> DataFrame:
     """Words of every (district, split) of the first-component timeline, span-labelled."""
-    rows, _ = network.prepared_timeline(spark, folder)
+    return timeline_words(network.prepared_timeline(spark, folder)[0], ws, alphabets)
+
+
+def timeline_words(rows: DataFrame, ws=(W,), alphabets=(A,)) -> DataFrame:
+    """Words of a prepared timeline (see ``network.prepared_timeline``)."""
     series = rows.select(*NET_SERIES, "spos", "pc1", "anomaly")
     return detector.encode(series, NET_SERIES, "pc1", ws, alphabets, pos_col="spos",
                            label_col="anomaly")
 
 
+def holdout_decisions(rows: DataFrame) -> tuple[detector.Model, DataFrame]:
+    """The model of the train split of a prepared timeline, and its decisions on the others."""
+    words = timeline_words(rows)
+    model = _fit_train(words, NET_SERIES, ["w", "a"], [W], [A])
+    return model, cut_lineage(detector.score(words.where(F.col("split") != "train"), model, NET_SERIES, [W], THRESHOLD))
+
+
+def holdout_metrics(model: detector.Model, scored: DataFrame) -> DataFrame:
+    """Model size, and classification and ranking metrics of each held-out split."""
+    m = detector_metrics(scored, ["split"], "label", "decision", "score")
+    size = markov.transition_density(model.states, model.edges, ["w", "a"])
+    return m.crossJoin(F.broadcast(size.select("state_count", "transition_density"))).select(
+        "split", "state_count", "transition_density", F.col("decisions").cast("long"),
+        *METRIC_COLS, "roc_auc", "average_precision")
+
+
+def log_entry(result: DataFrame, dataset: str, experiment: Column | None = None) -> DataFrame:
+    """A metrics row as an entry of the experiment log; it lacks only its id and time."""
+    ranking = [c for c in ("roc_auc", "average_precision") if c in result.columns]
+    return result.select(
+        F.lit(dataset).alias("dataset"), (F.lit("holdout") if experiment is None else experiment).alias("experiment"), F.lit("automaton").alias("model"),
+        F.lit(W).alias("window_size"), F.lit(A).alias("alphabet_size"), F.lit(THRESHOLD).alias("threshold"),
+        F.col("state_count").cast("int").alias("state_count"), "transition_density",
+        "accuracy", "precision", "recall", F.col("f1").alias("f1_score"), *ranking)
+
+
 def _fit_train(words: DataFrame, series_cols, model_cols, ws, alphabets) -> detector.Model:
     return detector.fit(words.where(F.col("split") == "train"), series_cols, model_cols,
                         ws, alphabets)
@@ -55,41 +85,46 @@ def _with_summary(per: DataFrame, key: str, cols: Sequence[str], f1: str = "f1")
 # ---------------------------------------------------------------- holdout
 
 def holdout_evaluation(spark: SparkSession, folder: str, out_dir: str | None = None,
-                       clock=None) -> DataFrame:
+                       clock=None, log_path: str | None = None) -> DataFrame:
     """Fit on the train split of every district and evaluate validation and test.
 
-    With ``out_dir``: writes the decision explanations as JSON lines, the
-    unseen-word mappings, and appends one row per split to the experiment log
-    kept in ``out_dir``/experiment_log.
+    Writes the decision explanations as JSON lines and the unseen-word mappings into
+    ``out_dir`` (a new folder by default), and appends one row per split to the log at
+    ``log_path`` (``out_dir``/experiment_log by default). The test result is logged as
+    'holdout', so that the latest holdout result is never one of the validation split.
     """
-    words = network_pc1_words(spark, folder)
-    model = _fit_train(words, NET_SERIES, ["w", "a"], [W], [A])
-    scored = detector.score(words.where(F.col("split") != "train"), model, NET_SERIES, [W],
-                            THRESHOLD)
-    m = detector_metrics(scored, ["split"], "label", "decision", "score")
-    size = markov.transition_density(model.states, model.edges, ["w", "a"])
-    out = m.crossJoin(F.broadcast(size.select("state_count", "transition_density"))).select(
-        "split", "state_count", "transition_density", F.col("decisions").cast("long"),
-        *METRIC_COLS, "roc_auc", "average_precision")
-    if out_dir:
-        out = cut_lineage(out)
-        flat = detect.explanations(scored, NET_SERIES, THRESHOLD)
-        sinks.write_json_lines(detect.nested_explanations(flat, NET_SERIES),
-                               f"{out_dir}/explanations")
-        sinks.write_parquet(scored.where(F.col("current_unseen")).select(
-            *NET_SERIES, "step", "pattern", F.col("mapped_current").alias("mapped_pattern"),
-            "distance"), f"{out_dir}/unseen_mappings")
-        entry = out.select(
-            F.lit("network").alias("dataset"), F.lit("holdout").alias("experiment"),
-            F.lit("symbolic_markov").alias("model"), F.lit(W).alias("window_size"),
-            F.lit(A).alias("alphabet_size"), F.lit(THRESHOLD).alias("threshold"),
-            F.col("state_count").cast("int").alias("state_count"), "transition_density",
-            "accuracy", "precision", "recall", F.col("f1").alias("f1_score"), "roc_auc",
-            "average_precision", F.concat(F.lit("split="), F.col("split")).alias("note"))
-        reports.append_to_log(entry, f"{out_dir}/experiment_log", clock)
+    out_dir = out_dir or job_folder(spark, "holdout_evaluation")
+    model, scored = holdout_decisions(network.prepared_timeline(spark, folder)[0])
+    out = cut_lineage(holdout_metrics(model, scored))
+    flat = detect.explanations(scored, NET_SERIES, THRESHOLD)
+    sinks.write_json_lines(detect.nested_explanations(flat, NET_SERIES), f"{out_dir}/explanations")
+    sinks.write_parquet(scored.where(F.col("current_unseen")).select(
+        *NET_SERIES, "step", "pattern", F.col("mapped_current").alias("mapped_pattern"),
+        "distance"), f"{out_dir}/unseen_mappings")
+    experiment = F.when(F.col("split") == "test", "holdout").otherwise("validation")
+    reports.append_to_log(log_entry(out, "network", experiment), log_path or f"{out_dir}/experiment_log", clock)
     return out
 
 
+def logged_evaluation(spark: SparkSession, folder: str, log_path: str | None = None, clock=None) -> DataFrame:
+    """Evaluate the detector on both datasets, log the results and report the latest ones from the log.
+
+    The log lies at ``log_path``; an absent one is created. By default a new log is started
+    with the entries of the table ``experiment_log``. Without ``clock`` the entries get the
+    present time, or that of the last entry and a second if that is later.
+    """
+    log_path = log_path or reports.started_log(spark, folder)
+    model, scored = holdout_decisions(network.prepared_timeline(spark, folder)[0])
+    network_result = holdout_metrics(model, scored.where("split = 'test'"))
+    words = valves.words_in_folds(cut_lineage(valves.readings(spark, folder)), only_fold=0)
+    results = log_entry(network_result, "network").unionByName(
+        log_entry(valves.fold_metrics(words), "valves"), allowMissingColumns=True)
+    reports.append_to_log(results, log_path, clock)
+    log = reports.readable(spark.read.parquet(log_path))
+    counts = log.groupBy("dataset").agg(F.count("*").alias("log_rows"))
+    return reports.latest_of(log).drop("logged_at").join(counts, "dataset")
+
+
 # ---------------------------------------------------------------- parameter grid
 
 def parameter_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,10 +172,10 @@ def noise_robustness(spark: SparkSession, folder: str, seeds=perturb.SEEDS,
                    F.coalesce("unseen_count", F.lit(0)).cast("double").alias("unseen_count"),
                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in METRIC_COLS]))
     out = _with_summary(per, "seed", ["unseen_count"] + METRIC_COLS)
-    if out_dir:
-        out = cut_lineage(out)
-        sinks.write_parquet(out.where(F.col("seed").isNotNull()), f"{out_dir}/per_seed")
-        sinks.write_parquet(out.where(F.col("seed").isNull()), f"{out_dir}/summary")
+    out_dir = out_dir or job_folder(spark, "noise_robustness")
+    out = cut_lineage(out)
+    sinks.write_parquet(out.where(F.col("seed").isNotNull()), f"{out_dir}/per_seed")
+    sinks.write_parquet(out.where(F.col("seed").isNull()), f"{out_dir}/summary")
     return out
 
 
@@ -178,41 +213,37 @@ def unseen_robustness(spark: SparkSession, folder: str, seeds=perturb.SEEDS,
            .select(F.col("seed").cast("int"), F.col("mutated").cast("long"),
                    F.coalesce("unseen_count", F.lit(0)).cast("long").alias("unseen_count"),
                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in METRIC_COLS]))
-    if out_dir:
-        out = cut_lineage(out)
-        near = detect.nearest_states(
-            unseen.select("seed", "w", "a", F.col("pattern").alias("unseen_pattern")).distinct()
-            .drop("seed"), model.states, ["w", "a"], [W])
-        maps = (unseen.select("seed", "w", "a", F.col("pattern").alias("unseen_pattern")).distinct()
-                .join(near, ["w", "a", "unseen_pattern"], "left")
-                .select("seed", "unseen_pattern", "mapped_pattern", "distance"))
-        sinks.write_parquet(maps, f"{out_dir}/unseen_mappings")
-        summary = out.agg(*[F.avg(c).alias(f"{c}_mean") for c in ["unseen_count"] + METRIC_COLS],
-                          *[F.stddev_samp(c).alias(f"{c}_std") for c in ["unseen_count"] + METRIC_COLS])
-        sinks.write_parquet(summary, f"{out_dir}/summary")
+    out_dir = out_dir or job_folder(spark, "unseen_robustness")
+    out = cut_lineage(out)
+    near = detect.nearest_states(
+        unseen.select("seed", "w", "a", F.col("pattern").alias("unseen_pattern")).distinct()
+        .drop("seed"), model.states, ["w", "a"], [W])
+    maps = (unseen.select("seed", "w", "a", F.col("pattern").alias("unseen_pattern")).distinct()
+            .join(near, ["w", "a", "unseen_pattern"], "left")
+            .select("seed", "unseen_pattern", "mapped_pattern", "distance"))
+    sinks.write_parquet(maps, f"{out_dir}/unseen_mappings")
+    summary = out.agg(*[F.avg(c).alias(f"{c}_mean") for c in ["unseen_count"] + METRIC_COLS],
+                      *[F.stddev_samp(c).alias(f"{c}_std") for c in ["unseen_count"] + METRIC_COLS])
+    sinks.write_parquet(summary, f"{out_dir}/summary")
     return out
 
 
 # ---------------------------------------------------------------- transfer
 
-def _dataset_series(spark: SparkSession, folder: str) -> DataFrame:
-    """(dataset, split, series, pos, pc1, anomaly) for valves fold 0 and the network."""
-    vrows, _ = valves.prepared_folds(spark, folder)
-    v = vrows.where(F.col("fold") == 0).select(
-        F.lit("valves").alias("dataset"), "split", F.col("source_file").alias("series"),
-        "pos", "pc1", F.col("anomaly").cast("double").alias("anomaly"))
-    nrows, _ = network.prepared_timeline(spark, folder)
-    n = nrows.where(F.col("split") != "val").select(
-        F.lit("network").alias("dataset"), "split", F.col("district").alias("series"),
-        F.col("spos").alias("pos"), "pc1", F.col("anomaly").cast("double").alias("anomaly"))
-    return v.unionByName(n)
+def _dataset_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the valve recordings in fold 0 and of the network, keyed by dataset, split and series."""
+    v = valves.words_in_folds(cut_lineage(valves.readings(spark, folder)), only_fold=0)
+    n = network_pc1_words(spark, folder).where(F.col("split") != "val")
+    return (v.drop("fold").withColumnRenamed("source_file", "series").withColumn("dataset", F.lit("valves"))
+            .withColumn("label", F.col("label").cast("double"))
+            .unionByName(n.withColumnRenamed("district", "series").withColumn("dataset", F.lit("network"))
+                         .withColumn("label", F.col("label").cast("double"))))
 
 
 def cross_dataset_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordered (train, test) dataset pair, same-dataset pairs included."""
     series_cols = ["dataset", "split", "series"]
-    words = detector.encode(_dataset_series(spark, folder), series_cols, "pc1", [W], [A],
-                            label_col="anomaly")
+    words = cut_lineage(_dataset_words(spark, folder))
     model = _fit_train(words, series_cols, ["dataset", "w", "a"], [W], [A])
     names = F.array(F.lit("valves"), F.lit("network"))
     test = (words.where(F.col("split") == "test").withColumnRenamed("dataset", "test_dataset")

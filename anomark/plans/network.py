@@ -16,7 +16,7 @@ from anomark.operators import detect, markov, perturb, prepare, symbolic
 from anomark.operators.series import chronological_split, series_position, with_series_length
 from anomark.plans import detector
 from anomark.sources import sinks
-from anomark.session import cut_lineage
+from anomark.session import cut_lineage, job_folder
 from anomark.sources.tables import NETWORK_FEATURES, attack_label, table, typed_network_readings
 
 W, A = 4, 3
@@ -323,14 +323,14 @@ def timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def network_timeline_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Typed timeline; with ``out_dir`` it is written with its label counts."""
+    """Typed timeline, written with its label counts into ``out_dir`` (a new folder by default)."""
     t = timeline(spark, folder)
     out = t.select("row_id", "district", "pos", "datetime", *NETWORK_FEATURES, "anomaly")
-    if out_dir:
-        sinks.write_parquet(out, f"{out_dir}/timeline")
-        out = spark.read.parquet(f"{out_dir}/timeline")
-        sinks.write_parquet(out.groupBy("anomaly").agg(F.count(F.lit(1)).alias("rows")),
-                            f"{out_dir}/label_counts")
+    out_dir = out_dir or job_folder(spark, "network_timeline_ingest")
+    sinks.write_parquet(out, f"{out_dir}/timeline")
+    out = spark.read.parquet(f"{out_dir}/timeline")
+    sinks.write_parquet(out.groupBy("anomaly").agg(F.count(F.lit(1)).alias("rows")),
+                        f"{out_dir}/label_counts")
     return out
 
 
@@ -385,18 +385,18 @@ def prepared_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 def network_split_preparation(spark: SparkSession, folder: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Per-row split and first-component value; with ``out_dir`` also writes the
+    """Per-row split and first-component value. Writes, into ``out_dir`` (a new folder by default), the
     scaled and pc1 tables partitioned by split and a per-split summary."""
     rows, _ = prepared_timeline(spark, folder)
     out = rows.select("row_id", "district", "pos", "split", "pc1", "anomaly")
-    if out_dir:
-        rows = cut_lineage(rows)
-        sinks.write_parquet(rows.select("row_id", "district", "pos", "split", *NETWORK_FEATURES,
-                                        "anomaly"), f"{out_dir}/scaled", ["split"])
-        sinks.write_parquet(rows.select("row_id", "district", "pos", "split", "pc1", "anomaly"),
-                            f"{out_dir}/pc1", ["split"])
-        sinks.write_parquet(split_summary(spark, folder), f"{out_dir}/split_summary")
-        out = rows.select("row_id", "district", "pos", "split", "pc1", "anomaly")
+    out_dir = out_dir or job_folder(spark, "network_split_preparation")
+    rows = cut_lineage(rows)
+    sinks.write_parquet(rows.select("row_id", "district", "pos", "split", *NETWORK_FEATURES,
+                                    "anomaly"), f"{out_dir}/scaled", ["split"])
+    sinks.write_parquet(rows.select("row_id", "district", "pos", "split", "pc1", "anomaly"),
+                        f"{out_dir}/pc1", ["split"])
+    sinks.write_parquet(split_summary(spark, folder), f"{out_dir}/split_summary")
+    out = rows.select("row_id", "district", "pos", "split", "pc1", "anomaly")
     return out
 
 
@@ -608,10 +608,10 @@ def label_alignment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explanation_json_export(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Nested explanations; when ``out_dir`` is given they are also written as JSON lines."""
+    """Nested explanations, written as JSON lines into ``out_dir`` (a new folder by default)."""
     nested = detect.nested_explanations(decision_explanations(spark, folder), ["district"])
-    if out_dir:
-        sinks.write_json_lines(nested, out_dir)
+    out_dir = out_dir or job_folder(spark, "explanation_json_export")
+    sinks.write_json_lines(nested, out_dir)
     return nested
 
 

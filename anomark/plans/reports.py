@@ -8,10 +8,13 @@ takes the current row per result key (latest ``logged_at``, then
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from anomark.session import job_folder
 from anomark.sources import sinks
+from anomark.sources.contents import LOG_TYPES
 from anomark.sources.tables import table
 
 RESULT_KEY = ["dataset", "experiment", "window_size", "alphabet_size", "fold", "seed"]
@@ -114,8 +117,11 @@ FROM d LEFT JOIN b ON b.dataset = d.ds LEFT JOIN h ON h.ds = d.ds
 
 
 def log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return readable(table(spark, folder, "experiment_log"))
+
+
+def readable(log: DataFrame) -> DataFrame:
     """The log with lower-case datasets and metrics read from either layout."""
-    log = table(spark, folder, "experiment_log")
     return log.withColumns({
         "dataset": F.lower(F.col("dataset")),
         "accuracy": F.coalesce("accuracy", "test_accuracy"),
@@ -161,8 +167,8 @@ def best_parameters(spark: SparkSession, folder: str) -> DataFrame:
                                      "mean_f1", "std_f1", "mean_state_count")])
 
 
-def _latest_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    log = log_rows(spark, folder).where(F.col("experiment") == "holdout")
+def _latest_holdout(log: DataFrame) -> DataFrame:
+    log = log.where(F.col("experiment") == "holdout")
     cols = [c for c in log.columns if c != "dataset"]
     latest = log.groupBy("dataset").agg(
         F.max_by(F.struct(*cols), F.struct("logged_at", "entry_id")).alias("_r"))
@@ -170,7 +176,12 @@ def _latest_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_result(spark: SparkSession, folder: str) -> DataFrame:
-    h = _latest_holdout(spark, folder)
+    return latest_of(log_rows(spark, folder))
+
+
+def latest_of(log: DataFrame) -> DataFrame:
+    """The last holdout result of each dataset in a ``readable`` log."""
+    h = _latest_holdout(log)
     return h.select("dataset", "logged_at", "window_size", "alphabet_size", "state_count", *METRICS)
 
 
@@ -184,7 +195,7 @@ def scenario_comparison(spark: SparkSession, folder: str) -> DataFrame:
                  F.coalesce(F.stddev_samp(m), F.lit(0.0)).alias(f"{m}_std")]
     per = runs.groupBy("dataset", F.col("experiment").alias("scenario"),
                        "window_size", "alphabet_size").agg(*aggs)
-    h = _latest_holdout(spark, folder)
+    h = _latest_holdout(log_rows(spark, folder))
     orig = h.select("dataset", F.lit("original").alias("scenario"), "window_size", "alphabet_size",
                     F.lit(1).cast("long").alias("runs"),
                     *[x for m in METRICS for x in (F.col(m).alias(f"{m}_mean"),
@@ -228,24 +239,25 @@ def detector_summary_report(spark: SparkSession, folder: str, out_dir: str | Non
                                     F.col("mean_f1").alias("best_mean_f1")), "dataset", "left")
     for df in pick.values():
         out = out.join(df, "dataset", "left")
-    if out_dir:
-        sinks.write_csv(best, f"{out_dir}/best_parameters")
-        sinks.write_csv(scen, f"{out_dir}/scenario_comparison")
+    out_dir = out_dir or job_folder(spark, "detector_summary_report")
+    sinks.write_csv(best, f"{out_dir}/best_parameters")
+    sinks.write_csv(scen, f"{out_dir}/scenario_comparison")
     return out.select("dataset", "window_size", "alphabet_size", "best_mean_f1", "original_f1",
                       "noise_f1_mean", "mutation_f1_mean")
 
 
 def append_batch(existing: DataFrame, batch: DataFrame, clock=None) -> DataFrame:
-    """New log rows: ``logged_at`` from the injected clock and entry ids after
-    every existing one, in an order that all columns decide. The batch is a
-    handful of result rows."""
-    top = existing.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("_top"))
+    """New log rows: entry ids after every existing one, in an order that all columns
+    decide, and ``logged_at`` from the injected clock. Without a clock it is the present
+    time, or a second after the last entry if that is later. The batch is a handful of result rows."""
+    top = existing.agg(F.coalesce(F.max("entry_id"), F.lit(-1)).alias("_top"), F.max("logged_at").alias("_last"))
     first = ["dataset", "experiment", "window_size", "alphabet_size"]
     order = Window.orderBy(*first, *[c for c in batch.columns if c not in first])
-    stamped = sinks.stamp(batch, clock)
-    return (stamped.crossJoin(F.broadcast(top))
-            .withColumn("entry_id", F.col("_top") + F.row_number().over(order))
-            .drop("_top"))
+    stamped = sinks.stamp(batch, clock).crossJoin(F.broadcast(top))
+    if clock is None:
+        stamped = stamped.withColumn("logged_at", F.greatest("logged_at", F.col("_last") + F.expr("INTERVAL 1 SECOND")))
+    return (stamped.withColumn("entry_id", F.col("_top") + F.row_number().over(order))
+            .drop("_top", "_last"))
 
 
 def holdout_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,26 +269,38 @@ def holdout_copies(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select(*[F.col("_r")[c].alias(c) for c in cols])
 
 
-def experiment_log_append(spark: SparkSession, folder: str, clock=None) -> DataFrame:
-    existing = table(spark, folder, "experiment_log")
-    new = append_batch(existing, holdout_copies(spark, folder), clock)
-    cols = ["entry_id", "logged_at", "dataset", "experiment", "window_size", "alphabet_size", "f1_score"]
-    return existing.select(*cols).unionByName(new.select(*cols))
+def experiment_log_append(spark: SparkSession, folder: str, clock=None, log_path: str | None = None) -> DataFrame:
+    """The log after a batch of results (each dataset's latest holdout row again) was appended.
+
+    The log lies at ``log_path``; by default a new one is started with the entries of the table.
+    """
+    log_path = log_path or started_log(spark, folder)
+    append_to_log(holdout_copies(spark, folder), log_path, clock)
+    return spark.read.parquet(log_path).select(
+        "entry_id", "logged_at", "dataset", "experiment", "window_size", "alphabet_size", "f1_score")
+
+
+def started_log(spark: SparkSession, folder: str) -> str:
+    """A new log that holds the entries of the table ``experiment_log``."""
+    path = f"{job_folder(spark, 'experiment_log')}/log"
+    sinks.write_parquet(_in_log_layout(table(spark, folder, "experiment_log")), path)
+    return path
+
+
+def _in_log_layout(rows: DataFrame) -> DataFrame:
+    """All columns of the log in its order and types; those that ``rows`` lacks are null."""
+    return rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c)
+                         for c, t in ({"entry_id": "long"} | LOG_TYPES).items()])
 
 
 def append_to_log(batch: DataFrame, log_path: str, clock=None) -> None:
-    """Append result rows to the log at ``log_path``; the first append creates it."""
+    """Append result rows to the log at ``log_path``; an absent log is created with all its columns first."""
     spark = batch.sparkSession
     try:
         existing = spark.read.parquet(log_path)
-    except Exception as err:  # an absent log starts empty with the batch's schema
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        existing = None
-    if existing is None:
-        rows = batch.withColumn("entry_id", F.lit(None).cast("long")).limit(0)
-        rows = sinks.stamp(rows, clock)
-        new = append_batch(rows, batch, clock)
-    else:
-        new = append_batch(existing, batch, clock)
-    sinks.append_rows(new, log_path)
+        sinks.write_parquet(_in_log_layout(batch.limit(0)), log_path)
+        existing = spark.read.parquet(log_path)
+    sinks.append_rows(_in_log_layout(append_batch(existing, batch, clock)), log_path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from anomark.functions.runid import (MODELS, build_run_id, canonical_scenario, loss_name,
                                      run_id_parts, with_run_parts)
 from anomark.operators import metrics, significance
+from anomark.session import job_folder
 from anomark.sources import sinks
 from anomark.sources.tables import table
 
@@ -416,15 +417,15 @@ def artifact_summary(history: DataFrame, metric_rows: DataFrame, weights: DataFr
 
 
 def run_artifact_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Summary of each run's artefacts; with ``out_dir`` the three tables are first
-    written there keyed by run id and the summary is taken from the reloaded copies."""
+    """Summary of each run's artefacts. The three tables are first written into ``out_dir`` (a new folder by default),
+    keyed by run id, and the summary is taken from the reloaded copies."""
     h, m, w = run_history(spark, folder), run_metrics(spark, folder), model_weights(spark, folder)
-    if out_dir:
-        for name, df in (("history", h), ("metrics", m), ("weights", w)):
-            sinks.write_parquet(df, f"{out_dir}/{name}")
-        h = spark.read.parquet(f"{out_dir}/history")
-        m = spark.read.parquet(f"{out_dir}/metrics")
-        w = spark.read.parquet(f"{out_dir}/weights")
+    out_dir = out_dir or job_folder(spark, "run_artifact_tables")
+    for name, df in (("history", h), ("metrics", m), ("weights", w)):
+        sinks.write_parquet(df, f"{out_dir}/{name}")
+    h = spark.read.parquet(f"{out_dir}/history")
+    m = spark.read.parquet(f"{out_dir}/metrics")
+    w = spark.read.parquet(f"{out_dir}/weights")
     return artifact_summary(h, m, w)
 
 
@@ -441,7 +442,7 @@ def run_id_columns(spark: SparkSession, folder: str) -> DataFrame:
                     p["weighted"].alias("weighted"), rebuilt.alias("rebuilt"))
 
 
-def run_results_collect(spark: SparkSession, folder: str) -> DataFrame:
+def run_results(spark: SparkSession, folder: str) -> DataFrame:
     m = parsed_metrics(spark, folder)
     return m.select("run_id", "dataset", "model", "scenario", "seed", "fold", "weighted",
                     *METRICS, "pos_weight",
@@ -457,9 +458,10 @@ def set_aside_run_ids(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("reason")))
 
 
-def run_results_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write the raw results table and the set-aside ids; return the results."""
-    res = run_results_collect(spark, folder)
+def run_results_collect(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The results of all runs, written with the set-aside ids."""
+    out_dir = out_dir or job_folder(spark, "run_results_collect")
+    res = run_results(spark, folder)
     sinks.write_parquet(res, f"{out_dir}/raw_results")
     sinks.write_parquet(set_aside_run_ids(spark, folder), f"{out_dir}/set_aside")
     return spark.read.parquet(f"{out_dir}/raw_results")
@@ -482,7 +484,7 @@ def metric_mean_std(spark: SparkSession, folder: str) -> DataFrame:
     return m.groupBy("dataset", "model", "scenario", "loss").agg(*aggs)
 
 
-def neural_results_aggregation(spark: SparkSession, folder: str) -> DataFrame:
+def results_summary(spark: SparkSession, folder: str) -> DataFrame:
     m = parsed_metrics(spark, folder)
     return m.groupBy("dataset", "model", "scenario", "loss").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("f1").alias("f1_mean"),
@@ -490,13 +492,14 @@ def neural_results_aggregation(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("pr_auc").alias("pr_auc_mean"), F.avg("pos_weight").alias("pos_weight_mean"))
 
 
-def neural_results_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Whole reporting job: raw results, set-aside ids, summary and both tables."""
-    sinks.write_parquet(run_results_collect(spark, folder), f"{out_dir}/raw_results")
+def neural_results_aggregation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Whole reporting job: raw results, set-aside ids, summary and both tables are written."""
+    out_dir = out_dir or job_folder(spark, "neural_results_aggregation")
+    sinks.write_parquet(run_results(spark, folder), f"{out_dir}/raw_results")
     sinks.write_parquet(set_aside_run_ids(spark, folder), f"{out_dir}/set_aside")
     sinks.write_csv(model_dataset_table(spark, folder), f"{out_dir}/model_dataset_f1")
     sinks.write_csv(robustness_table(spark, folder), f"{out_dir}/robustness")
-    summary = neural_results_aggregation(spark, folder)
+    summary = results_summary(spark, folder)
     sinks.write_parquet(summary, f"{out_dir}/summary")
     return spark.read.parquet(f"{out_dir}/summary")
 
@@ -588,10 +591,10 @@ def significance_report(spark: SparkSession, folder: str, out_dir: str | None =
     m = (m.withColumn("scenario", canonical_scenario(F.col("scenario")))
          .withColumn("dataset", F.lower(F.trim(F.col("dataset")))))
     out = significance.wilcoxon_pairwise(m, ["dataset", "scenario"], ["seed", "fold"])
-    if out_dir:
-        sinks.write_csv(out, f"{out_dir}/wilcoxon_csv")
-        sinks.write_json_lines(out, f"{out_dir}/wilcoxon_json")
-        sinks.write_parquet(set_aside_run_ids(spark, folder), f"{out_dir}/skipped_run_ids")
+    out_dir = out_dir or job_folder(spark, "significance_report")
+    sinks.write_csv(out, f"{out_dir}/wilcoxon_csv")
+    sinks.write_json_lines(out, f"{out_dir}/wilcoxon_json")
+    sinks.write_parquet(set_aside_run_ids(spark, folder), f"{out_dir}/skipped_run_ids")
     return out
 
 

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anomark.functions.numbers import nan_to_null
-from anomark.operators import detect, folds, markov, prepare
+from anomark.operators import detect, folds, markov, prepare, symbolic
 from anomark.operators.metrics import classification_metrics
 from anomark.operators.series import series_position
 from anomark.plans import detector
-from anomark.session import cut_lineage
+from anomark.session import cut_lineage, job_folder
 from anomark.sources import sinks
 from anomark.sources.tables import (VALVE_DOUBLES, VALVE_FEATURES, VALVE_META, recorded_seconds,
                                     source_file_col, table, typed_valve_readings)
@@ -89,25 +89,26 @@ def raw_readings(spark: SparkSession, folder: str) -> DataFrame:
 def readings(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct typed readings with their position in the recording."""
     typed = typed_valve_readings(raw_readings(spark, folder))
-    return series_position(typed, ["source_file"], ["recorded_at", "reading_id"],
-                           span=recorded_seconds())
+    return number_readings(typed, "reading_id")
 
 
-# ---------------------------------------------------------------- ingest and profiles
+def number_readings(typed: DataFrame, unique: str) -> DataFrame:
+    """Readings with ``pos`` in their recording and its row count ``n``; ``unique`` orders equal times."""
+    return series_position(typed, ["source_file"], ["recorded_at", unique], span=recorded_seconds(), n_col="n")
 
-def valve_recordings_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    r = readings(spark, folder)
-    return r.select("reading_id", "source_group", "source_file", "pos", "recorded_at",
-                    *VALVE_FEATURES, "anomaly", "changepoint")
 
+# ---------------------------------------------------------------- ingest and profiles
 
-def ingest_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Write the combined table and its profile; return the profile."""
-    sinks.write_parquet(valve_recordings_ingest(spark, folder), f"{out_dir}/readings")
+def valve_recordings_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The combined table, written with a profile of its rows, recordings and missing values."""
+    out_dir = out_dir or job_folder(spark, "valve_recordings_ingest")
+    sinks.write_parquet(readings(spark, folder).select(
+        "reading_id", "source_group", "source_file", "pos", "recorded_at", *VALVE_FEATURES, "anomaly", "changepoint"),
+        f"{out_dir}/readings")
     combined = spark.read.parquet(f"{out_dir}/readings")
-    prof = column_profile(combined)
-    sinks.write_parquet(prof, f"{out_dir}/profile")
-    return spark.read.parquet(f"{out_dir}/profile")
+    recordings = combined.agg(F.count_distinct("source_file").alias("recordings"))
+    sinks.write_parquet(column_profile(combined).crossJoin(F.broadcast(recordings)), f"{out_dir}/profile")
+    return combined
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -205,14 +206,15 @@ def fold_rows(spark: SparkSession, folder: str, materialize: bool = False) -> Da
     the several per-fold fits that follow re-read them instead of repeating
     the deduplication and numbering.
     """
-    r = readings(spark, folder)
+    r = readings(spark, folder).drop("n")
     if materialize:
         r = cut_lineage(r)
     return folds.expand_folds(r, recording_folds(r), "source_file", K)
 
 
 def group_leakage_check(spark: SparkSession, folder: str) -> DataFrame:
-    x = fold_rows(spark, folder).select("fold", "split", "source_file").distinct()
+    r = typed_valve_readings(raw_readings(spark, folder))
+    x = folds.expand_folds(r.select("source_file").distinct(), recording_folds(r), "source_file", K)
     train = x.where(F.col("split") == "train").select("fold", "source_file")
     test = x.where(F.col("split") == "test").select("fold", "source_file")
     shared = train.intersect(test).groupBy("fold").agg(F.count(F.lit(1)).alias("shared_groups"))
@@ -244,35 +246,40 @@ def validation_tail_split(spark: SparkSession, folder: str) -> DataFrame:
     return t.select("fold", "reading_id", split.alias("split"))
 
 
-def prepared_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Per fold: train-fitted imputation, scaling and first component.
+def fit_folds(r: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fold of each recording, and the parameters fitted in each fold.
 
     One pass over the distinct readings collects moment sums per recording
     fold; each fold's train statistics combine the sums of the other folds,
-    so fitting never scans the fold-expanded rows. Returns the rows (fold,
-    split, reading_id, source_file, pos, scaled features, pc1, anomaly) and the
-    per-fold parameters (means, stds, loadings, explained-variance ratio).
+    so fitting never scans the fold-expanded rows.
     """
-    r = cut_lineage(readings(spark, folder))
     fmap = cut_lineage(recording_folds(r))
-    own = r.join(F.broadcast(fmap.select("source_file", F.col("fold").alias("_own"))), "source_file")
+    own = r.join(fmap.select("source_file", F.col("fold").alias("_own")), "source_file")
     sums = prepare.moment_sums(own, ["_own"], VALVE_FEATURES)
-    comp = cut_lineage(prepare.fit_fold_components(sums, "_own", VALVE_FEATURES, range(K)))
+    return fmap, cut_lineage(prepare.fit_fold_components(sums, "_own", VALVE_FEATURES, range(K)))
+
+
+def prepared_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Per fold: train-fitted imputation, scaling and first component.
+
+    Returns the rows (fold, split, reading_id, source_file, pos, scaled features, pc1, anomaly) and the
+    per-fold parameters (means, stds, loadings, explained-variance ratio).
+    """
+    r = cut_lineage(readings(spark, folder).drop("n"))
+    fmap, comp = fit_folds(r)
     x = folds.expand_folds(r, fmap, "source_file", K)
     rows = prepare.apply_fold_components(x, comp, VALVE_FEATURES, ["fold"], "pc1")
     return rows, comp
 
 
 def valve_fold_preparation(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Per (fold, reading): split and first-component value. With ``out_dir``
-    the scaled and pc1 tables are written partitioned by fold and split, with
-    a report of each fold's explained-variance ratio and leakage check."""
-    if out_dir:
-        sinks.write_parquet(fold_preparation_job(spark, folder, out_dir), f"{out_dir}/report")
-        back = spark.read.parquet(f"{out_dir}/pc1")
-        return back.select("fold", "split", "reading_id", "source_file", "pos", "pc1", "anomaly")
-    rows, _ = prepared_folds(spark, folder)
-    return rows.select("fold", "split", "reading_id", "source_file", "pos", "pc1", "anomaly")
+    """Per (fold, reading): split and first-component value. The scaled
+    and pc1 tables are written into ``out_dir`` (a new folder by default),
+    partitioned by fold and split, with a report of each fold's explained-variance ratio and leakage check."""
+    out_dir = out_dir or job_folder(spark, "valve_fold_preparation")
+    sinks.write_parquet(fold_preparation_job(spark, folder, out_dir), f"{out_dir}/report")
+    back = spark.read.parquet(f"{out_dir}/pc1")
+    return back.select("fold", "split", "reading_id", "source_file", "pos", "pc1", "anomaly")
 
 
 def fold_preparation_job(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -291,9 +298,23 @@ def fold_preparation_job(spark: SparkSession, folder: str, out_dir: str) -> Data
 # ---------------------------------------------------------------- symbolic detector
 
 def fold_words(spark: SparkSession, folder: str, ws=(W,), alphabets=(A,)) -> DataFrame:
-    rows, _ = prepared_folds(spark, folder)
-    series = rows.select(*SERIES, "pos", "pc1", "anomaly")
-    return detector.encode(series, SERIES, "pc1", ws, alphabets, label_col="anomaly")
+    """Words of every recording's first component in every fold."""
+    return words_in_folds(cut_lineage(readings(spark, folder)), ws, alphabets)
+
+
+def words_in_folds(r: DataFrame, ws=(W,), alphabets=(A,), only_fold: int | None = None) -> DataFrame:
+    """Words of numbered readings (see ``number_readings``) in every fold, or in one.
+
+    Readings are summed up by segment before they are repeated for the folds; each
+    fold's imputation, scaling and projection are then applied to the sums.
+    """
+    fmap, comp = fit_folds(r)
+    segments = symbolic.segment_sums(r, ["source_file"], VALVE_FEATURES, ws, "anomaly")
+    x = folds.expand_folds(segments, fmap, "source_file", K)
+    if only_fold is not None:
+        x = x.where(F.col("fold") == only_fold)
+    means = prepare.mean_components(x, comp, VALVE_FEATURES, ["fold"])
+    return detector.words_of(means, SERIES, ws, alphabets)
 
 
 def symbolize_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,9 +328,19 @@ def _fold_model(words: DataFrame, ws, alphabets) -> detector.Model:
                         ws, alphabets, models=K)
 
 
-def _fold_metrics(words: DataFrame, ws, alphabets) -> DataFrame:
+def fold_decisions(words: DataFrame, ws=(W,), alphabets=(A,)) -> DataFrame:
+    """Decisions on every recording by the model of the fold that holds it out."""
+    return _score_test(words, _fold_model(words, ws, alphabets), ws)
+
+
+def _score_test(words: DataFrame, model: detector.Model, ws) -> DataFrame:
+    return detector.score(words.where(F.col("split") == "test"), model, SERIES, list(ws))
+
+
+def fold_metrics(words: DataFrame, ws=(W,), alphabets=(A,)) -> DataFrame:
+    """Model size and class-1 metrics of each fold and parameter pair in ``words``."""
     model = _fold_model(words, ws, alphabets)
-    d = detector.score(words.where(F.col("split") == "test"), model, SERIES, list(ws))
+    d = _score_test(words, model, ws)
     d = d.withColumn("_y", F.col("label").cast("int"))
     m = classification_metrics(d, ["fold", "w", "a"], "_y", "decision")
     size = markov.transition_density(model.states, model.edges, ["fold", "w", "a"],
@@ -335,32 +366,32 @@ def _with_summary(per_fold: DataFrame, keys: list[str], f1: str) -> DataFrame:
 def grouped_cross_validation(spark: SparkSession, folder: str,
                              out_dir: str | None = None) -> DataFrame:
     """Per-fold detector metrics and their mean (fold null) with the sample std
-    of F1; with ``out_dir`` the fold rows and the summary are written."""
-    per = _fold_metrics(fold_words(spark, folder), [W], [A])
+    of F1. The fold rows and the summary are written into ``out_dir`` (a new folder by default)."""
+    per = fold_metrics(fold_words(spark, folder))
     out = _with_summary(per.drop("w", "a"), [], "f1")
     out = out.select(F.col("fold").cast("int"), "state_count", "transition_density", "accuracy",
                      "precision", "recall", "f1", "std_f1")
-    if out_dir:
-        out = cut_lineage(out)
-        sinks.write_csv(out.where(F.col("fold").isNotNull()), f"{out_dir}/fold_results")
-        sinks.write_csv(out.where(F.col("fold").isNull()), f"{out_dir}/summary")
+    out_dir = out_dir or job_folder(spark, "grouped_cross_validation")
+    out = cut_lineage(out)
+    sinks.write_csv(out.where(F.col("fold").isNotNull()), f"{out_dir}/fold_results")
+    sinks.write_csv(out.where(F.col("fold").isNull()), f"{out_dir}/summary")
     return out
 
 
 def cross_validated_grid(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The 16-pair grid in every fold, plus per-pair means (fold null); with
-    ``out_dir`` the fold rows, the summary and the best pair are written."""
-    per = _fold_metrics(fold_words(spark, folder, GRID, GRID), GRID, GRID)
+    """The 16-pair grid in every fold, plus per-pair means (fold null). The fold rows, the
+    summary and the best pair are written into ``out_dir`` (a new folder by default)."""
+    per = fold_metrics(fold_words(spark, folder, GRID, GRID), GRID, GRID)
     per = per.withColumnRenamed("f1", "f1_score")
     out = _with_summary(per, ["w", "a"], "f1_score")
     out = out.select(F.col("fold").cast("int"), F.col("w").cast("int").alias("window_size"),
                      F.col("a").cast("int").alias("alphabet_size"), "state_count",
                      "transition_density", "accuracy", "precision", "recall", "f1_score", "std_f1")
-    if out_dir:
-        out = cut_lineage(out)
-        sinks.write_csv(out.where(F.col("fold").isNotNull()), f"{out_dir}/fold_results")
-        sinks.write_csv(out.where(F.col("fold").isNull()), f"{out_dir}/summary")
-        sinks.write_csv(best_grid_pair(out), f"{out_dir}/best_pair")
+    out_dir = out_dir or job_folder(spark, "cross_validated_grid")
+    out = cut_lineage(out)
+    sinks.write_csv(out.where(F.col("fold").isNotNull()), f"{out_dir}/fold_results")
+    sinks.write_csv(out.where(F.col("fold").isNull()), f"{out_dir}/summary")
+    sinks.write_csv(best_grid_pair(out), f"{out_dir}/best_pair")
     return out
 
 
@@ -406,13 +437,13 @@ def unseen_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_pattern_analysis(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Distance histogram of unseen test words per fold at w = a = 6; with
-    ``out_dir`` every unseen occurrence is written with its nearest state."""
+    """Distance histogram of unseen test words per fold at w = a = 6. Every unseen
+    occurrence is written with its nearest state into ``out_dir`` (a new folder by default)."""
     occ = unseen_occurrences(spark, folder)
-    if out_dir:
-        occ = cut_lineage(occ)
-        sinks.write_parquet(occ.select(F.col("fold").cast("int"), "source_file", "step", "pattern",
-                                       "mapped_pattern", "distance"), f"{out_dir}/unseen_occurrences")
+    out_dir = out_dir or job_folder(spark, "unseen_pattern_analysis")
+    occ = cut_lineage(occ)
+    sinks.write_parquet(occ.select(F.col("fold").cast("int"), "source_file", "step", "pattern",
+                                   "mapped_pattern", "distance"), f"{out_dir}/unseen_occurrences")
     return occ.groupBy(F.col("fold").cast("int").alias("fold"), "distance").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count_distinct("pattern").alias("distinct_words"))
 
@@ -420,12 +451,11 @@ def unseen_pattern_analysis(spark: SparkSession, folder: str, out_dir: str | Non
 def approx_distinct_words(spark: SparkSession, folder: str, rsd: float = 0.02) -> DataFrame:
     """Words per recording at w = a = 6 in fold 0, and a HyperLogLog estimate of
     the distinct words (never above the exact occurrence count)."""
-    rows, _ = prepared_folds(spark, folder)
-    series = rows.where(F.col("fold") == 0).select(*SERIES, "pos", "pc1", "anomaly")
-    words = detector.encode(series, SERIES, "pc1", [6], [6], label_col="anomaly")
+    r = cut_lineage(readings(spark, folder))
+    words = words_in_folds(r, [6], [6], only_fold=0)
     out = words.groupBy("source_file").agg(F.count(F.lit(1)).alias("words"),
                                            F.approx_count_distinct("pattern", rsd).alias("_d"))
-    recordings = series.select("source_file").distinct()  # those too short for a word have none
+    recordings = r.select("source_file").distinct()  # those too short for a word have none
     return recordings.join(out, "source_file", "left").select(
         "source_file", F.coalesce("words", F.lit(0)).cast("long").alias("words"),
         F.coalesce(F.least("_d", "words"), F.lit(0)).cast("long").alias("distinct_words"))

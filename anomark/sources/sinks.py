@@ -1,4 +1,7 @@
-"""Writers for result tables, explanation records and the experiment log."""
+"""Writers for result tables, explanation records and the experiment log.
+
+A path that already holds something is refused, unless the caller names another mode.
+"""
 
 from __future__ import annotations
 
@@ -9,18 +12,18 @@ from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  mode: str = "overwrite") -> None:
+                  mode: str = "error") -> None:
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "error") -> None:
     df.write.mode(mode).option("header", True).csv(path)
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "error") -> None:
     """JSON Lines with null fields written out explicitly."""
     df.write.mode(mode).option("ignoreNullFields", False).json(path)
 

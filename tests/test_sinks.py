@@ -24,10 +24,10 @@ def test_explanations_json_keeps_nulls(spark, data_root, tmp_path):
 
 def test_holdout_writes_and_appends(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
-    out = str(tmp_path / "holdout")
-    evaluation.holdout_evaluation(spark, folder, out, clock="2026-01-01 00:00:00")
-    evaluation.holdout_evaluation(spark, folder, out, clock="2026-01-02 00:00:00")
-    log = spark.read.parquet(f"{out}/experiment_log")
+    out, path = str(tmp_path / "holdout"), str(tmp_path / "log")
+    evaluation.holdout_evaluation(spark, folder, out, clock="2026-01-01 00:00:00", log_path=path)
+    evaluation.holdout_evaluation(spark, folder, clock="2026-01-02 00:00:00", log_path=path)
+    log = spark.read.parquet(path)
     assert log.count() == 4
     assert log.select("entry_id").distinct().count() == 4
     assert sorted(r[0].day for r in log.select("logged_at").distinct().collect()) == [1, 2]

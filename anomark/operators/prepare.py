@@ -14,6 +14,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
@@ -121,55 +122,54 @@ def project(df: DataFrame, component: DataFrame, keys: Sequence[str], features:
 
 # ---------------------------------------------------------------- one-pass fitting
 
-def moment_sums(df: DataFrame, group_cols: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Per group, the sums that determine mean imputation, scaling and the
-    covariance of any union of groups, in one pass over the rows:
+def moment_sums(df: DataFrame, group_col: str | None, features: Sequence[str]) -> DataFrame:
+    """Per group, the sums that determine mean imputation, scaling and the covariance
+    of any union of groups, in one pass over the rows.
 
-    ``_n`` rows; per feature ``c_i`` non-null count and ``s_i`` sum; per pair
-    i <= j ``p_i_j`` = sum of x_i * x_j over rows with both present; per ordered
-    pair i != j ``q_i_j`` = sum of x_i over rows where x_j is missing, and
-    ``r_i_j`` (i < j) rows with both missing. All values are taken relative to
-    the overall mean ``h_i``, so that squares of large values lose no digits.
+    With a row written as a = (1, values, missing marks), missing values as 0, the sums
+    of all products a_i * a_j hold the row count, the sums and products of the features
+    and how often each is missing, alone and beside the others. Returns ``own`` (the
+    group, an integer; 0 without ``group_col``), ``at`` (the place in that square matrix,
+    row by row), ``value`` and the overall means ``shift``: values are taken relative to
+    them, so that squares of large values lose no digits.
     """
     f = list(features)
-    means = [m or 0.0 for m in df.agg(*[F.avg(a) for a in f]).first()]
-    df = df.withColumns({a: F.col(a) - F.lit(m) for a, m in zip(f, means)})
-    aggs = [F.count(F.lit(1)).alias("_n"), *[F.first(F.lit(m)).alias(f"h_{i}") for i, m in enumerate(means)]]
-    for i, a in enumerate(f):
-        aggs += [F.count(a).alias(f"c_{i}"), F.sum(a).alias(f"s_{i}")]
-    for i, j in combinations_with_replacement(range(len(f)), 2):
-        aggs.append(F.sum(F.col(f[i]) * F.col(f[j])).alias(f"p_{i}_{j}"))
-        if i != j:
-            aggs.append(F.count_if(F.col(f[i]).isNull() & F.col(f[j]).isNull()).alias(f"r_{i}_{j}"))
-    for i in range(len(f)):
-        for j in range(len(f)):
-            if i != j:
-                aggs.append(F.sum(F.when(F.col(f[j]).isNull(), F.col(f[i]))).alias(f"q_{i}_{j}"))
-    return df.groupBy(*group_cols).agg(*aggs)
-
-
-def _solve_from_sums(rows: pd.DataFrame, nf: int) -> dict:
-    """Imputation means, stds and the leading component of the scaled,
-    imputed features of the union of the summary ``rows``."""
-    tot = rows.fillna(0.0).sum(numeric_only=True)
-    n = float(tot["_n"])
-    shift = np.array([rows[f"h_{i}"].iloc[0] if len(rows) else 0.0 for i in range(nf)], dtype=float)
-    cnt = np.array([tot[f"c_{i}"] for i in range(nf)], dtype=float)
-    s = np.array([tot[f"s_{i}"] for i in range(nf)], dtype=float)
+    shift = [m or 0.0 for m in df.agg(*[F.avg(a) for a in f]).first()]
+
+    def products(batches):
+        totals = {}
+        for batch in batches:
+            own = batch["own"].to_numpy(zero_copy_only=False)
+            x = np.column_stack([batch[c].to_numpy(zero_copy_only=False).astype(float) for c in f]) - shift
+            missing = np.isnan(x)
+            a = np.column_stack([np.ones(len(x)), np.where(missing, 0.0, x), missing])
+            for group in np.unique(own).tolist():
+                part = a[own == group]
+                totals[group] = totals.get(group, 0.0) + part.T @ part
+        yield pa.RecordBatch.from_pydict(
+            {"own": list(totals), "sums": [t.ravel() for t in totals.values()]},
+            schema=pa.schema([("own", pa.int32()), ("sums", pa.list_(pa.float64()))]))
+
+    own = (F.col(group_col) if group_col else F.lit(0)).cast("int").alias("own")
+    parts = df.select(own, *f).mapInArrow(products, "own int, sums array<double>")
+    return (parts.select("own", F.posexplode("sums").alias("at", "value")).groupBy("own", "at")
+            .agg(F.sum("value").alias("value")).withColumn("shift", F.array(*map(F.lit, shift))))
+
+
+def _solve_from_sums(sums: np.ndarray, shift: np.ndarray) -> dict:
+    """Imputation means, stds and the leading component of the scaled, imputed features."""
+    nf = len(shift)
+    values, missing = slice(1, nf + 1), slice(nf + 1, None)
+    n = sums[0, 0]
+    present = n - sums[0, missing]
     with np.errstate(invalid="ignore", divide="ignore"):
-        m = np.where(cnt > 0, s / np.where(cnt > 0, cnt, 1.0), np.nan)
+        m = np.where(present > 0, sums[0, values] / np.where(present > 0, present, 1.0), np.nan)
     mz = np.nan_to_num(m)
-    cov = np.zeros((nf, nf))
-    for i in range(nf):
-        for j in range(i, nf):
-            if i == j:
-                ff = tot[f"p_{i}_{i}"] + (n - cnt[i]) * mz[i] ** 2
-            else:
-                ff = (tot[f"p_{i}_{j}"] + mz[j] * tot[f"q_{i}_{j}"] + mz[i] * tot[f"q_{j}_{i}"]
-                      + mz[i] * mz[j] * tot[f"r_{i}_{j}"])
-            cov[i, j] = cov[j, i] = (ff / n - mz[i] * mz[j]) if n > 0 else 0.0
-    var = np.clip(np.diag(cov), 0.0, None)
-    sd = np.sqrt(var)
+    # A missing value counts as the mean: it adds the mean to sums and products.
+    beside = sums[values, missing] * mz
+    both = sums[values, values] + beside + beside.T + sums[missing, missing] * np.outer(mz, mz)
+    cov = both / n - np.outer(mz, mz) if n > 0 else np.zeros((nf, nf))
+    sd = np.sqrt(np.clip(np.diag(cov), 0.0, None))
     # A constant column differs from its computed mean by rounding only.
     flat = sd <= 1e-12 * np.abs(shift + mz)
     cov[flat, :] = cov[:, flat] = 0.0
@@ -185,38 +185,31 @@ def _solve_from_sums(rows: pd.DataFrame, nf: int) -> dict:
     return {"m": m + shift, "s": sd, "l": v, "evr": float(vals[-1] / tr) if tr > 0 else None}
 
 
-def fit_fold_components(sums: DataFrame, group_col: str | None, features: Sequence[str],
-                        folds: Sequence[int] | None = None) -> DataFrame:
+def fit_fold_components(sums: DataFrame, features: Sequence[str], folds: Sequence[int] | None = None) -> DataFrame:
     """Per fold: imputation means ``m_*``, population stds ``s_*`` (0 becomes 1),
     unit loadings ``l_*`` and the explained-variance ratio, from ``moment_sums``.
 
-    With ``group_col`` and ``folds`` each fold is fitted on every group except
-    its own (grouped cross-validation); otherwise on all summary rows, reported
-    as fold null. The summaries are a handful of rows, solved in one task.
+    With ``folds`` each fold is fitted on every group except its own (grouped
+    cross-validation); otherwise on all groups, reported as fold null. The sums of
+    all rows are a handful of numbers by now, solved in one task.
     """
     f = list(features)
-    nf = len(f)
     fields = [StructField("fold", IntegerType())]
     fields += [StructField(f"{p}_{c}", DoubleType()) for p in ("m", "s", "l") for c in f]
     fields.append(StructField("explained_variance_ratio", DoubleType()))
-    schema = StructType(fields)
-    fold_list = list(folds) if folds is not None else [None]
+    width = 2 * len(f) + 1
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for fold in fold_list:
-            part = pdf if fold is None else pdf[pdf[group_col] != fold]
-            r = _solve_from_sums(part.drop(columns=[c for c in ("_one", group_col) if c and c in part]), nf)
-            row = {"fold": fold}
-            for i, c in enumerate(f):
-                row[f"m_{c}"] = float(r["m"][i]) if not np.isnan(r["m"][i]) else None
-                row[f"s_{c}"] = float(r["s"][i])
-                row[f"l_{c}"] = float(r["l"][i])
-            row["explained_variance_ratio"] = r["evr"]
-            out.append(row)
+        shift, out = np.array(pdf["shift"].iloc[0], float), []
+        for fold in [None] if folds is None else folds:
+            part = pdf if fold is None else pdf[pdf["own"] != fold]
+            total = np.bincount(part["at"], part["value"], width * width).reshape(width, width)
+            r = _solve_from_sums(total, shift)
+            means = [None if np.isnan(x) else x for x in r["m"]]
+            out.append([fold, *means, *r["s"], *r["l"], r["evr"]])
         return pd.DataFrame(out, columns=[x.name for x in fields])
 
-    return sums.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(solve, schema)
+    return sums.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(solve, StructType(fields))
 
 
 def mean_components(segments: DataFrame, params: DataFrame, features: Sequence[str],

@@ -376,8 +376,8 @@ def prepared_timeline(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
     features, pc1, anomaly) and the fitted component.
     """
     t = cut_lineage(split_timeline(spark, folder))
-    sums = prepare.moment_sums(t.where(F.col("split") == "train"), [], NETWORK_FEATURES)
-    comp = cut_lineage(prepare.fit_fold_components(sums, None, NETWORK_FEATURES))
+    sums = prepare.moment_sums(t.where(F.col("split") == "train"), None, NETWORK_FEATURES)
+    comp = cut_lineage(prepare.fit_fold_components(sums, NETWORK_FEATURES))
     rows = prepare.apply_fold_components(t, comp, NETWORK_FEATURES, [], "pc1")
     rows = rows.withColumn("spos", (F.col("pos") - _split_start(F.col("n"))).cast("long"))
     return rows, comp

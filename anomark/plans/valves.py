@@ -255,8 +255,8 @@ def fit_folds(r: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     fmap = cut_lineage(recording_folds(r))
     own = r.join(fmap.select("source_file", F.col("fold").alias("_own")), "source_file")
-    sums = prepare.moment_sums(own, ["_own"], VALVE_FEATURES)
-    return fmap, cut_lineage(prepare.fit_fold_components(sums, "_own", VALVE_FEATURES, range(K)))
+    sums = prepare.moment_sums(own, "_own", VALVE_FEATURES)
+    return fmap, cut_lineage(prepare.fit_fold_components(sums, VALVE_FEATURES, range(K)))
 
 
 def prepared_folds(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

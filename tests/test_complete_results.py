@@ -21,7 +21,7 @@ def test_fold_fit_with_constant_and_large_columns(spark):
     rng = np.random.default_rng(0)
     x = np.stack([np.full(500, 0.1), 1e7 + rng.normal(size=500), rng.normal(size=500)], axis=1)
     df = spark.createDataFrame(x.tolist(), "a double, b double, c double")
-    (fit,) = prepare.fit_fold_components(prepare.moment_sums(df, [], ["a", "b", "c"]), None, ["a", "b", "c"]).collect()
+    (fit,) = prepare.fit_fold_components(prepare.moment_sums(df, None, ["a", "b", "c"]), ["a", "b", "c"]).collect()
     assert fit["s_a"] == 1.0 and fit["m_a"] == pytest.approx(0.1)
     assert fit["s_b"] == pytest.approx(x[:, 1].std(), rel=1e-6) and fit["m_b"] == pytest.approx(x[:, 1].mean())
     values = np.linalg.eigvalsh(np.corrcoef(x[:, 1:].T))

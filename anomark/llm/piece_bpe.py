@@ -26,9 +26,9 @@ from anomark.llm import text as tx
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"  # stands for a space in pieces and normalised texts
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 # Words whose ids a Python worker remembers; words with more characters have an agenda of their own.
-REMEMBERED, LONGEST = 1 << 18, 40
+REMEMBERED, LONGEST = 1 << 19, 40
 # Words merged side by side, and bytes of text split into words at a time.
-TOGETHER, PART = 1 << 13, 1 << 20
+TOGETHER, PART = 1 << 13, 1 << 21
 # An agenda entry: the place of a piece in the order of scores, then 32 bits of its id or position.
 LOW = (1 << 32) - 1
 NONE = 1 << 62

@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from anomark.plans.runs import parsed_metrics
 from anomark.session import job_folder
 from anomark.sources import sinks
 from anomark.sources.contents import LOG_TYPES
@@ -228,6 +229,38 @@ def parameter_marginals(spark: SparkSession, folder: str) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"), F.avg("f1").alias("mean_f1"))
 
 
+FAMILIES = ["automaton", "lstm", "gru", "cnn1d"]
+DATASETS = ["valves", "network"]
+
+
+def model_family_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """The symbolic detector beside the neural classifiers: F1 and its spread, F1 under noise, and
+    recall and F1 on unseen data. One row for every model and dataset, also without results.
+
+    Neural results are the plain-loss runs. The detector's are the current log entries with
+    four-letter windows of three letters; its original scenario is cross-validated on the valves.
+    """
+    neural = parsed_metrics(spark, folder).where("loss = 'plain'").select(
+        "model", F.lower("dataset").alias("dataset"), "scenario", "f1", "recall")
+    log = current_rows(log_rows(spark, folder).where("window_size = 4 AND alphabet_size = 3"), RESULT_KEY)
+    scenario = (F.when(F.col("experiment") == F.when(F.col("dataset") == "valves", "group_cv").otherwise("holdout"), "original")
+                .when(F.col("experiment") == "noise", "noise").when(F.col("experiment") == "mutation", "unseen"))
+    rows = neural.unionByName(log.select(F.lit("automaton").alias("model"), "dataset", scenario.alias("scenario"), "f1", "recall"))
+    # The last holdout result stands alone and has no spread.
+    single = (F.col("model") == "automaton") & (F.col("dataset") == "network")
+
+    def of(scenario: str, metric: str) -> F.Column:
+        return F.when(F.col("scenario") == scenario, F.col(metric))
+
+    found = rows.groupBy("model", "dataset").agg(
+        F.avg(of("original", "f1")).alias("f1_mean"), F.stddev_samp(of("original", "f1")).alias("_std"),
+        F.avg(of("noise", "f1")).alias("noise_f1"), F.avg(of("unseen", "recall")).alias("unseen_recall"), F.avg(of("unseen", "f1")).alias("unseen_f1"))
+    std = F.when(single, F.when(F.col("f1_mean").isNotNull(), F.lit(0.0))).otherwise(F.col("_std"))
+    wanted = spark.createDataFrame([(m, d) for m in FAMILIES for d in DATASETS], "model string, dataset string")
+    return wanted.join(found, ["model", "dataset"], "left").select(
+        "model", "dataset", "f1_mean", std.alias("f1_std"), "noise_f1", "unseen_recall", "unseen_f1")
+
+
 def detector_summary_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     best = best_parameters(spark, folder)
     scen = scenario_comparison(spark, folder)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from anomark.functions.runid import (MODELS, build_run_id, canonical_scenario, loss_name,
                                      run_id_parts, with_run_parts)
 from anomark.operators import metrics, significance
-from anomark.session import job_folder
+from anomark.operators.series import series_position
+from anomark.session import cut_lineage, job_folder
 from anomark.sources import sinks
 from anomark.sources.tables import table
 
@@ -598,6 +599,32 @@ def significance_report(spark: SparkSession, folder: str, out_dir: str | None =
     return out
 
 
+def decision_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs that fail only because of the threshold 0.5: each run's best threshold on the first
+    half of its windows, and F1 at both thresholds on the other half.
+
+    The threshold is the score with the highest F1 there, the highest of equal ones, or 0.5 if
+    the first half has no positive window. A run is rescued if only the new threshold lifts its F1 above 0.05.
+    """
+    p = series_position(run_predictions(spark, folder), ["run_id"], ["row_pos"], "_pos", span=F.col("row_pos"), n_col="_n")
+    p = cut_lineage(p.select("run_id", "y_true", "y_prob", (F.col("_pos") < F.floor(F.col("_n") / 2)).alias("tuning")))
+    steps = metrics.score_steps(p.where("tuning"), ["run_id"], "y_true", "y_prob").where("P > 0")
+    f1 = 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("P"))
+    best = steps.groupBy("run_id").agg(F.max_by("threshold", F.struct(f1, "threshold")).alias("threshold"))
+    test = (p.select("run_id").distinct().join(best, "run_id", "left").select("run_id", F.coalesce("threshold", F.lit(0.5)).alias("threshold"))
+            .join(p.where("NOT tuning"), "run_id", "left"))
+
+    def f1_at(threshold: F.Column) -> F.Column:
+        hit, true = F.col("y_prob") >= threshold, F.col("y_true") == 1
+        return metrics.safe_ratio(2 * F.count_if(hit & true), F.count_if(hit) + F.count_if(true))
+
+    out = test.groupBy("run_id").agg(
+        F.first("threshold").alias("threshold"), F.count("y_true").alias("test_rows"), F.count_if(F.col("y_true") == 1).alias("test_positives"),
+        f1_at(F.lit(0.5)).alias("default_f1"), f1_at(F.col("threshold")).alias("tuned_f1"))
+    area = metrics.roc_auc(p.where("NOT tuning"), ["run_id"])
+    return out.join(area, "run_id", "left").withColumn("rescued", (F.col("default_f1") <= 0.05) & (F.col("tuned_f1") > 0.05))
+
+
 def mcnemar(spark: SparkSession, folder: str) -> DataFrame:
     p = with_run_parts(run_predictions(spark, folder)).withColumn("loss", loss_name(F.col("weighted")))
     out = significance.mcnemar(p, ["dataset", "scenario", "seed", "fold", "loss"])

@@ -1,9 +1,11 @@
 """Toxic texts, learnt from confirmed examples and unlabelled text.
 
-A linear model over the presence of word beginnings is trained in NumPy with the
-non-negative risk estimator for positive and unlabelled data: the loss of the
-unlabelled texts as negatives is corrected by the share of toxic texts among
-them (the class prior), and that corrected part is never driven below zero.
+A linear model over all words of a text, short and rare ones included, is
+trained in NumPy with the non-negative risk estimator for positive and
+unlabelled data: the loss of the unlabelled texts as negatives is corrected by
+the share of toxic texts among them (the class prior), and that corrected part
+is never driven below zero. Words that chance alone may have put into the toxic
+examples get no weight; the others, however rare, get a regularised one.
 """
 
 from __future__ import annotations
@@ -18,29 +20,29 @@ from pyspark.sql import functions as F
 from anomark.llm import text as tx
 from anomark.session import cut_lineage
 
-# Word beginnings of these many bytes are the features.
-SIZES = (4, 5, 6, 7)
-VOCABULARY = 128
-# Confirmed toxic and unlabelled documents that the model is fitted on.
+# Longer words also count by their beginning of these many bytes, which inflected forms share.
+BEGINNING = 5
+# Confirmed toxic and unlabelled documents that the model is fitted on, unless told otherwise.
 TOXIC_ROWS, UNLABELLED_ROWS = 1500, 4000
-# A feature occurs in this share of the toxic examples, and in five of them at least.
-LEAST_SHARE, LEAST_TOXIC = 0.02, 5
+# A word gets a weight if it stands in more toxic examples than the unlabelled ones explain, by
+# this many standard deviations.
+CHANCE = 3.0
 RIDGE = 1e-4
 STEPS = 400
+# Bytes of words: letters and digits, and all of other scripts.
+LETTER = np.array([chr(b).isalnum() or b > 127 for b in range(256)])
 
 
 def word_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start, and their sizes in bytes; each row stands between spaces."""
-    inside = np.concatenate([[False], data > 32])
-    edge = np.flatnonzero(inside[1:] != inside[:-1])
-    return edge[::2], edge[1::2] - edge[::2]
+    """Where words between white space start, and their sizes in bytes."""
+    return _runs(data > 32)
 
 
-def beginnings(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the words of at least ``size`` bytes and the hashes of their beginnings."""
-    at, sizes = word_starts(data)
-    at = at[sizes >= size]
-    return at, (tx.low_bytes(tx.words8(data)[at], size) + np.uint64(size)) * tx.MIX
+def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of the runs of true values; the last value is false."""
+    inside = np.concatenate([[False], inside])
+    edge = np.flatnonzero(inside[1:] != inside[:-1])
+    return edge[::2], edge[1::2] - edge[::2]
 
 
 def row_features(column: pa.Array, known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -51,46 +53,26 @@ def row_features(column: pa.Array, known: np.ndarray | None = None) -> tuple[np.
         maybe[(known >> np.uint64(48)).astype(np.int64)] = True
     for part in tx.row_slices(column):
         data, offsets = tx.buffer(part)
-        for size in SIZES:
-            at, h = beginnings(data, size)
-            if known is not None:
-                hit = maybe[(h >> np.uint64(48)).astype(np.int64)]
-                at, h = at[hit], h[hit]
-                place = np.minimum(np.searchsorted(known, h), len(known) - 1)
-                at, h = at[known[place] == h], place[known[place] == h]
-            row = np.searchsorted(offsets, at, side="right") - 1
-            order = np.lexsort((h, row))
-            row, h = row[order], h[order]
-            new = np.ones(len(row), bool)
-            new[1:] = (row[1:] != row[:-1]) | (h[1:] != h[:-1])
-            rows.append(row[new] + base)
-            found.append(h[new])
+        at, sizes = _runs(LETTER[data])
+        longer = at[sizes > BEGINNING]
+        h = np.concatenate([tx.word_hashes(data, at, sizes), tx.low_bytes(tx.words8(data)[longer], BEGINNING) * tx.MIX])
+        at = np.concatenate([at, longer])
+        if known is not None:
+            hit = maybe[(h >> np.uint64(48)).astype(np.int64)]
+            at, h = at[hit], h[hit]
+            place = np.minimum(np.searchsorted(known, h), len(known) - 1)
+            at, h = at[known[place] == h], place[known[place] == h]
+        row = np.searchsorted(offsets, at, side="right") - 1
+        order = np.lexsort((h, row))
+        row, h = row[order], h[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (h[1:] != h[:-1])
+        rows.append(row[new] + base)
+        found.append(h[new])
         base += len(part)
     return np.concatenate(rows), np.concatenate(found)
 
 
-def frequent_features(sample: DataFrame, most: int = VOCABULARY) -> np.ndarray:
-    """Beginnings that stand out in toxic texts, by document counts over the sample."""
-
-    def tally(batches):
-        for batch in batches:
-            row, h = row_features(batch["text"])
-            toxic = batch["toxic"].to_numpy(zero_copy_only=False)[row]
-            names, place = np.unique(h, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64))] + [pa.array(np.bincount(place, w, len(names)).astype(np.int64))
-                                                    for w in (toxic, ~toxic)], ["feature", "toxic", "other"])
-
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    toxic, other = F.col("toxic") / max(sizes.get(True, 0), 1), F.col("other") / max(sizes.get(False, 0), 1)
-    counted = (sample.mapInArrow(tally, "feature long, toxic long, other long")
-               .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
-    best = (counted.where(F.col("toxic") >= max(LEAST_TOXIC, LEAST_SHARE * sizes.get(True, 0)))
-            .withColumn("gain", toxic * F.log((toxic + 1e-3) / (other + 1e-3)))
-            .orderBy(F.desc("gain"), "feature").limit(most).collect())
-    return np.sort(np.array([r["feature"] for r in best], np.int64).view(np.uint64))
-
-
 @dataclass
 class ToxicityModel:
     features: np.ndarray
@@ -98,30 +80,40 @@ class ToxicityModel:
     bias: float
 
 
-def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Weights and bias that minimise the non-negative positive-unlabelled risk."""
-    x = np.hstack([np.vstack([toxic, unlabelled]), np.ones((len(toxic) + len(unlabelled), 1))]).astype(np.float32)
-    known = np.arange(len(x)) < len(toxic)
-    share = np.where(known, prior / max(len(toxic), 1), 1 / max(len(unlabelled), 1))
-    w = np.zeros(x.shape[1], np.float32)
-    w[-1] = np.log(prior / (1 - prior))
+def telling_features(row: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Features, sorted, that stand in more toxic texts than chance explains; ``toxic`` marks these texts."""
+    names, place = np.unique(feature, return_inverse=True)
+    found = np.bincount(place, toxic[row], len(names))
+    expected = (np.bincount(place, ~toxic[row], len(names)) + 0.5) * toxic.sum() / max((~toxic).sum(), 1)
+    return names[found - expected > CHANCE * np.sqrt(expected + 1)]
+
+
+def fit_non_negative(row: np.ndarray, place: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise the non-negative positive-unlabelled risk.
+
+    Text ``row[i]`` holds feature ``place[i]``; ``toxic`` marks the confirmed texts.
+    """
+    n = int(place.max(initial=-1)) + 1
+    share = np.where(toxic, prior / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1))
+    w = np.append(np.zeros(n), np.log(prior / (1 - prior)))
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
-        z = x @ w
+        z = w[-1] + np.bincount(row, w[place], len(toxic))
         p = 1 / (1 + np.exp(-z))
         loss_as_clean = np.logaddexp(0, z) * share
-        clean = loss_as_clean[~known].sum() - loss_as_clean[known].sum()
-        as_clean = np.where(known, -p, p) * share
+        clean = loss_as_clean[~toxic].sum() - loss_as_clean[toxic].sum()
+        as_clean = np.where(toxic, -p, p) * share
         # Below zero, the corrected part is overfitted: step back on it alone.
-        pull = as_clean + np.where(known, (p - 1) * share, 0) if clean >= 0 else -as_clean
-        g = x.T @ pull.astype(np.float32) + RIDGE * w
+        pull = as_clean + np.where(toxic, (p - 1) * share, 0) if clean >= 0 else -as_clean
+        g = np.append(np.bincount(place, pull[row], n), pull.sum()) + RIDGE * w
         mean, spread = 0.9 * mean + 0.1 * g, 0.99 * spread + 0.01 * g * g
         w -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-6)
     return w[:-1], float(w[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel | None:
-    """Fit on a bounded, hash-chosen sample of toxic and of unlabelled documents.
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
+        toxic_rows: int = TOXIC_ROWS, unlabelled_rows: int = UNLABELLED_ROWS) -> ToxicityModel | None:
+    """Fit on about ``toxic_rows`` toxic and ``unlabelled_rows`` unlabelled documents, chosen by hash.
 
     The class prior is the share of toxic documents among all labels given.
     Without a toxic example there is no model.
@@ -129,32 +121,34 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     prior = labels.agg(F.avg(label)).first()[0]
     if not prior:
         return None
-    toxic = cut_lineage(tx.bounded_sample(labels.where(F.col(label) == 1).select(key), key, TOXIC_ROWS))
+    confirmed = cut_lineage(tx.bounded_sample(labels.where(F.col(label) == 1).select(key), key, toxic_rows))
     texts = docs.select(key, tx.bounded(text).alias("text"))
-    sample = cut_lineage(
-        texts.join(toxic, key, "left_semi").select("text", F.lit(True).alias("toxic"))
-        .unionByName(tx.bounded_sample(texts, key, UNLABELLED_ROWS, seed=11).select("text", F.lit(False).alias("toxic"))))
-    known = frequent_features(sample)
-    if not len(known):
-        return None
+    sample = (texts.join(confirmed, key, "left_semi").select("text", F.lit(True).alias("toxic"))
+              .unionByName(tx.bounded_sample(texts, key, unlabelled_rows, seed=11).select("text", F.lit(False).alias("toxic"))))
 
     def present(column: pa.Array) -> pa.Array:
-        row, place = row_features(column, known)
-        return pa.array([place[row == i].astype(np.int32).tobytes() for i in range(len(column))], pa.binary())
+        row, h = row_features(column)
+        cuts = np.searchsorted(row, np.arange(len(column) + 1))
+        return tx.binary_array(h[a:b].tobytes() for a, b in zip(cuts, cuts[1:]))
 
     rows = sorted(map(tuple, sample.select("toxic", F.arrow_udf(present, "binary")("text")).collect()))
-    x = np.zeros((len(rows), len(known)), np.float32)
-    for i, (_, places) in enumerate(rows):
-        x[i, np.frombuffer(places, np.int32)] = 1
-    is_toxic = np.array([t for t, _ in rows], bool)
-    weights, bias = fit_non_negative(x[is_toxic], x[~is_toxic], min(float(prior), 0.95))
-    return ToxicityModel(known, weights.astype(np.float64), bias)
+    toxic = np.array([is_toxic for is_toxic, _ in rows], bool)
+    if not toxic.any():
+        return None
+    row = np.repeat(np.arange(len(rows)), [len(h) // 8 for _, h in rows])
+    feature = np.frombuffer(b"".join(h for _, h in rows), np.uint64)
+    telling = telling_features(row, feature, toxic)
+    kept = np.isin(feature, telling)
+    weights, bias = fit_non_negative(row[kept], np.searchsorted(telling, feature[kept]), toxic, min(float(prior), 0.95))
+    return ToxicityModel(telling, weights, bias)
 
 
 def score(text: Column | str, model: ToxicityModel | None) -> Column:
     """Probability that the whole text is toxic; null reads as empty, 0 without a model."""
     if model is None:
         return F.lit(0.0)
+    if not len(model.features):
+        return F.lit(1 / (1 + np.exp(-model.bias))).cast("double")
 
     def probability(column: pa.Array) -> pa.Array:
         row, place = row_features(column, model.features)

@@ -215,7 +215,7 @@ def test_variants_of_a_license_are_told_apart(spark):
 def test_masked_model_prefers_the_order_it_learnt(spark):
     lines = [(i, " ".join(["red green blue white"] * 60)) for i in range(40)]
     docs = spark.createDataFrame(lines, "doc_id long, text string").coalesce(1)
-    model = masked_lm.fit(docs, share=1.0)
+    model = masked_lm.fit(docs)
     test = spark.createDataFrame([(0, "red green blue white red green blue white"), (1, "white red red blue green white blue green"),
                                   (2, None)], "doc_id long, text string")
     found = by_id(test.select("doc_id", masked_lm.score("text", model).alias("s")))
@@ -223,6 +223,34 @@ def test_masked_model_prefers_the_order_it_learnt(spark):
     assert tuple(found[2]["s"]) == (0, 0.0)
 
 
+def test_rare_words_score_by_their_counts_and_above_invented_ones(spark):
+    rng = np.random.default_rng(6)
+    names = [f"word{n}" for n in range(2000)]
+    rows = [(i, " ".join(["the", "of"] * 10 + rng.choice(names, 60).tolist() + ["sometimes"] * 3 + ["seldom"] * (i % 50 == 0))) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = masked_lm.fit(docs)
+    counts = masked_lm.count_words(docs.select(text.bounded("text").alias("text")))
+    assert counts.sum() == sum(len(t.split()) for _, t in rows)
+    # "qzorvel" is invented for the test and stands in no document.
+    test = spark.createDataFrame(list(enumerate(["word7", "seldom", "qzorvel"])), "doc_id long, text string")
+    scores = [r["s"]["log_probability"] for _, r in sorted(by_id(test.select("doc_id", masked_lm.score("text", model).alias("s"))).items())]
+    assert min(scores[:2]) > scores[2] + 1
+
+
+def test_the_scores_of_all_words_are_a_distribution():
+    words = masked_lm.Vocabulary.of(np.bincount([5, 5, 5, 9, 70, 70], minlength=1 << masked_lm.CELL_BITS))
+    classes = words.classes(np.arange(1 << masked_lm.CELL_BITS))
+    sums = np.bincount(classes, np.exp(words.log_share.astype(float)), masked_lm.CLASSES)
+    assert np.allclose(sums[np.unique(classes)], 1, atol=1e-3)
+
+
+def test_masked_model_without_words(spark):
+    docs = spark.createDataFrame([(0, None), (None, " ")], "doc_id long, text string")
+    for rows in (docs, docs.where("false")):
+        scores = docs.select(masked_lm.score("text", masked_lm.fit(rows)).alias("s")).collect()
+        assert [tuple(r["s"]) for r in scores] == [(0, 0.0)] * 2
+
+
 def test_toxicity_from_examples_and_unlabelled_text(spark):
     rng = np.random.default_rng(4)
     # "grolk" and "vermp" are insults made up for the test.
@@ -234,6 +262,25 @@ def test_toxicity_from_examples_and_unlabelled_text(spark):
     assert np.mean([(r["p"] >= 0.5) == bool(r["toxic"]) for r in found]) > 0.95
 
 
+def test_short_and_rare_insults_count(spark):
+    rng = np.random.default_rng(5)
+    # Made up for the test: "gom" is short, and each of the 40 longer insults stands in about one toxic text of forty.
+    insults = ["gom"] + [f"{a}{b}rk" for a in ("bl", "sn", "dr", "kw", "pf") for b in ("a", "e", "i", "o", "u", "oo", "ee", "ai")]
+    rows = [(i, " ".join(rng.choice([f"word{n}" for n in range(500)], 40).tolist() + [insults[i // 5 % 41] + "!"] * (i % 5 == 0)), int(i % 5 == 0))
+            for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.where("doc_id < 2000"), docs.where("doc_id < 2000"))
+    found = docs.where("doc_id >= 2000").select("toxic", toxicity.score("text", model).alias("p")).collect()
+    assert np.mean([r["p"] >= 0.5 for r in found if r["toxic"]]) > 0.9
+    assert np.mean([r["p"] < 0.5 for r in found if not r["toxic"]]) > 0.95
+
+
+def test_toxicity_without_examples(docs):
+    labels = docs.selectExpr("doc_id", "0 AS toxic")
+    assert toxicity.fit(docs, labels) is None and toxicity.fit(docs, labels.where("false")) is None
+    assert {r["p"] for r in docs.select(toxicity.score("text", None).alias("p")).collect()} == {0.0}
+
+
 def test_quality_counts(docs):
     for t in texts_of(docs).values():
         words = re.findall(text.WORD, t)

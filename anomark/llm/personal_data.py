@@ -53,10 +53,28 @@ LEAST_PROPOSALS = 40
 ANY = -1e6
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
+# Spans that are looked through together, and code points of the pieces that contexts are read from.
+BLOCK, PIECE = 128, 2048
+
+
+def given(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks_of(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items."""
+    return given(items, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.greatest(F.size(all_), F.lit(1)) - 1) / BLOCK).cast("int")),
+        lambda n: F.slice(all_, n * BLOCK + 1, F.lit(BLOCK))))
 
 
 def located(text: Column, pattern: str) -> Column:
-    """Leftmost matches that do not overlap: start and end in code points, and value."""
+    """Leftmost matches that do not overlap: start and end in code points, and value.
+
+    Places are added up within blocks of matches and then over the blocks, so
+    that no long list is copied for every match.
+    """
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                         lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
 
@@ -66,8 +84,16 @@ def located(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), piece["hit"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
 
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.array_append(state["spans"], moved).alias("spans"))
+
     none = F.array().cast(SPAN)
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    parts = F.transform(blocks_of(pieces), lambda block: F.aggregate(
+        block, F.struct(F.lit(0).alias("at"), none.alias("spans")), step))
+    found = F.flatten(F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
+                                  join, lambda state: state["spans"]))
     return F.when(text.rlike(pattern), F.filter(found, lambda s: s["value"].isNotNull())).otherwise(none)
 
 
@@ -148,11 +174,33 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
-def _described(text: Column, span: Column, base: Column) -> Column:
-    """A proposal with its features and whether it overlaps a strict match."""
+def _ranges(spans: Column) -> Column:
+    """Sorted spans in blocks, each with the range that it covers."""
+    return F.transform(blocks_of(spans), lambda block: F.struct(
+        F.get(block, F.lit(0))["start"].alias("start"), F.array_max(F.transform(block, lambda s: s["end"])).alias("end"),
+        block.alias("spans")))
+
+
+def _meets(span: Column, ranges: Column, also=lambda other: F.lit(True)) -> Column:
+    """Whether ``span`` overlaps a span of ``ranges`` for which ``also`` holds."""
+    return F.exists(ranges, lambda r: F.when(_overlaps(span, r), F.exists(
+        r["spans"], lambda other: _overlaps(span, other) & also(other))).otherwise(False))
+
+
+def _described(pieces: Column, span: Column, base: Column) -> Column:
+    """A proposal with its features and whether it overlaps a strict match.
+
+    ``pieces`` are the text's pieces of ``PIECE`` code points, ``base`` the ranges of strict matches.
+    """
+    def piece(at: Column) -> Column:
+        return F.coalesce(F.get(pieces, F.floor(at / PIECE).cast("int")), F.lit(""))
+
     value, number = span["value"], digits(span["value"])
-    before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-    after = F.substring(text, span["end"] + 1, F.lit(1))
+    begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
+    near = F.when(F.floor(begin / PIECE) == F.floor(span["start"] / PIECE), piece(begin)).otherwise(
+        F.concat(piece(begin), piece(span["start"])))
+    before = F.substring(near, begin % PIECE + 1, span["start"] - begin)
+    after = F.substring(piece(span["end"]), span["end"] % PIECE + 1, F.lit(1))
     numbers = {
         "kind": span["kind"], "digits": F.length(number), "size": F.length(value),
         "breaks": F.length(value) - F.length(F.regexp_replace(value, r"[\x20./()-]", "")),
@@ -161,7 +209,7 @@ def _described(text: Column, span: Column, base: Column) -> Column:
         "open": before.rlike(r"(?:^|[\s,;:(])$").cast("int"), "closed": (after.rlike(r"[\s,;:.)]") | (after == "")).cast("int"),
         "head": F.length(F.regexp_extract(value, "[0-9]+", 0)), "tail": F.length(F.regexp_extract(value, "([0-9]+)[^0-9]*$", 1)),
     }
-    taken = F.exists(base, lambda b: _overlaps(span, b))
+    taken = _meets(span, base)
     return F.struct(span["start"].alias("start"), span["kind"].alias("kind"), span["end"].alias("end"),
                     taken.alias("taken"),
                     F.struct(*[numbers[f].cast("double").alias(f) for f in FEATURES]).alias("x"))
@@ -172,9 +220,9 @@ def proposals(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = tx.whole(text)
     found = docs.withColumn("_base", _spans(whole, STRICT, confirmed)).withColumn(
         "_found", _spans(whole, WIDE, possible))
-    # Each proposal gets the strict matches as an argument: a column named inside the
-    # function may be replaced by its definition and worked out again for every element.
-    described = F.zip_with("_found", F.array_repeat("_base", F.size("_found")), lambda s, base: _described(whole, s, base))
+    around = F.struct(F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0)).alias("pieces"), _ranges(F.col("_base")).alias("base"))
+    described = F.when(F.size("_found") > 0, given(F.struct(around.alias("around"), F.col("_found").alias("found")), lambda g: F.transform(
+        g["found"], lambda s: _described(g["around"]["pieces"], s, g["around"]["base"])))).otherwise(F.array())
     return found.withColumn("_wide", described).drop("_found")
 
 
@@ -254,11 +302,16 @@ def find(docs: DataFrame, model: ProposalModel | None, text: str = "text") -> Da
     if model is None or not model.thresholds:
         return out.withColumn("spans", F.col("base")).drop("_base", "_wide")
     least = "CASE s.kind " + " ".join(f"WHEN {k} THEN {v:.6f}D" for k, v in model.thresholds.items()) + " END"
-    earlier = "exists(_new, b -> s.start < b.end AND b.start < s.end AND (b.start, b.kind) < (s.start, s.kind))"
+
+    def first_ones(new: Column) -> Column:
+        """Those that no earlier one overlaps."""
+        return given(F.struct(new.alias("new"), _ranges(new).alias("ranges")), lambda g: F.filter(g["new"], lambda s: ~_meets(
+            s, g["ranges"], lambda b: (b["start"] < s["start"]) | ((b["start"] == s["start"]) & (b["kind"] < s["kind"])))))
+
     return (out
             .withColumn("_new", F.expr(f"transform(filter(_wide, s -> NOT s.taken AND {tree_sql(model.trees, 's.x')} >= {least}), "
                                        f"s -> {plain})"))
-            .withColumn("_new", F.expr(f"filter(_new, s -> NOT {earlier})"))
+            .withColumn("_new", F.when(F.size("_new") > 1, first_ones(F.col("_new"))).otherwise(F.col("_new")))
             .withColumn("spans", F.array_sort(F.concat("base", "_new"))).drop("_base", "_wide", "_new"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -189,6 +190,19 @@ def test_personal_data_in_other_forms(spark):
     assert [spans[i]["all"] for i in range(len(texts))] == [f"{k}:6:{6 + len(v)}" for k, v in found] + [""] * len(plain)
 
 
+def test_many_addresses_in_one_text(spark):
+    parts = [f"10.{i // 250 % 250}.{i % 250}.7" + ("é " if i % 3 else " é ") for i in range(100_000)]
+    docs = spark.createDataFrame([(0, "".join(parts)), (1, "")], "doc_id long, text string")
+    began = time.monotonic()
+    found = by_id(personal_data.find(docs, None).select("doc_id", personal_data.written("base").alias("base")))
+    assert time.monotonic() - began < 90
+    at, spans = 0, []
+    for part in parts:
+        spans.append(f"ip:{at}:{at + len(part.split('é')[0].strip())}")
+        at += len(part)
+    assert found[0]["base"].split(",") == spans and found[1]["base"] == ""
+
+
 def test_licenses_with_a_missing_word(spark):
     line = "x.\nThis work is licensed under the GNU Public License, version 3. é"
     rows = [(1, line), (2, None), (3, "nothing of the kind is licensed"), (4, "é RELEASED under the\nMIT license")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,11 +39,12 @@ def group_kfold(df: DataFrame, group_col: str, k: int = 5) -> DataFrame:
             .applyInPandas(lambda p: _greedy(k, group_col)(p.drop(columns=["_all"])), schema))
 
 
-def expand_folds(df: DataFrame, folds: DataFrame, group_col: str, k: int = 5) -> DataFrame:
-    """One copy of every row per fold, with ``split`` = 'test' in its own fold
-    and 'train' in the others. The fold table (one row per group) is joined,
-    then each row is repeated K times without another shuffle."""
-    x = df.join(folds.select(group_col, F.col("fold").alias("_own")), group_col)
-    x = x.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+def expand_folds(df: DataFrame, folds: DataFrame, group_col: str, k: int = 5,
+                 only: Sequence[int] | None = None) -> DataFrame:
+    """One copy of every row per fold (or per fold in ``only``), with ``split`` =
+    'test' in its own fold and 'train' in the others. The fold table has one row per
+    group and was made in one task, so it is broadcast and no row moves."""
+    x = df.join(F.broadcast(folds.select(group_col, F.col("fold").alias("_own"))), group_col)
+    x = x.withColumn("fold", F.explode(F.array(*[F.lit(f) for f in (range(k) if only is None else only)])))
     return (x.withColumn("split", F.when(F.col("fold") == F.col("_own"), "test").otherwise("train"))
             .drop("_own"))

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from anomark.plans import evaluation, network, reports, runs, valves
+from anomark.session import ensure_checkpoint_dir
 
 
 def test_explanations_json_keeps_nulls(spark, data_root, tmp_path):
@@ -81,3 +82,11 @@ def test_fold_preparation_writes(spark, data_root, tmp_path):
     assert sorted(r.fold for r in report) == [0, 1, 2, 3, 4]
     assert all(r.shared_groups == 0 and 0 < r.explained_variance_ratio <= 1 for r in report)
     assert sorted(os.path.basename(p) for p in glob.glob(f"{out}/scaled/fold=*")) == [f"fold={i}" for i in range(5)]
+
+
+def test_fold_preparation_keeps_no_second_copy_of_the_fold_rows(spark, data_root, tmp_path):
+    tables = f"{ensure_checkpoint_dir(spark).removeprefix('file:')}/tables/*"
+    before = set(glob.glob(tables))
+    rows = valves.valve_fold_preparation(spark, f"{data_root}/sf0.001", str(tmp_path / "folds")).count()
+    kept = [spark.read.parquet(p).count() for p in set(glob.glob(tables)) - before]
+    assert kept and max(kept) * valves.K == rows

@@ -227,3 +227,12 @@ def test_approximate_sketches_within_bounds(spark, data_root):
             assert lo - 0.01 * len(vals) - 1 <= target <= hi + 0.01 * len(vals) + 1
     d = valves.approx_distinct_words(spark, folder).toPandas()
     assert (d["distinct_words"] <= d["words"]).all()
+
+
+def test_validation_tail_moves_no_fold_rows(spark, data_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tail = valves.validation_tail_split(spark, f"{data_root}/sf0.001")
+        assert "SortMergeJoin" not in tail._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -236,3 +236,8 @@ def test_validation_tail_moves_no_fold_rows(spark, data_root):
         assert "SortMergeJoin" not in tail._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_quantiles_keep_one_row_per_reading(spark, data_root):
+    plan = valves.approx_feature_quantiles(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate stack") < plan.index("Aggregate [source_file")  # features are listed after summing up

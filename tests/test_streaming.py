@@ -35,6 +35,15 @@ def test_recording_profile_survives_restarts(spark, data_root, tmp_path):
     assert got == want
 
 
+def test_recording_profile_keeps_its_state_on_disk(spark, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/odd/valve_readings.parquet").limit(50)
+    raw.write.parquet(str(tmp_path / "in"))
+    profile.run_recording_profile(spark, str(tmp_path / "in"), raw.schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    written = {f.suffix for f in (tmp_path / "ckpt" / "state").rglob("*") if not f.name.startswith((".", "_"))}
+    assert ".zip" in written and ".delta" not in written  # the files of RocksDB, not those of a store in memory
+    assert spark.conf.get(f"{profile.STATE}.providerClass", None) is None
+
+
 def test_stream_word_scoring_matches_fixed_segments(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.01"
     raw = spark.read.parquet(f"{folder}/network_readings.parquet")

@@ -68,13 +68,14 @@ def fit(train_words: DataFrame, series_cols: Sequence[str], model_cols: Sequence
     """
     model_cols = list(model_cols)
     return _model(markov.state_vocabulary(train_words, model_cols),
-                  markov.transition_counts(train_words, series_cols, model_cols), model_cols, ws, alphabets, models)
+                  markov.transition_counts(train_words, series_cols, model_cols), model_cols, ws, alphabets, models,
+                  rows=train_words.count())
 
 
 def _model(states: DataFrame, counts: DataFrame, model_cols: list[str], ws: Sequence[int],
-           alphabets: Sequence[int], models: int) -> Model:
+           alphabets: Sequence[int], models: int, rows: int = 0) -> Model:
     states = cut_lineage(states)
-    edges = cut_lineage(markov.transition_probabilities(counts, model_cols))
+    edges = cut_lineage(markov.transition_probabilities(counts, model_cols), rows)
     return Model(states, edges, model_cols, detect.model_edge_bound(ws, alphabets, models),
                  detect.word_pair_bound(ws, alphabets, models),
                  detect.state_bound(ws, alphabets, models))

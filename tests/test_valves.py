@@ -4,12 +4,14 @@ grouped cross-validation of the detector, against pandas and NumPy code."""
 from __future__ import annotations
 
 import re
+from contextlib import nullcontext
 
 import numpy as np
 import pandas as pd
 import pytest
 
 import brute
+from anomark import session
 from anomark.plans import valves
 
 FEATURES = ["vib_x", "vib_y", "motor_current", "pressure", "temp_body", "temp_fluid",
@@ -241,3 +243,21 @@ def test_validation_tail_moves_no_fold_rows(spark, data_root):
 def test_quantiles_keep_one_row_per_reading(spark, data_root):
     plan = valves.approx_feature_quantiles(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate stack") < plan.index("Aggregate [source_file")  # features are listed after summing up
+
+
+def test_more_readings_are_numbered_in_more_tasks(spark, sf0001, monkeypatch):
+    few = valves.readings(spark, sf0001)
+    monkeypatch.setattr(session, "ROWS_A_TASK", 200)
+    many = valves.readings(spark, sf0001)
+    assert many.rdd.getNumPartitions() == -(-valves.raw_readings(spark, sf0001).count() // 200) > 8
+    assert sorted(many.select("reading_id", "pos", "n").collect()) == sorted(few.select("reading_id", "pos", "n").collect())
+
+
+def test_written_tables_are_shuffled_in_as_many_parts_as_their_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100)
+    seen = []
+    with monkeypatch.context() as m:
+        m.setattr(session, "settings", lambda s, chosen: seen.append(dict(chosen)) or nullcontext())
+        session.cut_lineage(spark.range(10), rows=2500)
+        session.cut_lineage(spark.range(10), rows=700)
+    assert seen == [{"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "25"}, {}]

@@ -86,9 +86,13 @@ def recording_file_alerts(spark: SparkSession, folder: str, out_dir: str | None
 
 def alarm_reason_review(spark: SparkSession, folder: str) -> DataFrame:
     """The word transitions that raise alarms on valves, how often each is right and in how many recordings."""
-    alarms = valves.fold_decisions(valves.fold_words(spark, folder)).where("decision = 1")
+    runs = valves.runs_in_folds(cut_lineage(valves.readings(spark, folder)), recordings=True)
+    alarms = valves.run_decisions(runs).where("decision = 1")
     reason = F.concat_ws(" -> ", "mapped_prev", "mapped_current", "mapped_next")
-    return alarms.groupBy(reason.alias("reason")).agg(
-        F.count("*").alias("alarms"), F.count_if(F.col("label") == 1).alias("confirmed"),
-        (F.count_if(F.col("label") == 1) / F.count("*")).alias("precision"),
-        F.count_distinct("source_file").alias("recordings"), F.count_if("any_unseen").alias("unseen_alarms"))
+    times = F.col("times")
+    confirmed, unseen = (F.sum(F.when(is_so, times).otherwise(0)) for is_so in (F.col("label") == 1, F.col("any_unseen")))
+    # A recording is held out in one fold only, so it is counted once for each reason.
+    return alarms.groupBy(reason.alias("reason"), "source_file").agg(
+        F.sum(times).alias("alarms"), confirmed.alias("confirmed"), unseen.alias("unseen_alarms")).groupBy("reason").agg(
+        F.sum("alarms").alias("alarms"), F.sum("confirmed").alias("confirmed"), (F.sum("confirmed") / F.sum("alarms")).alias("precision"),
+        F.count("source_file").alias("recordings"), F.sum("unseen_alarms").alias("unseen_alarms"))

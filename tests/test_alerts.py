@@ -13,7 +13,7 @@ import pytest
 import brute
 import test_network_experiments as net
 import test_valves as rigs
-from anomark.plans import alerts, evaluation, raw_files, reports
+from anomark.plans import alerts, detector, evaluation, raw_files, reports
 
 
 def decisions_by_series(words: dict, train, test):
@@ -111,6 +111,13 @@ def test_reasons_of_alarms(spark, data_root):
     assert {r[0]: tuple(r)[1:] for r in alerts.alarm_reason_review(spark, folder).collect()} == expected
 
 
+def test_each_run_of_letters_is_scored_once_for_all_recordings(spark, data_root, monkeypatch):
+    scored, score = [], detector.score_runs
+    monkeypatch.setattr(detector, "score_runs", lambda runs, *args: scored.append(runs) or score(runs, *args))
+    alerts.alarm_reason_review(spark, f"{data_root}/sf0.01").count()
+    assert 0 < scored[0].count() == scored[0].select("fold", "run").distinct().count()
+
+
 def test_results_are_logged_and_read_back(spark, data_root, tmp_path):
     folder, log = f"{data_root}/sf0.01", str(tmp_path / "log")
     table = spark.read.parquet(f"{folder}/experiment_log.parquet")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import sys
+from bisect import bisect_right
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -133,16 +134,17 @@ class PieceModel:
         lib = self.library
         begin, end = (i.to_bytes(4, "little") for i in (lib.bos_id(), lib.eos_id()))
         split = [WORDS.findall(t) if self.by_word else [t] * bool(t) for t in map(lib.normalize, texts)]
-        long = {w for words in split for w in words if len(w) > LONGEST}
-        short = {w for words in split for w in words} - long
         if len(self.remembered) > REMEMBERED:
             self.remembered.clear()
-        new = sorted([w for w in short if w not in self.remembered], key=len)
-        for start in range(0, len(new), TOGETHER):
-            self.learn(new[start:start + TOGETHER])
-        alone = {w: self.merge_alone(w) for w in long}
-        ids_of = (alone | {w: self.remembered[w] for w in short} if alone else self.remembered).__getitem__
-        return [b"".join([begin, *map(ids_of, words), end]) for words in split]
+        new = sorted(set().union(*split).difference(self.remembered), key=len)
+        short = bisect_right(new, LONGEST, key=len)
+        for start in range(0, short, TOGETHER):
+            self.learn(new[start:min(start + TOGETHER, short)])
+        self.remembered.update((w, self.merge_alone(w)) for w in new[short:])
+        ids = [b"".join([begin, *map(self.remembered.__getitem__, words), end]) for words in split]
+        for w in new[short:]:  # long words are rare and may be of any size
+            del self.remembered[w]
+        return ids
 
 
 @lru_cache(2)

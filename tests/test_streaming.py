@@ -7,6 +7,7 @@ import pandas as pd
 
 import brute
 from anomark.plans import network
+from anomark.sources.tables import VALVE_DOUBLES
 from anomark.streaming import profile, scoring
 
 
@@ -35,8 +36,10 @@ def test_recording_profile_survives_restarts(spark, data_root, tmp_path):
     assert got == want
 
 
-def test_recording_profile_keeps_its_state_on_disk(spark, data_root, tmp_path):
-    raw = spark.read.parquet(f"{data_root}/odd/valve_readings.parquet").limit(50)
+def test_recording_profile_keeps_its_state_on_disk(spark, tmp_path):
+    features = [f"double(id) AS {c}" for c in VALVE_DOUBLES]
+    raw = spark.range(50).selectExpr("id AS reading_id", "'rig' AS source_group", "'0.csv' AS file_name",
+                                     "'2020-01-01 00:00:00' AS recorded_at", *features, "0.0 AS anomaly")
     raw.write.parquet(str(tmp_path / "in"))
     profile.run_recording_profile(spark, str(tmp_path / "in"), raw.schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
     written = {f.suffix for f in (tmp_path / "ckpt" / "state").rglob("*") if not f.name.startswith((".", "_"))}

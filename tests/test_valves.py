@@ -245,12 +245,12 @@ def test_quantiles_keep_one_row_per_reading(spark, data_root):
     assert plan.index("Generate stack") < plan.index("Aggregate [source_file")  # features are listed after summing up
 
 
-def test_more_readings_are_numbered_in_more_tasks(spark, sf0001, monkeypatch):
-    few = valves.readings(spark, sf0001)
-    monkeypatch.setattr(session, "ROWS_A_TASK", 200)
-    many = valves.readings(spark, sf0001)
-    assert many.rdd.getNumPartitions() == -(-valves.raw_readings(spark, sf0001).count() // 200) > 8
-    assert sorted(many.select("reading_id", "pos", "n").collect()) == sorted(few.select("reading_id", "pos", "n").collect())
+def test_more_readings_are_numbered_in_more_tasks(spark, monkeypatch):
+    typed = spark.range(2500).selectExpr("id AS reading_id", "string(id % 50) AS source_file", "'2020-01-01 00:00:00' AS recorded_at")
+    monkeypatch.setattr(session, "ROWS_A_TASK", 100)
+    numbered = valves.number_readings(typed, "reading_id")
+    assert numbered.rdd.getNumPartitions() == 25
+    assert numbered.where("pos = reading_id div 50 AND n = 50").count() == 2500
 
 
 def test_written_tables_are_shuffled_in_as_many_parts_as_their_rows_need(spark, monkeypatch):

@@ -11,6 +11,7 @@ from anomark.plans import evaluation, valves
     (valves.unseen_pattern_analysis, {"recorded_at", "first_pos"}),
     (valves.unseen_patterns, {"step"}),
     (valves.approx_distinct_words, {"step"}),
+    (valves.grouped_cross_validation, {"recorded_at"}),
 ])
 def test_written_tables_leave_out(spark, sf0001, monkeypatch, job, left_out):
     written = set()

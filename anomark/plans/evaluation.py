@@ -116,7 +116,7 @@ def logged_evaluation(spark: SparkSession, folder: str, log_path: str | None = N
     log_path = log_path or reports.started_log(spark, folder)
     model, scored = holdout_decisions(network.prepared_timeline(spark, folder)[0])
     network_result = holdout_metrics(model, scored.where("split = 'test'"))
-    runs = valves.runs_in_folds(cut_lineage(valves.readings(spark, folder)), only_fold=0)
+    runs = valves.runs_in_folds(valves.detector_readings(spark, folder), only_fold=0)
     results = log_entry(network_result, "network").unionByName(
         log_entry(valves.fold_metrics(runs), "valves"), allowMissingColumns=True)
     reports.append_to_log(results, log_path, clock)

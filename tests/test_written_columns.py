@@ -12,6 +12,7 @@ from anomark.plans import evaluation, valves
     (valves.unseen_patterns, {"step"}),
     (valves.approx_distinct_words, {"step"}),
     (valves.grouped_cross_validation, {"recorded_at"}),
+    (evaluation.logged_evaluation, {"recorded_at"}),
 ])
 def test_written_tables_leave_out(spark, sf0001, monkeypatch, job, left_out):
     written = set()

@@ -95,12 +95,14 @@ def fit_runs(runs: DataFrame, model_cols: Sequence[str], ws: Sequence[int], alph
                   markov.count_pairs(pairs, model_cols, times), model_cols, ws, alphabets, models)
 
 
-def score_runs(runs: DataFrame, model: Model, lengths: Sequence[int], threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Like ``score``, for counted letter runs: one decision, counted ``times``, on the middle one of three words."""
+def score_runs(runs: DataFrame, model: Model, lengths: Sequence[int], threshold: float = DEFAULT_THRESHOLD,
+               carried: Sequence[str] = ()) -> DataFrame:
+    """Like ``score``, for counted letter runs: one decision, counted ``times``, on the middle one of three words.
+    Runs that are counted apart by other columns than the model's keep these if they are ``carried``."""
     whole = runs.where(F.length("run") == F.col("w") + 2).withColumn("_y", F.col("label"))
     words = whole.select("*", F.posexplode(F.array(*words_in(whole, 3))).alias("step", "pattern"),
                          F.lit(None).cast("long").alias("first_pos"), F.lit(None).cast("long").alias("last_pos"))
-    return score(words, model, ["run", "_y", "times"], lengths, threshold)
+    return score(words, model, ["run", "_y", "times", *carried], lengths, threshold)
 
 
 def map_to_model(words: DataFrame, model: Model, lengths: Sequence[int]) -> DataFrame:

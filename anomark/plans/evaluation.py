@@ -10,11 +10,12 @@ scenario that only changes test data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anomark.operators import detect, markov, perturb
+from anomark.operators import detect, markov, perturb, symbolic
 from anomark.operators.metrics import classification_metrics, detector_metrics
 from anomark.plans import detector, network, reports, valves
 from anomark.session import cut_lineage, job_folder
@@ -230,35 +231,39 @@ def unseen_robustness(spark: SparkSession, folder: str, seeds=perturb.SEEDS,
 
 # ---------------------------------------------------------------- transfer
 
-def _dataset_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Words of the valve recordings in fold 0 and of the network, keyed by dataset, split and series."""
-    v = valves.words_in_folds(cut_lineage(valves.readings(spark, folder)), only_fold=0)
-    n = network_pc1_words(spark, folder).where(F.col("split") != "val")
-    return (v.drop("fold").withColumnRenamed("source_file", "series").withColumn("dataset", F.lit("valves"))
-            .withColumn("label", F.col("label").cast("double"))
-            .unionByName(n.withColumnRenamed("district", "series").withColumn("dataset", F.lit("network"))
-                         .withColumn("label", F.col("label").cast("double"))))
+def timeline_runs(rows: DataFrame) -> DataFrame:
+    """How often each three consecutive words occur in the splits of a prepared timeline (see ``valves.runs_in_folds``)."""
+    segments = symbolic.paa(rows.withColumn("w", F.lit(W)), NET_SERIES, "pc1", "spos", "w", "anomaly")
+    runs = symbolic.letter_runs(segments.withColumn("values", F.array("value")), NET_SERIES, [W], [A], [0], longer=2)
+    of_test = F.when(F.col("split") == "test", F.col("next_label")).alias("label")
+    return runs.groupBy("split", "w", "a", "run", of_test).agg(F.count(F.lit(1)).alias("times"))
+
+
+def _dataset_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted runs of the valve recordings in fold 0 and of the network, keyed by dataset and split."""
+    v = valves.runs_in_folds(valves.detector_readings(spark, folder), only_fold=0).drop("fold")
+    n = timeline_runs(network.prepared_timeline(spark, folder)[0].where(F.col("split") != "val"))
+    return (v.withColumn("dataset", F.lit("valves")).unionByName(n.withColumn("dataset", F.lit("network")))
+            .withColumn("label", F.col("label").cast("double")))
 
 
 def cross_dataset_transfer(spark: SparkSession, folder: str) -> DataFrame:
     """Every ordered (train, test) dataset pair, same-dataset pairs included."""
-    series_cols = ["dataset", "split", "series"]
-    words = cut_lineage(_dataset_words(spark, folder))
-    model = _fit_train(words, series_cols, ["dataset", "w", "a"], [W], [A])
+    runs = cut_lineage(_dataset_runs(spark, folder))
+    model = detector.fit_runs(runs.where(F.col("split") == "train"), ["dataset", "w", "a"], [W], [A], models=2)
     names = F.array(F.lit("valves"), F.lit("network"))
-    test = (words.where(F.col("split") == "test").withColumnRenamed("dataset", "test_dataset")
+    test = (runs.where(F.col("split") == "test").withColumnRenamed("dataset", "test_dataset")
             .withColumn("train_dataset", F.explode(names)))
     keys = ["train_dataset", "w", "a"]
-    pair_model = detector.Model(model.states.withColumnRenamed("dataset", "train_dataset"),
-                                model.edges.withColumnRenamed("dataset", "train_dataset"),
-                                keys, model.edge_bound * 2)
-    pair_series = ["test_dataset", "split", "series"]
-    scored = detector.score(test, pair_model, pair_series, [W], THRESHOLD)
+    pair_model = replace(model, states=model.states.withColumnRenamed("dataset", "train_dataset"),
+                         edges=model.edges.withColumnRenamed("dataset", "train_dataset"), model_cols=keys)
+    scored = detector.score_runs(test, pair_model, [W], THRESHOLD, ["test_dataset"])
     d = scored.withColumn("_y", F.col("label").cast("int"))
-    m = classification_metrics(d, ["train_dataset", "test_dataset"], "_y", "decision")
-    unseen = detect.unseen_words(test, pair_model.states, keys)
-    un = unseen.groupBy("train_dataset", "test_dataset").agg(F.count(F.lit(1)).alias("_unseen"))
-    tot = test.groupBy("train_dataset", "test_dataset").agg(F.count(F.lit(1)).alias("_words"))
+    m = classification_metrics(d, ["train_dataset", "test_dataset"], "_y", "decision", "times")
+    words = test.withColumn("pattern", *detector.words_in(test, 1))
+    unseen = detect.unseen_words(words, pair_model.states, keys)
+    un = unseen.groupBy("train_dataset", "test_dataset").agg(F.sum("times").alias("_unseen"))
+    tot = words.groupBy("train_dataset", "test_dataset").agg(F.sum("times").alias("_words"))
     out = (tot.join(un, ["train_dataset", "test_dataset"], "left")
            .join(m, ["train_dataset", "test_dataset"], "left"))
     return out.select("train_dataset", "test_dataset",

@@ -13,6 +13,7 @@ from anomark.plans import evaluation, valves
     (valves.approx_distinct_words, {"step"}),
     (valves.grouped_cross_validation, {"recorded_at"}),
     (evaluation.logged_evaluation, {"recorded_at"}),
+    (evaluation.cross_dataset_transfer, {"step"}),
 ])
 def test_written_tables_leave_out(spark, sf0001, monkeypatch, job, left_out):
     written = set()

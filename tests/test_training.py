@@ -60,6 +60,35 @@ def test_fit_learns_planted_signal(spark):
     assert set(weights["fit"]) == set(training.init_weights("gru", 2, 0))
 
 
+def test_batches_in_the_same_memory_do_not_mix():
+    rng = np.random.default_rng(2)
+    w, room = training.init_weights("gru", 3, 1, hidden=4), {}
+    for rows in (5, 5, 2, 5):
+        x, y = rng.normal(size=(rows, 12, 3)), np.arange(rows) % 2.0
+        loss, z, g = training.gru_grad(x, y, w, 2.0, room=room)
+        own_loss, own_z, own_g = training.gru_grad(x, y, w, 2.0)
+        assert loss == own_loss and (z == own_z).all() and all((g[k] == own_g[k]).all() for k in w)
+
+
+def test_epochs_read_their_windows_in_place(spark, monkeypatch):
+    # Made-up windows for the test: each holds its own number.
+    df = spark.range(700).selectExpr("'fit' fit_id", "string(id) key", "float(id % 2) label",
+                                     "array_repeat(array(float(id)), 30) x")
+    plans, reduced = [], classifiers.tree_reduce
+
+    def seen(parts, *rest):
+        plans.append(parts._jdf.queryExecution().executedPlan().toString())
+        return reduced(parts, *rest)
+
+    monkeypatch.setattr(classifiers, "tree_reduce", seen)
+    classifiers.fit_classifiers(df, df, {"fit": {"kind": "gru", "pos_weight": 1.0, "seed": 3}}, 1,
+                                max_epochs=2, rows_per_shard=100)
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+    written, shards = classifiers._written_shards(df, 100)
+    dealt = [w for _, _, x, y in classifiers._shards([written.toPandas()], 30) for w in zip(x[:, -1, 0], y)]
+    assert shards == {"fit": 7} and sorted(dealt) == [(float(i), i % 2) for i in range(700)]
+
+
 def test_tree_reduce_equals_direct_average(spark):
     rng = np.random.default_rng(1)
     rows = []
